@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 # Upper bound on centres carried inside the plan.
 MAX_INLINE_CENTERS = 20_000
-# Centre count up to which distances compile into one flat expression.
-FLAT_LIMIT = 16
+# Centres x dimensions up to which distances compile into one flat expression.
+FLAT_LIMIT = 32
 
 
 def check_center_count(n: int) -> None:
@@ -53,15 +53,17 @@ def nearest_center(point: Column, centers: Sequence[Mapping[str, Any]]) -> Colum
     """Struct ``(d2, id, ...extra centre fields)`` of the nearest centre;
     equal distances go to the lowest id.
 
-    Up to ``FLAT_LIMIT`` centres the comparison is one flat ``least`` over
-    literal candidates, which Spark compiles into generated code; beyond it a
-    higher-order function walks a literal centre array.
+    For a few low-dimensional centres (``FLAT_LIMIT`` coordinates in all)
+    the comparison is one flat ``least`` over literal candidates, compiled
+    into generated code; otherwise a higher-order function walks one literal
+    centre array, whose plan stays small and cacheable across iterations.
     """
     check_center_count(len(centers))
     if not centers:
         return F.lit(None)
     extra = [k for k in centers[0] if k not in ("id", "xy")]
-    if len(centers) > FLAT_LIMIT:
+    dims = len(centers[0]["xy"])
+    if len(centers) * dims > FLAT_LIMIT:
         cs = centers_literal(centers)
 
         def candidate(c: Column) -> Column:
@@ -69,7 +71,6 @@ def nearest_center(point: Column, centers: Sequence[Mapping[str, Any]]) -> Colum
                             *[c[k].alias(k) for k in extra])
 
         return F.when(point.isNotNull(), F.array_min(F.transform(cs, candidate)))
-    dims = len(centers[0]["xy"])
     coords = [point[j] for j in range(dims)]
     candidates = []
     for c in centers:
