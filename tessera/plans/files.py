@@ -91,10 +91,12 @@ PASSENGER_TABLE = "passengers_by_class"
 
 def catalog_table_write(spark: SparkSession, base_dir: str, name: str = PASSENGER_TABLE) -> DataFrame:
     """Passengers saved as a catalog table partitioned by class (twice,
-    overwriting) and read back by name."""
+    overwriting) and read back by name.  The table's data sits in a fresh
+    folder of this run, so no earlier warehouse leftovers get in the way."""
     p = _passengers(spark, base_dir)
-    files.sink_table(p, name, "pclass")
-    files.sink_table(p, name, "pclass")
+    location = scratch_dir(spark, f"table-{name}")
+    files.sink_table(p, name, "pclass", location)
+    files.sink_table(p, name, "pclass", location)
     return spark.table(name).select(*p.columns)
 
 

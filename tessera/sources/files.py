@@ -116,11 +116,15 @@ def sink_csv(df: DataFrame, path: str, partition_by: str | None = None, sep: str
     writer.csv(path)
 
 
-def sink_table(df: DataFrame, name: str, partition_by: str | None = None) -> None:
-    """Overwrite catalog table ``name``."""
+def sink_table(df: DataFrame, name: str, partition_by: str | None = None,
+               path: str | None = None) -> None:
+    """Overwrite catalog table ``name``; with ``path`` the table's data lives
+    there (an external table) instead of in the warehouse folder."""
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(name)
 
 
