@@ -52,7 +52,7 @@ def dense_from_sparse(indices: ColumnOrName, values: ColumnOrName, width: Column
     row rather than once per slot.
     """
     idx, val, w = _col(indices), _col(values), _col(width)
-    prev = F.concat(F.array(F.lit(-1)), F.slice(idx, 1, F.greatest(F.size(idx) - 1, F.lit(0))))
+    prev = F.slice(F.concat(F.array(F.lit(-1)), idx), 1, F.size(idx))
     entries = F.arrays_zip(idx.alias("i"), val.alias("v"), prev.alias("p"))
     runs = F.transform(entries, lambda e: F.concat(
         F.array_repeat(F.lit(0.0), e["i"] - e["p"] - 1), F.array(e["v"].cast("double"))))
