@@ -56,21 +56,25 @@ def replay_from_offsets(df: DataFrame, starts: Mapping[int, int]) -> DataFrame:
     return dedupe_records(df.where(cond))
 
 
-def late_flags(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+def late_flags(records: DataFrame, block: int = OFFSET_BLOCK, raw: DataFrame | None = None) -> DataFrame:
     """Add ``late``: the record's timestamp is earlier than the largest
     timestamp among records with a smaller offset in its topic partition.
 
     The running maximum is computed in two levels: a per-block maximum
     prefix over the (few) blocks of each partition, then a running maximum
     inside each block.  Each window group is therefore at most ``block``
-    rows, however long a partition grows.
+    rows, however long a partition grows.  Block maxima may be taken from
+    ``raw`` rows that still hold repeated deliveries (repeats are identical,
+    so the maxima agree), which spares a second deduplication.
     """
-    r = records.withColumn("_block", F.floor(F.col("offset") / F.lit(block)))
     part = ["topic", "partition"]
-    blocks = r.groupBy(*part, "_block").agg(F.max("timestamp").alias("_bmax"))
+    block_of = F.floor(F.col("offset") / F.lit(block))
+    source = records if raw is None else raw
+    blocks = source.groupBy(*part, block_of.alias("_block")).agg(F.max("timestamp").alias("_bmax"))
     before = Window.partitionBy(*part).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_block", F.max("_bmax").over(before).alias("_prior"))
+    r = records.withColumn("_block", block_of)
     inside = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1)
     flagged = r.join(blocks, [*part, "_block"], "left").withColumn(
@@ -84,7 +88,8 @@ def late_flags(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 def partition_offset_report(df: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per topic partition: records, offset range, missing offsets, late
     records and time span (repeated deliveries count once)."""
-    recs = late_flags(dedupe_records(df.select(*RECORD_ID, "timestamp")), block)
+    cols = df.select(*RECORD_ID, "timestamp")
+    recs = late_flags(dedupe_records(cols), block, raw=cols)
     return recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("offset").alias("min_offset"),

@@ -304,3 +304,9 @@ def vector_slot_indexing(spark: SparkSession, base_dir: str, max_categories: int
     parsed = vectors.parse_libsvm(_lines(spark, base_dir, "binary"), "line")
     width = parsed.agg(F.max(F.array_max("indices") + 1)).first()[0] or 0
     return features.categorical_slots(parsed, int(width), max_categories)
+
+
+def regression_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training residual (label - prediction) of every regression line under
+    the elastic-net fit."""
+    return linear_regression_summary(spark, base_dir)[0]

@@ -188,3 +188,26 @@ def top_memberships(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame
     """Each held-out passenger's ``k`` most probable components, heaviest first."""
     m = titanic_gaussian_mixture(spark, base_dir)
     return m.select("passenger_id", F.inline(aggregates.top_memberships("probability", k)))
+
+
+def category_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted (column, index, label) dictionary of the first-class port index."""
+    return category_indexing_run(spark, base_dir)[1]
+
+
+CATEGORY_DICTIONARY_SQL = """
+SELECT 'embarked' AS "column", CAST(row_number() OVER (ORDER BY count(*) DESC, embarked) - 1 AS DOUBLE) AS "index",
+       embarked AS label
+FROM passengers WHERE pclass = 1 AND embarked IS NOT NULL GROUP BY embarked
+"""
+
+
+def titanic_cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per survival label and overall: held-out passengers and those whose
+    k-means cluster id equals the label (raw counts, not accuracy)."""
+    return titanic_kmeans_run(spark, base_dir).agreement
+
+
+def passenger_top_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each held-out passenger's three most probable mixture components."""
+    return top_memberships(spark, base_dir, 3)

@@ -73,3 +73,9 @@ def online_word_weights_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word weights of the online fit limited to each topic's top 10 terms."""
     fit = article_topic_fit(spark, base_dir, optimizer="online", alpha=1.3, beta=1.02)
     return topics.word_topic_weights(fit, top_n=10)
+
+
+def word_topic_weights_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word weights of the EM fit keeping only each topic's ten heaviest
+    words; every other word gets 0."""
+    return word_topic_weights(spark, base_dir, top_n=10)
