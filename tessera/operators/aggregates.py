@@ -70,9 +70,9 @@ def count_distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def reduce_sum(df: DataFrame, col: str) -> Column:
-    """Sum aggregate: NULL on empty input."""
-    return F.sum(col)
+def reduce_sum(df: DataFrame, col: str, out: str = "total") -> DataFrame:
+    """Associative reduction by addition: one row, NULL on empty input."""
+    return df.agg(F.sum(col).alias(out))
 
 
 def fold_sum(col: str, zero: int | float = 10) -> Column:
@@ -89,6 +89,17 @@ def word_counts(df: DataFrame, tokens: str, word: str = "word", out: str = "n")
     )
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Global sort (a range-partitioned sort, not a single task)."""
+    return df.orderBy(*keys)
+
+
+def limit_rows(df: DataFrame, n: int = 150, order: Sequence[str | Column] = ()) -> DataFrame:
+    """The first ``n`` rows; with ``order`` the first by that order (a
+    per-partition top-n merge), otherwise the first that the scan yields."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
 def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """The ``k`` rows with the largest ``by`` (ties by ``tiebreak`` ascending),
     numbered from 1.  Spark plans this as a per-partition top-k followed by a

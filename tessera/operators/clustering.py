@@ -1,18 +1,28 @@
 """Nearest-centre assignment, seeded Lloyd iterations and cluster reports.
 
-Centres are few (k rows), so they travel inside the query plan as a literal
-array: every point computes its distance to each centre in a JVM expression.
-That never emits point-centre pairs and needs no join.  The number of
-centres is checked before they are inlined.
+Centres are few (k rows), so they travel with the work instead of being
+joined: a single assignment computes each point's distance to every centre
+in a JVM expression over a literal centre list, and iterative Lloyd rounds
+do it in vectorised batches inside each task.  Neither emits point-centre
+pairs or needs a join, and the number of centres is checked first.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Batch functions of this module run in Python workers; ship them by value so
+# workers need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Upper bound on centres carried inside the plan.
 MAX_INLINE_CENTERS = 20_000
@@ -87,12 +97,88 @@ def nearest_center(point: Column, centers: Sequence[Mapping[str, Any]]) -> Colum
 
 
 def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[str, Any]],
-                          out: str = "cluster") -> DataFrame:
-    """Add the nearest centre id (``out``) and the squared distance ``d2``."""
-    near = nearest_center(F.col(point), centers)
-    return df.withColumn("_near", near).select(
-        "*", F.col("_near.id").alias(out), F.col("_near.d2").alias("d2")
-    ).drop("_near")
+                          out: str = "cluster", dist: str = "d2") -> DataFrame:
+    """Add the nearest centre id (``out``, ties to the lowest id) and the
+    squared distance (``dist``) to every row with a point.
+
+    Each task computes the distances of its rows to all centres in
+    vectorised batches (bounded memory, see ``DISTANCE_CHUNK``), carrying the
+    other columns through; no point-centre pairs are ever materialised.
+    Rows whose point is NULL are dropped.
+    """
+    check_center_count(len(centers))
+    if not centers:
+        raise ValueError("no centres given")
+    dims = len(centers[0]["xy"])
+    ordered = sorted(centers, key=lambda c: int(c["id"]))
+    staged = df.where(F.col(point).isNotNull())
+    schema = T.StructType(staged.schema.fields + [
+        T.StructField(out, T.LongType()), T.StructField(dist, T.DoubleType())])
+    c = np.asarray([[float(v) for v in x["xy"]] for x in ordered], dtype=float).reshape(len(ordered), dims)
+    ids = np.asarray([int(x["id"]) for x in ordered], dtype=np.int64)
+
+    def label(batches):
+        for batch in batches:
+            pts = _stack(batch[point], dims)
+            nearest, d2 = _nearest(pts, c)
+            batch[out] = ids[nearest]
+            batch[dist] = d2
+            yield batch
+
+    return staged.mapInPandas(label, schema)
+
+
+def _stack(points: pd.Series, dims: int) -> np.ndarray:
+    """An Arrow batch's array column as an (n, dims) float matrix."""
+    if not len(points):
+        return np.empty((0, dims))
+    return np.vstack(points.to_numpy()).astype(float, copy=False)
+
+
+def _nearest(pts: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (first minimum) and its squared distance,
+    chunked so at most ``DISTANCE_CHUNK`` distances exist at once."""
+    best = np.empty(len(pts), dtype=np.int64)
+    best_d2 = np.empty(len(pts), dtype=float)
+    chunk = max(1, DISTANCE_CHUNK // max(1, len(c)))
+    for start in range(0, len(pts), chunk):
+        part = pts[start:start + chunk]
+        d2 = np.zeros((len(part), len(c)))
+        for j in range(c.shape[1]):
+            diff = part[:, j, None] - c[None, :, j]
+            d2 += diff * diff
+        k = d2.argmin(axis=1)
+        best[start:start + chunk] = k
+        best_d2[start:start + chunk] = d2[np.arange(len(part)), k]
+    return best, best_d2
+
+
+# Upper bound on point-centre distances held in memory at once per task.
+DISTANCE_CHUNK = 4_000_000
+
+
+def _partial_sums(centers: Sequence[Mapping[str, Any]], dims: int):
+    """Per Arrow batch: nearest centre of every point (first minimum, so the
+    lowest id on ties, as centres are sorted by id) and per-cluster partial
+    sums of count, cost and coordinates."""
+    c = np.asarray([list(map(float, x["xy"])) for x in centers], dtype=float).reshape(len(centers), dims)
+    ids = np.asarray([int(x["id"]) for x in centers], dtype=np.int64)
+
+    def partial_sums(batches):
+        for batch in batches:
+            pts = _stack(batch["p"], dims)
+            if not len(pts):
+                continue
+            nearest, d2 = _nearest(pts, c)
+            frame = pd.DataFrame({"cluster": ids[nearest], "cost": d2})
+            for j in range(dims):
+                frame[f"s{j}"] = pts[:, j]
+            sums = frame.groupby("cluster", sort=False).agg(
+                n=("cost", "size"), cost=("cost", "sum"),
+                **{f"s{j}": (f"s{j}", "sum") for j in range(dims)})
+            yield sums.reset_index()
+
+    return partial_sums
 
 
 def lloyd_kmeans(
@@ -110,22 +196,33 @@ def lloyd_kmeans(
     ``max_iter`` rounds.  Returns the final centres and the cost (sum of
     squared distances) of each round's assignment.
 
-    One aggregation job per round; only k rows return to the driver.
+    Each round is one job: every task computes distances for its points in
+    vectorised batches and emits per-cluster partial sums (at most k rows),
+    which one aggregation combines; only k rows reach the driver.  Spark's
+    own expressions would evaluate the k distances per point through
+    interpreted higher-order functions, several times slower.
     """
     check_center_count(len(seeds))
-    dims = len(seeds[0]["xy"]) if seeds else 0
-    centers = [{"id": int(c["id"]), "xy": [float(v) for v in c["xy"]]} for c in seeds]
+    if not seeds:
+        return [], []
+    dims = len(seeds[0]["xy"])
+    centers = sorted(({"id": int(c["id"]), "xy": [float(v) for v in c["xy"]]} for c in seeds),
+                     key=lambda c: c["id"])
+    pts = points.where(F.col(point).isNotNull()).select(F.col(point).cast("array<double>").alias("p")) \
+        .persist()
+    schema = "cluster long, n long, cost double, " + ", ".join(f"s{j} double" for j in range(dims))
     costs: list[float] = []
-    pts = points.select(point).where(F.col(point).isNotNull()).persist()
     try:
         for _ in range(max_iter):
-            assigned = assign_nearest_center(pts, point, centers)
-            stats = assigned.groupBy("cluster").agg(
-                F.sum("d2").alias("cost"),
-                *[F.avg(F.col(point)[j]).alias(f"m{j}") for j in range(dims)],
-            ).collect()
+            stats = (
+                pts.mapInPandas(_partial_sums(centers, dims), schema)
+                .groupBy("cluster")
+                .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+                     *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)])
+                .collect()
+            )
             costs.append(float(sum(r["cost"] for r in stats)))
-            means = {r["cluster"]: [r[f"m{j}"] for j in range(dims)] for r in stats}
+            means = {r["cluster"]: [r[f"s{j}"] / r["n"] for j in range(dims)] for r in stats}
             moved = 0.0
             updated = []
             for c in centers:

@@ -172,3 +172,9 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         else:
             out.append(F.col(c))
     return df.select(*out)
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run SQL text over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

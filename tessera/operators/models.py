@@ -12,7 +12,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -134,3 +135,31 @@ def majority_rate(df: DataFrame, label: str = "label") -> float:
     counts = df.groupBy(label).count().collect()
     total = sum(r["count"] for r in counts)
     return max(r["count"] for r in counts) / total if total else 0.0
+
+
+def pipeline_fit_score(stages: Sequence, train: DataFrame, test: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """Fit the stages in order on ``train`` (persisted during the fit) and
+    score ``test`` with the fitted pipeline."""
+    with persisted(train) as cached:
+        model = Pipeline(stages=list(stages)).fit(cached)
+    return model, model.transform(test)
+
+
+def kmeans(df: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20,
+           features: str = "features") -> KMeansModel:
+    """Euclidean k-means with parallel k-means++ initialisation."""
+    with persisted(df) as cached:
+        return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features,
+                      initMode="k-means||").fit(cached)
+
+
+def cluster_centers(spark: SparkSession, model: KMeansModel) -> DataFrame:
+    """Fitted centres as plain numbers: (cluster, dim, value) rows."""
+    rows = [(i, j, float(v)) for i, c in enumerate(model.clusterCenters()) for j, v in enumerate(c)]
+    return spark.createDataFrame(rows, "cluster int, dim int, value double")
+
+
+def gaussian_mixture(df: DataFrame, k: int = 3, seed: int = 1, features: str = "features") -> GaussianMixtureModel:
+    """Full-covariance Gaussian mixture fitted by expectation-maximisation."""
+    with persisted(df) as cached:
+        return GaussianMixture(k=k, seed=seed, featuresCol=features).fit(cached)

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import letter_tokens, split_on_spaces, split_whitespace_chars
+from tessera.functions import letter_tokens, split_on_spaces, split_whitespace_chars, term_tokens
 
 # Largest vocabulary that may be turned into a count-vector model.
 MAX_VOCABULARY = 1 << 18
@@ -123,3 +123,13 @@ def word2vec(df: DataFrame, tokens: str, size: int = 3, min_count: int = 0, seed
     its words' vectors (zeros when empty)."""
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens,
                     outputCol=out).fit(df)
+
+
+def filter_tracked_terms(df: DataFrame, terms: Sequence[str], lang: str, text_col: str = "text",
+                         lang_col: str = "lang", out: str = "matched_terms") -> DataFrame:
+    """Rows in language ``lang`` whose lower-cased letter/digit tokens include
+    a tracked term, with the distinct matched terms ascending.  Works on
+    batch and streaming DataFrames alike."""
+    wanted = F.array(*[F.lit(t.lower()) for t in terms])
+    matched = F.array_sort(F.array_intersect(term_tokens(text_col), wanted))
+    return df.where(F.col(lang_col) == lang).withColumn(out, matched).where(F.size(out) > 0)

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import term_tokens
-from tessera.operators import aggregates, columns, sampling
+from tessera.operators import aggregates, columns, sampling, text
 from tessera.storage import read_table
 
 # Terms the feed source tracks.
@@ -56,13 +55,8 @@ def match_tracked_terms(posts: DataFrame, terms: Sequence[str], lang: str) -> Da
     """Posts in ``lang`` with at least one token equal to a tracked term, with
     the distinct matched terms in ascending order.  Works on a batch or a
     streaming DataFrame alike."""
-    wanted = F.array(*[F.lit(t.lower()) for t in terms])
-    matched = F.array_sort(F.array_intersect(term_tokens("text"), wanted))
-    return (
-        posts.where(F.col("lang") == lang)
-        .select("id", "created_at", "text", matched.alias("matched_terms"))
-        .where(F.size("matched_terms") > 0)
-    )
+    hits = text.filter_tracked_terms(posts.select("id", "created_at", "text", "lang"), terms, lang)
+    return hits.select("id", "created_at", "text", "matched_terms")
 
 
 def tracked_term_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Positions are ``[lat, lon + 360]`` in degrees, treated as planar.  Stations
 are a small fixed table: they are read once, checked for size and carried
-inside the plan as the centre list.
+with the work as the centre list; station attributes are looked up from
+that list by id, so no join is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import geo_point
@@ -33,17 +34,25 @@ def _station_centers(spark: SparkSession, base_dir: str) -> list[dict]:
     ]
 
 
-def _with_nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
-    points = _grid_positions(spark, base_dir)
-    near = clustering.nearest_center(F.col("xy"), _station_centers(spark, base_dir))
-    return points.withColumn("near", near)
+def _with_nearest_station(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[dict]]:
+    """Grid points with the id of the nearest station (``station_id``) and
+    the squared distance ``d2``."""
+    points = _grid_positions(spark, base_dir).select("point_id", "lat", "lon", "xy")
+    centers = _station_centers(spark, base_dir)
+    near = clustering.assign_nearest_center(points, "xy", centers, out="station_id", dist="d2")
+    return near.withColumn("station_id", F.col("station_id").cast("int")), centers
+
+
+def _lookup(centers: list[dict], field: str) -> Column:
+    """Station attribute by id, from the (size-checked) station list."""
+    pairs = [x for c in centers for x in (F.lit(int(c["id"])), F.lit(c[field]))]
+    return F.create_map(*pairs)[F.col("station_id")]
 
 
 def nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest station per grid point (ties to the lowest id) and the distance."""
-    p = _with_nearest_station(spark, base_dir)
-    return p.select("point_id", F.col("near.id").alias("station_id"),
-                    F.sqrt("near.d2").alias("distance"))
+    p, _ = _with_nearest_station(spark, base_dir)
+    return p.select("point_id", "station_id", F.sqrt("d2").alias("distance"))
 
 
 _NEAREST_CTE = """
@@ -65,11 +74,10 @@ SELECT point_id, station_id, sqrt(d2) AS distance FROM best
 def station_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each point's shifted position with its nearest station's id, name and
     stored coordinates."""
-    p = _with_nearest_station(spark, base_dir)
+    p, centers = _with_nearest_station(spark, base_dir)
     return p.select(
-        "point_id", "xy", F.col("near.id").alias("station_id"),
-        F.col("near.name").alias("station_name"), F.col("near.lat").alias("station_lat"),
-        F.col("near.lon").alias("station_lon"),
+        "point_id", "xy", "station_id", _lookup(centers, "name").alias("station_name"),
+        _lookup(centers, "lat").alias("station_lat"), _lookup(centers, "lon").alias("station_lon"),
     )
 
 
@@ -81,8 +89,8 @@ SELECT point_id, [lat, x] AS xy, station_id, name AS station_name,
 
 def kmeans_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of squared distances from each point to its nearest station."""
-    p = _with_nearest_station(spark, base_dir)
-    return p.agg(F.count(F.lit(1)).alias("n_points"), F.sum("near.d2").alias("cost"))
+    p, _ = _with_nearest_station(spark, base_dir)
+    return p.agg(F.count(F.lit(1)).alias("n_points"), F.sum("d2").alias("cost"))
 
 
 KMEANS_COST_SQL = _NEAREST_CTE + """
@@ -93,8 +101,8 @@ SELECT count(*) AS n_points, sum(d2) AS cost FROM best
 def station_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points per nearest station for every station in id order, and the
     number of stations serving at least one point."""
-    p = _with_nearest_station(spark, base_dir)
-    counts = p.groupBy(F.col("near.id").alias("station_id")).agg(F.count(F.lit(1)).alias("n"))
+    p, _ = _with_nearest_station(spark, base_dir)
+    counts = p.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
     stations = read_table(spark, base_dir, "stations").select("station_id")
     sizes = stations.join(counts, "station_id", "left").select(
         "station_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_points")
@@ -115,7 +123,7 @@ def solar_station_kmeans(spark: SparkSession, base_dir: str, max_iter: int = 50,
                          tol: float = 1e-4) -> DataFrame:
     """Lloyd iterations seeded with the station positions (k = stations);
     each point with its final centre, centre longitude back in plain degrees."""
-    points = _grid_positions(spark, base_dir)
+    points = _grid_positions(spark, base_dir).select("point_id", "lat", "lon", "xy")
     seeds = [{"id": c["id"], "xy": c["xy"]} for c in _station_centers(spark, base_dir)]
     centers, _ = clustering.lloyd_kmeans(points, "xy", seeds, max_iter=max_iter, tol=tol)
     final = clustering.assign_nearest_center(points, "xy", centers)

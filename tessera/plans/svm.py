@@ -225,7 +225,7 @@ def kmeans_svm_run(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 1
     with models.persisted(rows) as cached:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(cached)
     centers = [{"id": i, "xy": [float(v) for v in c]} for i, c in enumerate(model.clusterCenters())]
-    assigned = clustering.assign_nearest_center(rows, "xy", centers)
+    assigned = clustering.assign_nearest_center(rows.select("line_id", "xy"), "xy", centers)
     cost = assigned.agg(F.sum("d2").alias("cost"))
     sizes = clustering.cluster_sizes(assigned)
     return centers, cost, sizes, assigned

@@ -1,6 +1,8 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from tessera.operators import clustering, logs
 
 
@@ -16,18 +18,24 @@ def brute_nearest(point, centers):
 def test_nearest_center_matches_brute_force_with_ties(spark):
     rng = random.Random(3)
     centers = [{"id": i, "xy": [float(rng.randint(0, 4)), float(rng.randint(0, 4))]} for i in range(1, 12)]
+    rng.shuffle(centers)
     points = [(i, [rng.randint(0, 8) / 2.0, rng.randint(0, 8) / 2.0]) for i in range(300)]
-    df = spark.createDataFrame(points, "pid int, xy array<double>")
+    df = spark.createDataFrame(points + [(999, None)], "pid int, xy array<double>")
+    batched = {r.pid: (r.d2, r.cluster) for r in
+               clustering.assign_nearest_center(df, "xy", centers).collect()}
+    assert 999 not in batched
+    for pid, xy in points:
+        assert batched[pid] == brute_nearest(xy, centers)
     for flat in (True, False):
         saved = clustering.FLAT_LIMIT
         clustering.FLAT_LIMIT = 10_000 if flat else 0
         try:
-            got = {r.pid: (r.d2, r.cluster) for r in
-                   clustering.assign_nearest_center(df, "xy", centers).collect()}
+            rows = df.where("xy IS NOT NULL").select(
+                "pid", clustering.nearest_center(F.col("xy"), centers).alias("n")).collect()
         finally:
             clustering.FLAT_LIMIT = saved
-        for pid, xy in points:
-            assert got[pid] == brute_nearest(xy, centers)
+        for r in rows:
+            assert (r.n.d2, r.n.id) == brute_nearest(dict(points)[r.pid], centers)
 
 
 def brute_lloyd(points, seeds, max_iter, tol):
@@ -55,12 +63,13 @@ def test_lloyd_matches_brute_force_and_cost_never_rises(spark):
     seeds = [{"id": 7, "xy": [1.0, 1.0]}, {"id": 2, "xy": [4.0, 4.0]}, {"id": 9, "xy": [20.0, 20.0]}]
     df = spark.createDataFrame([(p,) for p in points], "xy array<double>")
     centers, costs = clustering.lloyd_kmeans(df, "xy", seeds, max_iter=50, tol=1e-4)
-    expected = brute_lloyd(points, seeds, 50, 1e-4)
-    for got, want in zip(centers, expected):
-        assert got["id"] == want["id"]
-        assert all(abs(a - b) < 1e-9 for a, b in zip(got["xy"], want["xy"]))
+    expected = {c["id"]: c["xy"] for c in brute_lloyd(points, seeds, 50, 1e-4)}
+    got = {c["id"]: c["xy"] for c in centers}
+    assert got.keys() == expected.keys()
+    for cid, xy in got.items():
+        assert all(abs(a - b) < 1e-9 for a, b in zip(xy, expected[cid]))
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
-    assert centers[2]["xy"] == [20.0, 20.0]
+    assert got[9] == [20.0, 20.0]
 
 
 def test_cluster_label_agreement_overall_is_sum(spark):
