@@ -65,7 +65,7 @@ def lda_online_topics(spark: SparkSession, base_dir: str,
     weights = topics.lda_doc_topics(fit, keep=("id",))
     if lookup is not None:
         wanted = [int(x) for x in lookup]
-        weights = weights.where(F.trim("id").cast("decimal(38,0)").isin(wanted))
+        weights = weights.where(F.trim("id").try_cast("decimal(38,0)").isin(wanted))
     return weights
 
 

@@ -163,6 +163,10 @@ def test_topic_model_laws(spark, sf001):
         assert all(w >= 0 for w in r.topic_weights) and (abs(s - 1.0) < 1e-6 or s == 0.0)
     ranked = topics.doc_top_topics(spark, sf001).collect()
     assert all(r.weight >= 0 for r in ranked)
+    some = [int(r.id.strip()) for r in spark.read.parquet(f"{sf001}/articles.parquet")
+            .where("text IS NOT NULL").limit(3).collect()]
+    looked_up = topics.lda_online_topics(spark, sf001, lookup=some).collect()
+    assert looked_up and {int(r.id.strip()) for r in looked_up} <= set(some)
 
 
 def test_classifier_laws(spark, sf001):
