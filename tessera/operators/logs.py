@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.columns import join_small
+
 RECORD_ID = ["topic", "partition", "offset"]
 EARLIEST = -2
 # Offsets per block for ordered scans within a topic partition.
@@ -77,7 +79,7 @@ def late_flags(records: DataFrame, block: int = OFFSET_BLOCK, raw: DataFrame | N
     r = records.withColumn("_block", block_of)
     inside = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1)
-    flagged = r.join(blocks, [*part, "_block"], "left").withColumn(
+    flagged = join_small(r, blocks, [*part, "_block"], "left").withColumn(
         "_prev", F.greatest(F.col("_prior"), F.max("timestamp").over(inside))
     )
     return flagged.withColumn(

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.columns import join_small
+
 ColumnOrName = Column | str
 
 
@@ -32,14 +34,15 @@ def parse_libsvm(df: DataFrame, line: str = "line", keep: Sequence[str] = ()) ->
 def with_width(parsed: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add ``width``: the largest 1-based index within each group.
 
-    The per-group maximum is a small aggregate joined back on the group
-    keys, so it never funnels a group's rows through one task."""
+    The per-group maximum is a small aggregate broadcast back on the group
+    keys (after a size check), so a large group never funnels through one
+    task."""
     last = F.coalesce(F.array_max("indices") + 1, F.lit(0))
     if not group:
         w = parsed.agg(F.max(last).alias("width")).first()["width"] or 0
         return parsed.withColumn("width", F.lit(int(w)))
     widths = parsed.groupBy(*group).agg(F.max(last).cast("int").alias("width"))
-    return parsed.join(widths, list(group), "left")
+    return join_small(parsed, widths, list(group), "left")
 
 
 def dense_from_sparse(indices: ColumnOrName, values: ColumnOrName, width: ColumnOrName) -> Column:
