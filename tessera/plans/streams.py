@@ -298,16 +298,25 @@ def _posts_schema(spark: SparkSession, base_dir: str) -> T.StructType:
     return spark.read.parquet(table_path(base_dir, "posts")).schema
 
 
+def run_post_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str,
+                    schema: T.StructType) -> DataFrame:
+    """Process the available posts under ``source`` into the deduplicated
+    output (append mode, dedupe state in the checkpoint) and read it back."""
+    posts = table_stream(spark, source)
+    branch = runner.Branch("post_dedupe", posts.dropDuplicates(["id"]), "append",
+                           sinks.append_writer(out))
+    runner.run_once(branch, checkpoint)
+    return sinks.read_appended(spark, out, schema)
+
+
 def post_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per post id from the feed read as a stream; a restart from
     the checkpoint emits nothing again."""
     run = scratch_dir(spark, "post_dedupe")
-    posts = _stream(spark, base_dir, "posts")
-    branch = runner.Branch("post_dedupe", posts.dropDuplicates(["id"]), "append",
-                           sinks.append_writer(f"{run}/out"))
-    runner.run_once(branch, f"{run}/checkpoint")
-    runner.run_once(branch, f"{run}/checkpoint")
-    return sinks.read_appended(spark, f"{run}/out", _posts_schema(spark, base_dir))
+    source = table_path(base_dir, "posts")
+    schema = _posts_schema(spark, base_dir)
+    run_post_dedupe(spark, source, f"{run}/out", f"{run}/checkpoint", schema)
+    return run_post_dedupe(spark, source, f"{run}/out", f"{run}/checkpoint", schema)
 
 
 POST_DEDUPE_SQL = """
@@ -320,18 +329,25 @@ HOURLY_LANG_SCHEMA = T.StructType([
 ])
 
 
+def run_posts_hourly(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Process the available posts under ``source`` into hourly distinct
+    counts per language (complete mode) and read the latest snapshot."""
+    posts = table_stream(spark, source).dropDuplicates(["id"])
+    hourly = posts.groupBy(F.window("created_at", "1 hour").alias("w"), "lang").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if("is_retweet").alias("n_retweets"))
+    result = hourly.select(F.col("w.start").alias("window_start"), "lang", "n_posts", "n_retweets")
+    branch = runner.Branch("posts_hourly_by_lang", result, "complete", sinks.snapshot_writer(out))
+    runner.run_once(branch, checkpoint)
+    return sinks.read_snapshot(spark, out, HOURLY_LANG_SCHEMA)
+
+
 def posts_hourly_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct posts per UTC hour of creation and language, from the feed
     read as a stream (repeated deliveries counted once)."""
     run = scratch_dir(spark, "posts_hourly_by_lang")
-    posts = _stream(spark, base_dir, "posts").dropDuplicates(["id"])
-    hourly = posts.groupBy(F.window("created_at", "1 hour").alias("w"), "lang").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_if("is_retweet").alias("n_retweets"))
-    out = hourly.select(F.col("w.start").alias("window_start"), "lang", "n_posts", "n_retweets")
-    branch = runner.Branch("posts_hourly_by_lang", out, "complete", sinks.snapshot_writer(f"{run}/out"))
-    runner.run_once(branch, f"{run}/checkpoint")
-    runner.run_once(branch, f"{run}/checkpoint")
-    return sinks.read_snapshot(spark, f"{run}/out", HOURLY_LANG_SCHEMA)
+    source = table_path(base_dir, "posts")
+    run_posts_hourly(spark, source, f"{run}/out", f"{run}/checkpoint")
+    return run_posts_hourly(spark, source, f"{run}/out", f"{run}/checkpoint")
 
 
 POSTS_HOURLY_BY_LANG_SQL = """
