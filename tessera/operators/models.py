@@ -98,21 +98,24 @@ def tree_nodes(spark: SparkSession, model: Model, name: str = "trees") -> DataFr
     left categories)."""
     path = scratch_dir(spark, name)
     model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    if "treeID" not in nodes.columns:
-        nodes = nodes.withColumn("treeID", F.lit(0))
+    data = spark.read.parquet(f"{path}/data")
+    if "nodeData" in data.columns:
+        # Ensembles store (treeID, nodeData) rows; a single tree stores nodes flat.
+        nodes = data.select(F.col("treeID").cast("int").alias("tree"), "nodeData.*")
+    else:
+        nodes = data.select(F.lit(0).alias("tree"), "*")
     return nodes.select(
-        F.col("treeID").cast("int").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.impurity").alias("impurity"),
-        F.col("nodeData.gain").alias("gain"),
-        F.col("nodeData.leftChild").alias("left_child"),
-        F.col("nodeData.rightChild").alias("right_child"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("threshold_or_categories"),
-        F.col("nodeData.split.numCategories").alias("num_categories"),
-        (F.col("nodeData.leftChild") < 0).alias("is_leaf"),
+        "tree",
+        F.col("id").alias("node"),
+        "prediction",
+        "impurity",
+        "gain",
+        F.col("leftChild").alias("left_child"),
+        F.col("rightChild").alias("right_child"),
+        F.col("split.featureIndex").alias("feature"),
+        F.col("split.leftCategoriesOrThreshold").alias("threshold_or_categories"),
+        F.col("split.numCategories").alias("num_categories"),
+        (F.col("leftChild") < 0).alias("is_leaf"),
     )
 
 
