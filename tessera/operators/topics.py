@@ -3,7 +3,7 @@
 One fit feeds every report: the heaviest terms per topic, every word's
 weight per topic, and each document's topic weights.  The vocabulary is
 bounded (its size is checked before it becomes a model), so joining term ids
-back to words uses a broadcast of that bounded table.
+back to words broadcasts that table after a size check.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, text
+from tessera.operators.columns import join_small
 from tessera.storage import scratch_dir
 
 
@@ -78,8 +79,8 @@ def word_topic_weights(fit: TopicFit, top_n: int | None = None) -> DataFrame:
         F.when(F.col("rank0") < (top_n if top_n is not None else 1 << 30), F.col("tw.termWeights"))
         .otherwise(F.lit(0.0)).alias("weight"),
     )
-    vocab = F.broadcast(fit.vocabulary.select("term_id", "term"))
-    return long.join(vocab, "term_id").select("term", "term_id", "topic", "weight")
+    vocab = fit.vocabulary.select("term_id", "term")
+    return join_small(long, vocab, "term_id").select("term", "term_id", "topic", "weight")
 
 
 def lda_top_terms(fit: TopicFit, n: int = 10) -> DataFrame:
@@ -93,8 +94,8 @@ def lda_top_terms(fit: TopicFit, n: int = 10) -> DataFrame:
         F.col("tw.termIndices").cast("int").alias("term_id"),
         F.col("tw.termWeights").alias("weight"),
     )
-    vocab = F.broadcast(fit.vocabulary.select("term_id", "term"))
-    return long.join(vocab, "term_id").select("topic", "rank", "term", "weight")
+    vocab = fit.vocabulary.select("term_id", "term")
+    return join_small(long, vocab, "term_id").select("topic", "rank", "term", "weight")
 
 
 def lda_doc_topics(fit: TopicFit, docs: DataFrame | None = None, keep: Sequence[str] = ("id",)) -> DataFrame:
