@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clustering, features, models, sampling
 from tessera.sources import vectors
-from tessera.storage import read_table, scratch_dir
+from tessera.storage import read_table, scratch_dir, spread_for_cpu
 
 SPLIT_SEED = 42
 # Bound the model-round-trip job asserts on the training error.
@@ -31,8 +31,11 @@ def _lines(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
 
 
 def svm_rows(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
-    """``line_id, label, features`` (dense) of one dataset."""
-    return vectors.libsvm_vectors(_lines(spark, base_dir, dataset), "line", keep=["line_id"])
+    """``line_id, label, features`` (dense) of one dataset, spread over all
+    task slots when the lines arrive in few partitions (fits then train in
+    parallel)."""
+    lines = spread_for_cpu(_lines(spark, base_dir, dataset))
+    return vectors.libsvm_vectors(lines, "line", keep=["line_id"])
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:

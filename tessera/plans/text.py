@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import letter_tokens, split_on_spaces, split_on_whitespace_runs
 from tessera.operators import aggregates, text
-from tessera.storage import read_table
+from tessera.storage import read_table, spread_for_cpu
 
 _LETTER_TOKENS_SQL = """
 list_filter(list_transform(regexp_split_to_array(text, '[\\s.,!;?:"'']+'), lambda x: lower(x)),
@@ -21,16 +21,21 @@ CASE WHEN value = '' THEN ['']
      ELSE string_split(rtrim(value, ' '), ' ') END"""
 
 
+def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles with text, spread over all task slots when the table arrives
+    in few partitions (tokenising long texts is CPU-bound)."""
+    a = read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
+    return spread_for_cpu(a)
+
+
 def article_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles with text, each with its letter-only lower-case tokens."""
-    a = read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
-    return a.select("id", letter_tokens("text").alias("tokens"))
+    return _articles(spark, base_dir).select("id", letter_tokens("text").alias("tokens"))
 
 
 def token_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each article's whitespace tokens (case kept) as word trigrams."""
-    a = read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
-    t = a.select("id", split_on_whitespace_runs("text").alias("t"))
+    t = _articles(spark, base_dir).select("id", split_on_whitespace_runs("text").alias("t"))
     return t.select("id", F.size("t").cast("int").alias("n_tokens"),
                     text.ngrams("t", 3).alias("trigrams"))
 
@@ -246,15 +251,13 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.02)
 def word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 1) -> DataFrame:
     """Three-dimensional word vectors learned from article tokens; each
     article gets the mean vector of its tokens."""
-    a = read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
-    tokens = a.select("id", split_on_whitespace_runs("text").alias("tokens"))
+    tokens = _articles(spark, base_dir).select("id", split_on_whitespace_runs("text").alias("tokens"))
     model = text.word2vec(tokens, "tokens", size=size, min_count=0, seed=seed, out="vec")
     return model.transform(tokens).select("id", vector_to_array("vec").alias("vector"))
 
 
 def learned_word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 1) -> DataFrame:
     """Each word's learned vector (the model's vocabulary as a table)."""
-    a = read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
-    tokens = a.select(split_on_whitespace_runs("text").alias("tokens"))
+    tokens = _articles(spark, base_dir).select(split_on_whitespace_runs("text").alias("tokens"))
     model = text.word2vec(tokens, "tokens", size=size, min_count=0, seed=seed, out="vec")
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
