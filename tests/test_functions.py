@@ -41,7 +41,7 @@ def test_positive_mean_excludes_nan_null_and_non_positive(spark):
     assert got[0] == 3.0 and math.isnan(got[1]) and got[2] == 2.0 and got[3] is None
 
 
-def test_reference_row_arithmetic_example(spark):
+def test_row_arithmetic_example(spark):
     # Numeric parts of the four example rows and their expected sums and means.
     df = spark.createDataFrame([(1, 4, 4), (2, 4, 3), (0, 5, 1), (2, 0, 1)], "a int, b int, c int")
     v = pack_array(["a", "b", "c"])
@@ -77,7 +77,7 @@ def test_term_tokens_split_on_non_alphanumerics(spark):
     assert got == ["i", "like", "kafka", "and", "java", "scala3"]
 
 
-def test_uuid_status_reference_cases(spark):
+def test_uuid_status_cases(spark):
     ids = [
         ("123e4567-e89b-12d3-a456-426655440000",),
         ("c81d4e2e-bcf2-11e6-869b-7df92533d2db",),

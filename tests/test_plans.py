@@ -77,7 +77,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_job_matches_equivalent_sql(spark, sf001, duck, job, sql):
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, sf001).collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=repr)
     assert got == want

@@ -12,7 +12,7 @@ ELEVEN = ("id timeuuid, name text, nick text, age bigint, joined timestamp, phot
           "email text, city text, zip text, score bigint, seen timestamp")
 
 
-def test_parse_column_spec_reference_cases():
+def test_parse_column_spec_cases():
     assert len(specs.parse_column_spec(ELEVEN)) == 11
     assert len(specs.parse_column_spec(ELEVEN + ",")) == 11
     assert len(specs.parse_column_spec("idtimeuuid, " + ELEVEN.split(", ", 1)[1])) == 10
