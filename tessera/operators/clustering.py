@@ -1,10 +1,11 @@
 """Nearest-centre assignment, seeded Lloyd iterations and cluster reports.
 
 Centres are few (k rows), so they travel with the work instead of being
-joined: a single assignment computes each point's distance to every centre
-in a JVM expression over a literal centre list, and iterative Lloyd rounds
-do it in vectorised batches inside each task.  Neither emits point-centre
-pairs or needs a join, and the number of centres is checked first.
+joined: each task computes its points' distances to every centre in
+vectorised batches of bounded memory, for a single assignment and for every
+Lloyd round alike.  Nothing emits point-centre pairs or needs a join, and
+the number of centres is checked first.  ``nearest_center`` offers the same
+assignment as a Spark expression for use inside a larger projection.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_INLINE_CENTERS = 20_000
 # Centres x dimensions up to which distances compile into one flat expression.
 FLAT_LIMIT = 32
+# Upper bound on point-centre distances held in memory at once per task.
+DISTANCE_CHUNK = 4_000_000
 
 
 def check_center_count(n: int) -> None:
@@ -153,9 +156,6 @@ def _nearest(pts: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, best_d2
 
 
-# Upper bound on point-centre distances held in memory at once per task.
-DISTANCE_CHUNK = 4_000_000
-
 
 def _partial_sums(centers: Sequence[Mapping[str, Any]], dims: int):
     """Per Arrow batch: nearest centre of every point (first minimum, so the
