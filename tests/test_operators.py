@@ -111,3 +111,9 @@ def test_approx_quantiles_stay_within_rank_bound(spark):
         below = sum(v < r.value for v in values)
         at_or_below = sum(v <= r.value for v in values)
         assert below <= r.q * n + 0.01 * n and at_or_below >= r.q * n - 0.01 * n
+
+
+def test_filter_any_of_uses_typed_literals_for_long_ids(spark):
+    ids = [630000000000000004, 630000000000000037]
+    df = spark.createDataFrame([(i,) for i in ids + [630000000000000005]], "id long")
+    assert sorted(r.id for r in columns.filter_any_of(df, "id", ids).collect()) == ids

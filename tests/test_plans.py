@@ -163,6 +163,12 @@ def test_topic_model_laws(spark, sf001):
         assert all(w >= 0 for w in r.topic_weights) and (abs(s - 1.0) < 1e-6 or s == 0.0)
     ranked = topics.doc_top_topics(spark, sf001).collect()
     assert all(r.weight >= 0 for r in ranked)
+    full = {(r.term, r.topic): r.weight for r in weights.collect()}
+    top10 = topics.word_topic_weights_top10(spark, sf001).collect()
+    for t in range(5):
+        kept = sorted(((r.weight, r.term) for r in top10 if r.topic == t and r.weight > 0), reverse=True)
+        assert len(kept) == 10 and all(full[(term, t)] == w for w, term in kept)
+        assert {term for _, term in kept} == {r.term for r in top if r.topic == t}
     some = [int(r.id.strip()) for r in spark.read.parquet(f"{sf001}/articles.parquet")
             .where("text IS NOT NULL").limit(3).collect()]
     looked_up = topics.lda_online_topics(spark, sf001, lookup=some).collect()
