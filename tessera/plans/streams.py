@@ -245,8 +245,7 @@ def salary_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "log_records")
     run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", max_files=1)
     run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", max_files=1)
-    return sinks.read_snapshot(spark, f"{run}/target", SALARY_SCHEMA).select(
-        *SALARY_SCHEMA.fieldNames())
+    return sinks.read_upserted(spark, f"{run}/target", SALARY_SCHEMA)
 
 
 SALARY_STREAM_RESTART_SQL = SALARY_LOG_COMPACTION_SQL
@@ -279,7 +278,7 @@ def post_upsert_sink(spark: SparkSession, base_dir: str) -> DataFrame:
         branch = runner.Branch(f"post_upsert_{attempt}", post_rows(log), "append",
                                sinks.upsert_writer(f"{run}/target", logs.RECORD_ID))
         runner.run_once(branch, f"{run}/checkpoint-{attempt}")
-    return sinks.read_snapshot(spark, f"{run}/target", POST_TARGET_SCHEMA)
+    return sinks.read_upserted(spark, f"{run}/target", POST_TARGET_SCHEMA)
 
 
 POST_UPSERT_SINK_SQL = """

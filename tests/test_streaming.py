@@ -1,8 +1,11 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.plans.streams import WORD_COUNT_SCHEMA
+from tessera.storage import list_children
 from tessera.streaming import runner, sinks, words
 from tessera.streaming.sources import table_stream
 
@@ -50,17 +53,34 @@ def test_windowed_counts_put_each_word_in_two_windows(spark, tmp_folder):
 
 def test_upsert_sink_replay_changes_nothing(spark, tmp_folder):
     target = f"{tmp_folder}/target"
-    write = sinks.upsert_writer(target, ["k"], marker="gone")
-    b0 = spark.createDataFrame([("a", 1, False), ("b", 2, False)], "k string, v int, gone boolean")
+    write = sinks.upsert_writer(target, ["k"], marker="gone", buckets=4)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    b0 = spark.createDataFrame([("a", 1, False), ("b", 2, False), ("d", 4, False)],
+                               "k string, v int, gone boolean")
     b1 = spark.createDataFrame([("a", 5, False), ("b", None, True), ("c", 3, False)],
                                "k string, v int, gone boolean")
+    b2 = spark.createDataFrame([("d", None, True)], "k string, v int, gone boolean")
     write(b0, 0)
     write(b1, 1)
     write(b1, 1)
-    write(b0.limit(0), 2)
-    final = {r.k: r.v for r in spark.read.parquet(sinks.batch_path(target, 2)).collect()}
+    write(b2, 2)
+    write(b0.limit(0), 3)
+    final = {r.k: r.v for r in sinks.read_upserted(spark, target, schema).collect()}
     assert final == {"a": 5, "c": 3}
-    assert sinks.committed_batches(spark, target) == [0, 1, 2]
+    assert sinks.committed_upserts(spark, target) == [0, 1, 2, 3]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_folder):
+    target = f"{tmp_folder}/target"
+    write = sinks.upsert_writer(target, ["k"], buckets=16)
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    write(spark.range(200).select(F.col("id").alias("k"), F.col("id").alias("v")), 0)
+    write(spark.createDataFrame([(7, 70)], "k long, v long"), 1)
+    versions = [n for n in list_children(spark, target) if n.startswith("bucket=")]
+    rewritten = [b for b in versions if "batch_id=1" in list_children(spark, f"{target}/{b}")]
+    assert len(versions) == 16 and len(rewritten) == 1
+    final = {r.k: r.v for r in sinks.read_upserted(spark, target, schema).collect()}
+    assert len(final) == 200 and final[7] == 70 and final[8] == 8
 
 
 def test_duplicate_query_names_are_rejected(spark, tmp_folder):
