@@ -313,3 +313,27 @@ def regression_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training residual (label - prediction) of every regression line under
     the elastic-net fit."""
     return linear_regression_summary(spark, base_dir)[0]
+
+
+def gbt_indexed_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out rows, accuracy and test error of the indexed boosted-tree
+    classifier."""
+    return gbt_classify_indexed_run(spark, base_dir).accuracy
+
+
+def gbt_regress_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out rows and root mean squared error of the boosted regression trees."""
+    return gbt_regress_indexed_run(spark, base_dir).rmse
+
+
+def regression_fit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training RMSE, R-squared and iteration count of the elastic-net fit."""
+    return linear_regression_summary(spark, base_dir)[1]
+
+
+def kmeans_svm_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost (sum of squared distances to the nearer centre) and rows per
+    cluster of the seeded 2-means fit on the binary vectors."""
+    _, cost, sizes, _ = kmeans_svm_run(spark, base_dir)
+    total = cost.first()["cost"]
+    return sizes.select(F.col("cluster").cast("int"), F.col("n"), F.lit(total).alias("cost"))

@@ -211,3 +211,8 @@ def titanic_cluster_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def passenger_top_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each held-out passenger's three most probable mixture components."""
     return top_memberships(spark, base_dir, 3)
+
+
+def decision_tree_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out passengers, accuracy and test error of the survival tree."""
+    return titanic_decision_tree_run(spark, base_dir).accuracy
