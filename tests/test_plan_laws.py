@@ -8,6 +8,8 @@ from collections import Counter
 
 import numpy as np
 from pyspark.ml.feature import VectorIndexer
+from pyspark.ml.functions import vector_to_array
+from tessera.operators import models
 from tessera.plans import grid, people, solar, streams, svm, text, titanic
 from tessera.sources import specs, vectors
 
@@ -161,3 +163,21 @@ def test_station_kmeans_sizes_and_counts(spark, sf001):
     assert sum(r.n_points for r in sizes) == points
     assert len({r.n_nonempty for r in sizes}) == 1
     assert Counter(r.station_id for r in sizes).most_common(1)[0][1] == 1
+
+
+def test_boosted_classifiers_beat_majority(spark, sf001):
+    for run in (svm.gbt_classify_indexed_run(spark, sf001), svm.gbt_classify_raw_run(spark, sf001)):
+        majority = models.majority_rate(run.predictions, "label")
+        assert run.accuracy.first().accuracy > majority
+
+
+def test_penalised_coefficients_not_larger_than_least_squares(spark, sf001):
+    rows = svm.svm_rows(spark, sf001, "regression").select(
+        "label", vector_to_array("features").alias("x")).collect()
+    x = np.array([r.x for r in rows])
+    y = np.array([r.label for r in rows])
+    ols = np.linalg.lstsq(np.hstack([x, np.ones((len(x), 1))]), y, rcond=None)[0][:-1]
+    penalised = [r.coefficient for r in svm.linear_regression_report(spark, sf001).collect()
+                 if r.term != "intercept"]
+    assert len(penalised) == len(ols)
+    assert all(abs(p) <= abs(o) + 1e-6 for p, o in zip(penalised, ols))
