@@ -46,6 +46,11 @@ def _count_differences(a: DataFrame, b: DataFrame) -> int:
 def snippet_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on labelled snippets, save and reload the fitted model, and score
     the unlabelled ones: probability of label 1.0 and prediction."""
+    return snippet_classifier_run(spark, base_dir)[1]
+
+
+def snippet_classifier_run(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The reloaded fitted classifier and its scores for the unlabelled snippets."""
     _, train, unlabelled = _snippets(spark, base_dir)
     pipeline = text_classifier_pipeline()
     pipeline.write().save(scratch_dir(spark, "snippet_stages"))
@@ -57,7 +62,7 @@ def snippet_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = _score(restored, unlabelled, ("snippet_id", "text"))
     if _count_differences(scored, _score(fitted, unlabelled, ("snippet_id", "text"))):
         raise AssertionError("the reloaded model scores differently from the fitted one")
-    return scored
+    return restored, scored
 
 
 def unfitted_stages_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

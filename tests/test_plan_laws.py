@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from tessera.operators import models
-from tessera.plans import grid, people, solar, streams, svm, text, titanic
+from tessera.plans import classify, grid, people, solar, streams, svm, text, titanic
 from tessera.sources import specs, vectors
 
 
@@ -181,3 +181,19 @@ def test_penalised_coefficients_not_larger_than_least_squares(spark, sf001):
                  if r.term != "intercept"]
     assert len(penalised) == len(ols)
     assert all(abs(p) <= abs(o) + 1e-6 for p, o in zip(penalised, ols))
+
+
+def test_snippet_classifier_follows_the_positive_keyword(spark, sf001):
+    model, scored = classify.snippet_classifier_run(spark, sf001)
+    train = _table(spark, sf001, "snippets").where("label IS NOT NULL")
+    rows = train.collect()
+    pos = [set(r.text.lower().split()) for r in rows if r.label == 1.0]
+    neg = [set(r.text.lower().split()) for r in rows if r.label == 0.0]
+    vocab = set().union(*pos)
+    keyword = max(vocab, key=lambda t: sum(t in p for p in pos) / len(pos) - sum(t in n for n in neg) / len(neg))
+    probs = {r.snippet_id: r.p for r in model.transform(train).select(
+        "snippet_id", vector_to_array("probability")[1].alias("p")).collect()}
+    with_kw = [probs[r.snippet_id] > 0.5 for r in rows if keyword in r.text.lower().split()]
+    without = [probs[r.snippet_id] > 0.5 for r in rows if keyword not in r.text.lower().split()]
+    assert sum(with_kw) / len(with_kw) > sum(without) / len(without) + 0.5
+    assert scored.count() == _table(spark, sf001, "snippets").where("label IS NULL").count()
