@@ -1,5 +1,6 @@
 """Jobs over the passenger manifest: row arithmetic, totals, cleaning,
-labelling, splitting and summaries."""
+labelling, splitting and summaries; plus the same row arithmetic over the
+order lines."""
 
 from __future__ import annotations
 
@@ -144,3 +145,23 @@ def approx_fare_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     p = read_table(spark, base_dir, "passengers")
     q = aggregates.approx_quantiles(p, ["pclass"], "fare", [0.25, 0.5, 0.75], accuracy=10000)
     return q.select("pclass", "q", F.col("value").alias("fare"))
+
+
+def lineitem_positive_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per return flag of the order lines: rows, and the mean over rows of
+    the mean of the positive parts of quantity, discount and tax."""
+    lines = read_table(spark, base_dir, "lineitem")
+    v = pack_array(["l_quantity", "l_discount", "l_tax"])
+    return lines.groupBy("l_returnflag").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.round(F.avg(positive_mean(v)), 6).alias("mean_positive"),
+    )
+
+
+LINEITEM_POSITIVE_MEANS_SQL = """
+SELECT l_returnflag, count(*) AS n,
+       round(avg(coalesce(list_avg(list_filter([l_quantity, l_discount, l_tax],
+                                               lambda x: x > 0 AND NOT isnan(x))),
+                          'NaN'::DOUBLE)), 6) AS mean_positive
+FROM lineitem GROUP BY l_returnflag
+"""
