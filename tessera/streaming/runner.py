@@ -51,6 +51,25 @@ def start(branch: Branch, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
+def sink(stream: DataFrame, name: str, checkpoint: str, mode: str = "complete",
+         fmt: str = "console", options: dict | None = None,
+         available_now: bool = False) -> StreamingQuery:
+    """Start a named query into any streaming sink format (console output is
+    not truncated).  Names must be unique among running queries."""
+    spark = stream.sparkSession
+    if name in active_names(spark):
+        raise ValueError(f"a streaming query named {name!r} is already running")
+    writer = (stream.writeStream.queryName(name).outputMode(mode).format(fmt)
+              .option("checkpointLocation", checkpoint))
+    if fmt == "console":
+        writer = writer.option("truncate", "false")
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def fan_out(branches: Sequence[Branch], checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start several named queries (one checkpoint each) and wait for all.
 

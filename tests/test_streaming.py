@@ -91,3 +91,13 @@ def test_duplicate_query_names_are_rejected(spark, tmp_folder):
     b = runner.Branch("same", words.word_count(w), "complete", sinks.snapshot_writer(f"{tmp_folder}/o"))
     with pytest.raises(ValueError):
         runner.fan_out([b, b], f"{tmp_folder}/ck")
+
+
+def test_named_sink_into_memory(spark, tmp_folder):
+    src = f"{tmp_folder}/lines"
+    write_line_files(spark, src)
+    counts = words.word_count(words.words_of(table_stream(spark, src), "value"))
+    q = runner.sink(counts, "memory_counts", f"{tmp_folder}/ck", "complete", "memory", available_now=True)
+    q.awaitTermination()
+    got = {r.word: r["count"] for r in spark.table("memory_counts").collect()}
+    assert got == batch_counts(spark, src)
