@@ -86,7 +86,8 @@ def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> Dat
 BUCKET = "bucket"
 LIVE = "_live"
 COMMITS = "_commits"
-UPSERT_BUCKETS = 64
+# Default hash buckets of an upsert target; raise for very large targets.
+UPSERT_BUCKETS = 16
 
 
 def _epoch_of(name: str) -> int:
@@ -147,29 +148,39 @@ def upsert_writer(target: str, keys: Sequence[str], marker: str | None = None,
         if epoch in committed:
             return
         bucket_of = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        changes = batch.dropDuplicates(keys).withColumn(BUCKET, bucket_of)
-        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-        if touched:
-            live = changes
-            if marker is not None:
-                live = changes.where(~F.coalesce(F.col(marker), F.lit(False))).drop(marker)
-            merged = live.withColumn(LIVE, F.lit(True))
-            versions = _bucket_versions(spark, target, committed, before=epoch)
-            earlier = [_version_path(target, b, versions[b]) for b in touched if b in versions]
-            if earlier:
-                previous = (spark.read.option("basePath", target).parquet(*earlier)
-                            .where(F.col(LIVE)).drop(BATCH))
-                kept = previous.join(changes.select(*keys, BUCKET), [*keys, BUCKET], "left_anti")
-                merged = merged.unionByName(kept, allowMissingColumns=True)
-            sentinels = spark.createDataFrame([(b, False) for b in touched],
-                                              f"{BUCKET} int, {LIVE} boolean")
-            merged = merged.unionByName(sentinels, allowMissingColumns=True)
-            (merged.withColumn(BATCH, F.lit(int(epoch)).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET, BATCH).parquet(target))
+        # The batch feeds several actions below; compute it once.
+        changes = batch.dropDuplicates(keys).withColumn(BUCKET, bucket_of).persist()
+        try:
+            touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+            if touched:
+                _write_buckets(spark, changes, touched, committed, epoch)
+        finally:
+            changes.unpersist()
         spark.range(0).write.mode("overwrite").parquet(
             f"{target.rstrip('/')}/{COMMITS}/{BATCH}={int(epoch)}")
 
+    def _write_buckets(spark: SparkSession, changes: DataFrame, touched: list[int],
+                       committed: set[int], epoch: int) -> None:
+        live = changes
+        if marker is not None:
+            live = changes.where(~F.coalesce(F.col(marker), F.lit(False))).drop(marker)
+        merged = live.withColumn(LIVE, F.lit(True))
+        versions = _bucket_versions(spark, target, committed, before=epoch)
+        earlier = [_version_path(target, b, versions[b]) for b in touched if b in versions]
+        if earlier:
+            previous = (spark.read.option("basePath", target).parquet(*earlier)
+                        .where(F.col(LIVE)).drop(BATCH))
+            kept = previous.join(changes.select(*keys, BUCKET), [*keys, BUCKET], "left_anti")
+            merged = merged.unionByName(kept, allowMissingColumns=True)
+        sentinels = spark.createDataFrame([(b, False) for b in touched],
+                                          f"{BUCKET} int, {LIVE} boolean")
+        merged = merged.unionByName(sentinels, allowMissingColumns=True)
+        # One task per bucket writes its new version: one file per bucket.
+        (merged.repartition(F.col(BUCKET))
+         .withColumn(BATCH, F.lit(int(epoch)).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, BATCH).parquet(target))
+
     return write
 
 
