@@ -118,11 +118,15 @@ def sparse_entries(vec: str | Column) -> tuple[Column, Column]:
 
 
 def word2vec(df: DataFrame, tokens: str, size: int = 3, min_count: int = 0, seed: int = 1,
-             out: str = "vector"):
+             out: str = "vector", num_partitions: int = 1):
     """Fit word vectors; the fitted model maps a token list to the mean of
-    its words' vectors (zeros when empty)."""
+    its words' vectors (zeros when empty).
+
+    Training runs in ``num_partitions`` parallel partitions; the default of
+    one gives the exact single-pass result, and large corpora should raise
+    it (vectors then differ slightly, as partitions are averaged)."""
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens,
-                    outputCol=out).fit(df)
+                    outputCol=out, numPartitions=num_partitions).fit(df)
 
 
 def filter_tracked_terms(df: DataFrame, terms: Sequence[str], lang: str, text_col: str = "text",
