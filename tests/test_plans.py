@@ -67,20 +67,41 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM '{path}'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return _duck(sf001)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no table copy with extra NULLs and repeats next to the scale folders")
+    return folder
+
+
+def _same(spark, folder, con, job, sql):
+    got = sorted((tuple(_norm(x) for x in r) for r in job(spark, folder).collect()), key=repr)
+    want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    assert got == want
+
+
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
 def test_job_matches_equivalent_sql(spark, sf001, duck, job, sql):
-    got = sorted((tuple(_norm(x) for x in r) for r in job(spark, sf001).collect()), key=repr)
-    want = sorted((tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=repr)
-    assert got == want
+    _same(spark, sf001, duck, job, sql)
+
+
+@pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
+def test_job_matches_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
+    _same(spark, odd_dir, _duck(odd_dir), job, sql)
 
 
 def test_decision_tree_beats_majority(spark, sf001):
