@@ -100,6 +100,38 @@ def limit_rows(df: DataFrame, n: int = 150, order: Sequence[str | Column] = ())
     return df.orderBy(*order).limit(n) if order else df.limit(n)
 
 
+def consecutive_ids(df: DataFrame, order: Sequence[str | Column], out: str = "row_id") -> DataFrame:
+    """Number all rows 0, 1, 2, ... in ``order`` without gathering them into
+    one partition.
+
+    The rows are range-sorted; each row's position inside its sorted
+    partition comes from ``monotonically_increasing_id`` (partition id in the
+    upper bits, position in the lower 33), and each partition's starting
+    number is the running total of the partition sizes, a table of one row
+    per partition.  ``order`` must be a total order for the numbering to be
+    repeatable.  The sorted rows are checkpointed once, which also cuts the
+    lineage behind the numbering.
+    """
+    # Checkpointed (to the shared checkpoint folder) so both uses below see
+    # the same partitions, whatever adaptive execution does on a re-run.
+    sorted_rows = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono"),
+    ).checkpoint(eager=True)
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select(
+        "_part",
+        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_start"),
+    )
+    numbered = sorted_rows.join(F.broadcast(starts), "_part")
+    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return numbered.select(
+        (F.coalesce(F.col("_start"), F.lit(0)) + position).alias(out),
+        *[c for c in df.columns],
+    )
+
+
 def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """The ``k`` rows with the largest ``by`` (ties by ``tiebreak`` ascending),
     numbered from 1.  Spark plans this as a per-partition top-k followed by a

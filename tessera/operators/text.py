@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import letter_tokens, split_on_spaces, split_whitespace_chars, term_tokens
+from tessera.operators import aggregates
 
 # Largest vocabulary that may be turned into a count-vector model.
 MAX_VOCABULARY = 1 << 18
@@ -79,7 +80,7 @@ def build_vocabulary(df: DataFrame, tokens: str, size: int = 1000) -> DataFrame:
     numbered from 0; ``size=-1`` keeps every token.
 
     Capped: a per-partition top-k merge of at most ``size`` rows.  Uncapped:
-    a distributed range sort numbered with ``zipWithIndex``, which needs no
+    a distributed range sort numbered by partition offsets, which needs no
     single-partition window.
     """
     counts = df.select(F.explode(tokens).alias("term")).groupBy("term").agg(
@@ -91,9 +92,8 @@ def build_vocabulary(df: DataFrame, tokens: str, size: int = 1000) -> DataFrame:
             (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_id"),
             "term", "n",
         )
-    ranked = counts.orderBy(*order)
-    numbered = ranked.rdd.zipWithIndex().map(lambda p: (int(p[1]), p[0]["term"], int(p[0]["n"])))
-    return numbered.toDF("term_id int, term string, n long")
+    numbered = aggregates.consecutive_ids(counts, order, "term_id")
+    return numbered.select(F.col("term_id").cast("int"), "term", "n")
 
 
 def vocabulary_terms(vocabulary: DataFrame) -> list[str]:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.storage import scratch_dir
+
 # CSV dialect shared by the writer and the readers: RFC 4180 quoting, so a
 # quote inside a field is doubled and any field holding a comma, quote or
 # line break is quoted; NULL is an empty field.
@@ -45,16 +47,21 @@ def infer_csv_schema_from_head(spark: SparkSession, path: str, lines: int = 150,
 
     Only those lines are read: a bounded sample, however large the input.
     Repeated header lines (when the head spans several files) are dropped.
+    The head is written as one small file to a fresh folder and inferred by
+    Spark's own CSV reader, so no Python runs in the tasks.
     """
     head = spark.read.text(path).limit(lines)
     first = head.first()
     if first is None:
         return T.StructType([])
     header = first["value"]
-    sample = head.where(F.col("value") != header)
-    text = spark.createDataFrame([(header,)], "value string").unionAll(sample)
+    lines_in_order = head.select("value", F.monotonically_increasing_id().alias("seq"))
+    rows = spark.createDataFrame([(header, -1)], "value string, seq long").unionByName(
+        lines_in_order.where(F.col("value") != header))
+    folder = scratch_dir(spark, "csv_head")
+    rows.repartition(1).sortWithinPartitions("seq").select("value").write.text(folder)
     inferred = (spark.read.options(**CSV_OPTIONS).option("sep", sep)
-                .csv(text.rdd.map(lambda r: r.value), header=True, inferSchema=True))
+                .csv(folder, header=True, inferSchema=True))
     return inferred.schema
 
 

@@ -117,3 +117,10 @@ def test_filter_any_of_uses_typed_literals_for_long_ids(spark):
     ids = [630000000000000004, 630000000000000037]
     df = spark.createDataFrame([(i,) for i in ids + [630000000000000005]], "id long")
     assert sorted(r.id for r in columns.filter_any_of(df, "id", ids).collect()) == ids
+
+
+def test_consecutive_ids_follow_the_order_across_partitions(spark):
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("k")).repartition(7)
+    rows = aggregates.consecutive_ids(df, [F.desc("k")], "rid").collect()
+    assert sorted(r.rid for r in rows) == list(range(5000))
+    assert all(r.k == 4999 - r.rid for r in rows)
