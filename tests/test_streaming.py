@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from tessera.plans.streams import WORD_COUNT_SCHEMA
 from tessera.storage import list_children
 from tessera.streaming import runner, sinks, words
-from tessera.streaming.sources import table_stream
+from tessera.streaming.sources import table_stream, text_file_stream
 
 LINES = ["a b", "b  c", "", "   ", "a", "c c a "]
 
@@ -101,3 +101,18 @@ def test_named_sink_into_memory(spark, tmp_folder):
     q.awaitTermination()
     got = {r.word: r["count"] for r in spark.table("memory_counts").collect()}
     assert got == batch_counts(spark, src)
+
+
+def test_text_file_stream_counts_equal_batch(spark, tmp_folder):
+    folder = f"{tmp_folder}/text"
+    for line in LINES:
+        spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(folder)
+    stream = text_file_stream(spark, folder, max_files_per_trigger=2)
+    out = f"{tmp_folder}/out"
+    branch = runner.Branch("text_counts", words.word_count(words.words_of(stream, "value")),
+                           "complete", sinks.snapshot_writer(out))
+    runner.run_once(branch, f"{tmp_folder}/ck")
+    got = {r.word: r["count"] for r in sinks.read_snapshot(spark, out, WORD_COUNT_SCHEMA).collect()}
+    batch = spark.read.text(folder)
+    want = {r.word: r["count"] for r in words.word_count(words.words_of(batch, "value")).collect()}
+    assert got == want and sum(want.values()) > 0
