@@ -209,19 +209,31 @@ SCORING_OVERRIDES = [
 ]
 
 
-def param_override_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logistic regression fitted with merged overrides; every line scored
-    with the renamed probability column and raised threshold."""
+def _override_fit(spark: SparkSession, base_dir: str):
     rows = svm_rows(spark, base_dir, "binary")
     base = models.logistic_regression(10, 0.01, 0.0)
     with models.persisted(rows) as cached:
         model = models.fit_with_overrides(base, cached, *SCORING_OVERRIDES)
     if base.getMaxIter() != 10 or base.getRegParam() != 0.01:
         raise AssertionError("fitting with overrides changed the base estimator")
+    return rows, model
+
+
+def param_override_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression fitted with merged overrides; every line scored
+    with the renamed probability column and raised threshold."""
+    rows, model = _override_fit(spark, base_dir)
     return model.transform(rows).select(
         "line_id", "label", vector_to_array("myProbability").alias("myProbability"), "prediction")
 
 
+def scoring_effective_params(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parameters the override-fitted model actually used."""
+    _, model = _override_fit(spark, base_dir)
+    return models.effective_params(
+        spark, model, ["maxIter", "regParam", "threshold", "probabilityCol"])
+
+
 def kmeans_svm_run(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20):
     rows = svm_rows(spark, base_dir, "binary").select(
         "line_id", "features", vector_to_array("features").alias("xy"))
@@ -252,6 +264,15 @@ def gmm_wide_vectors(spark: SparkSession, base_dir: str, k: int = 3, seed: int =
         vector_to_array("probability").alias("probability"))
 
 
+def gmm_wide_weights(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
+    """Component weights of the three-component mixture on the wide vectors."""
+    rows = svm_rows(spark, base_dir, "binary")
+    with models.persisted(rows) as cached:
+        model = GaussianMixture(k=k, seed=seed).fit(cached)
+    return spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.weights)],
+                                 "component int, weight double")
+
+
 def _mixture_rows(model: GaussianMixtureModel) -> list[tuple]:
     out = []
     for i, g in enumerate(model.gaussians):
