@@ -170,7 +170,11 @@ def upsert_writer(target: str, keys: Sequence[str], marker: str | None = None,
         if earlier:
             previous = (spark.read.option("basePath", target).parquet(*earlier)
                         .where(F.col(LIVE)).drop(BATCH))
-            kept = previous.join(changes.select(*keys, BUCKET), [*keys, BUCKET], "left_anti")
+            # NULL is a key value like any other, so match keys null-safely.
+            prev, new = previous.alias("_prev"), changes.select(*keys, BUCKET).alias("_new")
+            same = [F.col(f"_prev.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys]
+            same.append(F.col(f"_prev.{BUCKET}") == F.col(f"_new.{BUCKET}"))
+            kept = prev.join(new, same, "left_anti")
             merged = merged.unionByName(kept, allowMissingColumns=True)
         sentinels = spark.createDataFrame([(b, False) for b in touched],
                                           f"{BUCKET} int, {LIVE} boolean")

@@ -55,9 +55,9 @@ def test_upsert_sink_replay_changes_nothing(spark, tmp_folder):
     target = f"{tmp_folder}/target"
     write = sinks.upsert_writer(target, ["k"], marker="gone", buckets=4)
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
-    b0 = spark.createDataFrame([("a", 1, False), ("b", 2, False), ("d", 4, False)],
+    b0 = spark.createDataFrame([("a", 1, False), ("b", 2, False), ("d", 4, False), (None, 9, False)],
                                "k string, v int, gone boolean")
-    b1 = spark.createDataFrame([("a", 5, False), ("b", None, True), ("c", 3, False)],
+    b1 = spark.createDataFrame([("a", 5, False), ("b", None, True), ("c", 3, False), (None, 8, False)],
                                "k string, v int, gone boolean")
     b2 = spark.createDataFrame([("d", None, True)], "k string, v int, gone boolean")
     write(b0, 0)
@@ -66,7 +66,8 @@ def test_upsert_sink_replay_changes_nothing(spark, tmp_folder):
     write(b2, 2)
     write(b0.limit(0), 3)
     final = {r.k: r.v for r in sinks.read_upserted(spark, target, schema).collect()}
-    assert final == {"a": 5, "c": 3}
+    assert final == {"a": 5, "c": 3, None: 8}
+    assert sinks.read_upserted(spark, target, schema).count() == 3
     assert sinks.committed_upserts(spark, target) == [0, 1, 2, 3]
 
 
