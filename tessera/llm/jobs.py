@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.packing import pack_documents
+from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_files import token_index, write_token_files
 from tessera.llm.tokens import tokenizer_file
 from tessera.storage import read_table, scratch_dir
@@ -26,3 +27,9 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-ids")
     write_token_files(read_table(spark, base_dir, "documents"), path, tokenizer_file())
     return token_index(spark, path)
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints over three-word shingles
+    differ in at most three bits, directly or over others."""
+    return near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
