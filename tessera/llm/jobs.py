@@ -7,11 +7,15 @@ result as plain columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.exact_dedup import exact_copies
 from tessera.llm.packing import pack_documents
+from tessera.llm.quality import judge_quality
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_files import token_index, write_token_files
 from tessera.llm.tokens import tokenizer_file
+from tessera.llm.toxicity import score_toxicity, train_on_labels
 from tessera.storage import read_table, scratch_dir
 
 
@@ -33,3 +37,25 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints over three-word shingles
     differ in at most three bits, directly or over others."""
     return near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def quality_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge all documents by a character model of those labelled good."""
+    good = read_table(spark, base_dir, "labels").filter("quality = 1")
+    return judge_quality(read_table(spark, base_dir, "documents"), good)
+
+
+def exact_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find all documents of equal text and keep that with the largest id."""
+    return exact_copies(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for toxicity.  A fifth of the ids is held out: their
+    labels are never learned from, so they can measure the classifier."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, base_dir, "documents")
+    classifier = train_on_labels(docs, read_table(spark, base_dir, "labels").filter(~held_out))
+    return score_toxicity(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
