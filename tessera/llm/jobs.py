@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import exact_copies
+from tessera.llm.mixing import mix_documents, topic_of
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import judge_quality
 from tessera.llm.simhash import near_duplicates
+from tessera.llm.surrogates import replace_private
 from tessera.llm.token_files import token_index, write_token_files
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.toxicity import score_toxicity, train_on_labels
@@ -59,3 +61,22 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     classifier = train_on_labels(docs, read_table(spark, base_dir, "labels").filter(~held_out))
     return score_toxicity(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixture_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw documents so that sources, languages and topics have smoothed
+    shares of the words: each document's cell, probability and draw."""
+    drawn = mixed(read_table(spark, base_dir, "documents"))
+    return drawn.select("doc_id", "mix.source", "mix.lang", "mix.topic", F.col("mix.tokens").alias("words"), "probability", "drawn")
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents with their probability in the mixture of this corpus."""
+    margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.coalesce("text", F.lit("")))}
+    return mix_documents(docs, margins, F.regexp_count("text", F.lit(r"\S+")))
+
+
+def private_surrogates(spark: SparkSession, base_dir: str, key: str = "example key") -> DataFrame:
+    """All documents with personal data and secrets replaced.  Give a secret
+    ``key`` for texts that leave your hands."""
+    return replace_private(read_table(spark, base_dir, "documents"), key).select("doc_id", "text", "replaced")
