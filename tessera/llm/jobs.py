@@ -18,6 +18,7 @@ from tessera.llm.surrogates import replace_private
 from tessera.llm.token_files import token_index, write_token_files
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.toxicity import score_toxicity, train_on_labels
+from tessera.llm.web_archive import archive_index, write_archive
 from tessera.storage import read_table, scratch_dir
 
 
@@ -80,3 +81,11 @@ def private_surrogates(spark: SparkSession, base_dir: str, key: str = "example k
     """All documents with personal data and secrets replaced.  Give a secret
     ``key`` for texts that leave your hands."""
     return replace_private(read_table(spark, base_dir, "documents"), key).select("doc_id", "text", "replaced")
+
+
+def web_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives and read the archives back: each
+    record's type, payload size and digest, and the record it refers to."""
+    path = scratch_dir(spark, "web-archive")
+    write_archive(read_table(spark, base_dir, "pages"), path)
+    return archive_index(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
