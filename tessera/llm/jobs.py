@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import exact_copies
 from tessera.llm.mixing import mix_documents, topic_of
+from tessera.llm.nearest import nearest_vectors
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import judge_quality
 from tessera.llm.simhash import near_duplicates
@@ -89,3 +90,9 @@ def web_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_dir(spark, "web-archive")
     write_archive(read_table(spark, base_dir, "pages"), path)
     return archive_index(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
