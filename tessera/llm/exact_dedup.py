@@ -21,8 +21,12 @@ from tessera.llm.stored import stored
 from tessera.storage import scratch_dir
 from tessera.streaming.sources import table_stream
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives in RocksDB, and its local copy goes once a batch is committed to
+#: the shared folder, so executors need little disk however many parts it has.
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -41,12 +45,14 @@ def _located(docs: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {name: spark.conf.get(name) for name in _ON_DISK}
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def fold_records(spark: SparkSession, records: str, state: str) -> DataFrame:
