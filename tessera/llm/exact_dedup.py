@@ -107,7 +107,8 @@ def _copies(located: DataFrame, digest: Callable[[Column], Column]) -> DataFrame
     found = records.join(groups, "digest").select("digest", "doc_id", "place", "group_size", "keep")
 
     # All texts of a group are equal if its least one equals its greatest one.
-    hits = texts.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi")
+    # The hits are written first, so a large group is folded where it lies.
+    hits = stored(texts.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi").select("digest", "text"), "hits")
     mixed = stored(hits.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                    .filter("low <> high").select("digest"), "colliding-digests")
     if not mixed.isEmpty():
