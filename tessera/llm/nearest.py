@@ -37,8 +37,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """Rows of the ``neighbours`` largest inner products with each vector."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        near = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        near = vectors[start:start + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found.append(np.argpartition(-near, neighbours - 1, axis=1)[:, :neighbours])
     return np.concatenate(found)
