@@ -10,11 +10,27 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 from pyspark.sql import SparkSession
 
 _WORD_START = re.compile(r"(?= \S)")
-_ODD_SPACING = re.compile(r" (?=\s|\Z)")
+_TWO_SPACES = [" " + chr(i) for i in range(0x3001) if chr(i).isspace()]
+#: Words that are plainly letters, then marks, perhaps with one more such pair
+#: on the next line: each group is one unit of byte-pair encoding.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]+)?(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]+)?)?")
+
+
+def byte_names() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    printable bytes stand for themselves, the others follow from U+0100 on."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in own]
+    return {byte: chr(byte) for byte in own} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+_BYTE_NAMES = byte_names()
+_SPACE = _BYTE_NAMES[0x20]
 #: Words remembered by a worker; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_CHARS = 16_000_000
@@ -23,7 +39,7 @@ REMEMBERED_CHARS = 16_000_000
 def words_of(text: str) -> list[str]:
     """Cut ``text`` before every single space that leads a word.  The pieces
     join to the text again, and no token crosses a cut."""
-    if _ODD_SPACING.search(text):
+    if text.endswith(" ") or any(pair in text for pair in _TWO_SPACES):
         return [piece for piece in _WORD_START.split(text) if piece]
     first, *rest = text.split(" ")
     words = [" " + word for word in rest]
@@ -40,24 +56,36 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
         self._chars = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; a null text is empty."""
-        import numpy as np
-
         if len(self._known) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
             self._known, self._chars = {}, 0
         known, split = self._known, [words_of(text or "") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, encoded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-                self._chars += len(word)
+        for words in split:
+            for word in words:
+                if word not in known:
+                    self._learn(word)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _learn(self, word: str) -> None:
+        known, plain = self._known, _PLAIN.fullmatch(word)
+        if plain is None:
+            known[word] = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain.lastindex == 1:
+            unit = word.replace(" ", _SPACE) if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_NAMES)
+            known[word] = array("I", [token.id for token in self._tokenize(unit)]).tobytes()
+        else:
+            units = [unit for unit in plain.groups() if unit]
+            for unit in units:
+                if unit not in known:
+                    self._learn(unit)
+            known[word] = b"".join([known[unit] for unit in units])
+        self._chars += len(word)
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tessera.llm import packing
 from tessera.llm.tokens import encoder, words_of
 
-PARTS = [*"ab1'.,é漢\u0301 \t\n\r\x0b\x1c\x85\xa0\u2028\u3000", "  ", " s", "'s"]
+PARTS = [*"ab1'.,é漢\u0301 \t\n\r\x0b\x1c\x85\xa0\u2028\u3000", "  ", " s", "'s", "ß", "É", "ª", "words", " the", ".\n"]
 SPACING = st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
 
 
