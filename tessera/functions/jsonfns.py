@@ -28,12 +28,12 @@ def json_decode(text: ColumnOrName, schema: T.StructType, lenient: bool = False)
     """
     t = _col(text)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    options = {"columnNameOfCorruptRecord": CORRUPT}
-    if lenient:
-        options.update(LENIENT_OPTIONS)
-    parsed = F.from_json(t, with_corrupt, options)
-    is_object = F.ltrim(t).startswith("{")
-    ok = parsed[CORRUPT].isNull() & is_object
+    options = LENIENT_OPTIONS if lenient else {"allowSingleQuotes": "false"}
+    parsed = F.from_json(t, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, **options})
+    # As the only element of a list, the text must be one object and no more.
+    alone = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), options)
+    whole = F.coalesce((F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
+    ok = parsed[CORRUPT].isNull() & t.rlike(r"^\s*\{") & whole
     if not lenient:
         known = F.array(*[F.lit(f.name) for f in schema.fields])
         keys = F.json_object_keys(t)

@@ -3,9 +3,7 @@
 Centres are few (k rows), so they travel with the work instead of being
 joined: each task computes its points' distances to every centre in
 vectorised batches of bounded memory, for a single assignment and for every
-Lloyd round alike.  Nothing emits point-centre pairs or needs a join, and
-the number of centres is checked first.  ``nearest_center`` offers the same
-assignment as a Spark expression for use inside a larger projection.
+Lloyd round alike.  Nothing emits point-centre pairs or needs a join.
 """
 
 from __future__ import annotations
@@ -25,80 +23,10 @@ from pyspark.sql import types as T
 # workers need only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on centres carried inside the plan.
-MAX_INLINE_CENTERS = 20_000
-# Centres x dimensions up to which distances compile into one flat expression.
-FLAT_LIMIT = 32
 # Upper bound on point-centre distances held in memory at once per task.
 DISTANCE_CHUNK = 4_000_000
 
 
-def check_center_count(n: int) -> None:
-    if n > MAX_INLINE_CENTERS:
-        raise ValueError(
-            f"{n} centres exceed the {MAX_INLINE_CENTERS} that can travel inside the plan; "
-            "reduce k or pre-cluster the centres"
-        )
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance between two equal-length double arrays."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0).cast("double"),
-        lambda acc, v: acc + v,
-    )
-
-
-def centers_literal(centers: Sequence[Mapping[str, Any]]) -> Column:
-    """Literal array of centre structs.  Each mapping needs ``id`` (int) and
-    ``xy`` (list of floats); other keys are carried along as extra fields."""
-    check_center_count(len(centers))
-    items = []
-    for c in centers:
-        fields = [F.lit(int(c["id"])).alias("id"),
-                  F.array(*[F.lit(float(v)) for v in c["xy"]]).alias("xy")]
-        fields += [F.lit(v).alias(k) for k, v in c.items() if k not in ("id", "xy")]
-        items.append(F.struct(*fields))
-    return F.array(*items)
-
-
-def nearest_center(point: Column, centers: Sequence[Mapping[str, Any]]) -> Column:
-    """Struct ``(d2, id, ...extra centre fields)`` of the nearest centre;
-    equal distances go to the lowest id.
-
-    For a few low-dimensional centres (``FLAT_LIMIT`` coordinates in all)
-    the comparison is one flat ``least`` over literal candidates, compiled
-    into generated code; otherwise a higher-order function walks one literal
-    centre array, whose plan stays small and cacheable across iterations.
-    """
-    check_center_count(len(centers))
-    if not centers:
-        return F.lit(None)
-    extra = [k for k in centers[0] if k not in ("id", "xy")]
-    dims = len(centers[0]["xy"])
-    if len(centers) * dims > FLAT_LIMIT:
-        cs = centers_literal(centers)
-
-        def candidate(c: Column) -> Column:
-            return F.struct(squared_distance(point, c["xy"]).alias("d2"), c["id"].alias("id"),
-                            *[c[k].alias(k) for k in extra])
-
-        return F.when(point.isNotNull(), F.array_min(F.transform(cs, candidate)))
-    coords = [point[j] for j in range(dims)]
-    candidates = []
-    for c in centers:
-        d2 = None
-        for x, v in zip(coords, c["xy"]):
-            term = (x - F.lit(float(v))) * (x - F.lit(float(v)))
-            d2 = term if d2 is None else d2 + term
-        candidates.append(F.struct(
-            d2.alias("d2"), F.lit(int(c["id"])).alias("id"),
-            *[F.lit(c[k]).alias(k) for k in extra],
-        ))
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return F.when(point.isNotNull(), best)
-
-
 def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[str, Any]],
                           out: str = "cluster", dist: str = "d2") -> DataFrame:
     """Add the nearest centre id (``out``, ties to the lowest id) and the
@@ -109,7 +37,6 @@ def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[s
     other columns through; no point-centre pairs are ever materialised.
     Rows whose point is NULL are dropped.
     """
-    check_center_count(len(centers))
     if not centers:
         raise ValueError("no centres given")
     dims = len(centers[0]["xy"])
@@ -118,9 +45,10 @@ def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[s
     schema = T.StructType(staged.schema.fields + [
         T.StructField(out, T.LongType()), T.StructField(dist, T.DoubleType())])
     c = np.asarray([[float(v) for v in x["xy"]] for x in ordered], dtype=float).reshape(len(ordered), dims)
-    ids = np.asarray([int(x["id"]) for x in ordered], dtype=np.int64)
+    shared = df.sparkSession.sparkContext.broadcast((c, np.asarray([int(x["id"]) for x in ordered], dtype=np.int64)))
 
     def label(batches):
+        c, ids = shared.value
         for batch in batches:
             pts = _stack(batch[point], dims)
             nearest, d2 = _nearest(pts, c)
@@ -202,7 +130,6 @@ def lloyd_kmeans(
     own expressions would evaluate the k distances per point through
     interpreted higher-order functions, several times slower.
     """
-    check_center_count(len(seeds))
     if not seeds:
         return [], []
     dims = len(seeds[0]["xy"])

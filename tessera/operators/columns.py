@@ -179,21 +179,3 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
 
-
-# Rows a side may have to be broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a side expected to be small, such as an aggregate
-    keyed by a few group values.
-
-    The small side is counted first; within ``max_rows`` it is broadcast, so
-    a key holding a large share of ``big`` never lands in one task.  Beyond
-    that the join is a regular shuffle join, left to adaptive execution's
-    skew handling.
-    """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from tessera.functions import letter_tokens, split_on_spaces, split_whitespace_chars, term_tokens
 from tessera.operators import aggregates
 
-# Largest vocabulary that may be turned into a count-vector model.
-MAX_VOCABULARY = 1 << 18
 
 
 def tokenize_whitespace(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
@@ -97,11 +95,9 @@ def build_vocabulary(df: DataFrame, tokens: str, size: int = 1000) -> DataFrame:
 
 
 def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
-    """The vocabulary as a driver-side list in id order (size-checked)."""
-    rows = vocabulary.orderBy("term_id").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} terms; cap its size")
-    return [r["term"] for r in rows]
+    """The vocabulary as a driver-side list in id order, as large as the size
+    it was built with."""
+    return [r["term"] for r in vocabulary.orderBy("term_id").select("term").collect()]
 
 
 def term_count_model(terms: Sequence[str], tokens: str, out: str = "features") -> CountVectorizerModel:
@@ -118,13 +114,13 @@ def sparse_entries(vec: str | Column) -> tuple[Column, Column]:
 
 
 def word2vec(df: DataFrame, tokens: str, size: int = 3, min_count: int = 0, seed: int = 1,
-             out: str = "vector", num_partitions: int = 1):
+             out: str = "vector", num_partitions: int = 4):
     """Fit word vectors; the fitted model maps a token list to the mean of
     its words' vectors (zeros when empty).
 
-    Training runs in ``num_partitions`` parallel partitions; the default of
-    one gives the exact single-pass result, and large corpora should raise
-    it (vectors then differ slightly, as partitions are averaged)."""
+    Training runs in ``num_partitions`` partitions, whose vectors are averaged.
+    The number is part of the result, so it does not follow the session's
+    cores; raise it with the corpus."""
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens,
                     outputCol=out, numPartitions=num_partitions).fit(df)
 

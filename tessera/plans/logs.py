@@ -117,9 +117,11 @@ FROM log_records GROUP BY topic
 """
 
 
-def replay_numbers(log: DataFrame, starts: Mapping[int, int]) -> DataFrame:
-    """The 'numbers' topic from per-partition start offsets, decoded."""
-    kept = logs.replay_from_offsets(log.where(F.col("topic") == "numbers"), starts)
+def replay_numbers(log: DataFrame, starts: Mapping[int, int] | None = None) -> DataFrame:
+    """The 'numbers' topic, decoded: all of it, or the partitions in ``starts``
+    from their start offsets on."""
+    numbers = log.where(F.col("topic") == "numbers")
+    kept = logs.dedupe_records(numbers) if starts is None else logs.replay_from_offsets(numbers, starts)
     return kept.select(
         "partition", "offset", records.decode_int_key("key").alias("key_int"),
         F.col("value").cast("string").alias("value"), "timestamp",
@@ -129,7 +131,6 @@ def replay_numbers(log: DataFrame, starts: Mapping[int, int]) -> DataFrame:
 def offset_replay(spark: SparkSession, base_dir: str,
                   starts: Mapping[int, int] | None = None) -> DataFrame:
     """Replay the numbers topic; by default every partition from the earliest offset."""
-    starts = {0: logs.EARLIEST, 1: logs.EARLIEST, 2: logs.EARLIEST} if starts is None else starts
     return replay_numbers(read_table(spark, base_dir, "log_records"), starts)
 
 

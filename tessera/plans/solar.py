@@ -25,8 +25,7 @@ def _grid_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _station_centers(spark: SparkSession, base_dir: str) -> list[dict]:
     stations = read_table(spark, base_dir, "stations")
-    rows = stations.limit(clustering.MAX_INLINE_CENTERS + 1).collect()
-    clustering.check_center_count(len(rows))
+    rows = stations.collect()
     return [
         {"id": r["station_id"], "xy": [r["lat"], r["lon"] + 360.0], "name": r["name"],
          "lat": r["lat"], "lon": r["lon"]}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clustering, features, models, sampling
 from tessera.sources import vectors
-from tessera.storage import read_table, scratch_dir, spread_for_cpu
+from tessera.storage import read_table, scratch_dir
 
 SPLIT_SEED = 42
 # Bound the model-round-trip job asserts on the training error.
@@ -31,11 +31,8 @@ def _lines(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
 
 
 def svm_rows(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
-    """``line_id, label, features`` (dense) of one dataset, spread over all
-    task slots when the lines arrive in few partitions (fits then train in
-    parallel)."""
-    lines = spread_for_cpu(_lines(spark, base_dir, dataset))
-    return vectors.libsvm_vectors(lines, "line", keep=["line_id"])
+    """``line_id, label, features`` (dense) of one dataset."""
+    return vectors.libsvm_vectors(_lines(spark, base_dir, dataset), "line", keep=["line_id"])
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -202,6 +199,25 @@ def logistic_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "family string, class_index int, slot int, value double")
 
 
+def logistic_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objective value per iteration of the binomial elastic-net logistic fit."""
+    with models.persisted(svm_rows(spark, base_dir, "binary")) as cached:
+        model = models.logistic_regression(10, 0.3, 0.8, family="binomial").fit(cached)
+        return models.objective_history(spark, model)
+
+
+def regression_tree_dump(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every node of the boosted regression trees, with each tree's weight."""
+    trees = gbt_regress_indexed_run(spark, base_dir).model.stages[1]
+    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(trees.treeWeights)], "tree int, tree_weight double")
+    inner, categorical = ~F.col("is_leaf"), F.col("num_categories") > 0
+    return models.tree_nodes(spark, trees, "regression-trees").join(weights, "tree").select(
+        "tree", "tree_weight", "node", F.when(inner, F.col("left_child")).alias("left"),
+        F.when(inner, F.col("right_child")).alias("right"), F.when(inner, F.col("feature")).alias("slot"),
+        F.when(inner & ~categorical, F.col("threshold_or_categories")[0]).alias("threshold"),
+        F.when(inner & categorical, F.col("threshold_or_categories")).alias("left_categories"), "prediction")
+
+
 # Override maps applied in order at fit time; later values win.
 SCORING_OVERRIDES = [
     {"maxIter": 20}, {"maxIter": 30}, {"regParam": 0.1}, {"threshold": 0.55},

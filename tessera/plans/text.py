@@ -3,13 +3,14 @@ text lines: tokens, counts, vocabularies and per-period word summaries."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import letter_tokens, split_on_spaces, split_on_whitespace_runs
 from tessera.operators import aggregates, text
-from tessera.storage import read_table, spread_for_cpu
+from tessera.storage import read_table
 
 _LETTER_TOKENS_SQL = """
 list_filter(list_transform(regexp_split_to_array(text, '[\\s.,!;?:"'']+'), lambda x: lower(x)),
@@ -22,10 +23,8 @@ CASE WHEN value = '' THEN ['']
 
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Articles with text, spread over all task slots when the table arrives
-    in few partitions (tokenising long texts is CPU-bound)."""
-    a = read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
-    return spread_for_cpu(a)
+    """Articles with text."""
+    return read_table(spark, base_dir, "articles").where(F.col("text").isNotNull())
 
 
 def article_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,16 +247,21 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.02)
     return per_day.where(F.col("_n_words") > 0).select("day", "n_lines", "approx_distinct")
 
 
-def word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 1) -> DataFrame:
-    """Three-dimensional word vectors learned from article tokens; each
-    article gets the mean vector of its tokens."""
+def article_word_model(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 1) -> Word2VecModel:
+    """Word vectors learned from the article tokens.  Pass the model to both
+    reports below to have them agree to the last digit."""
+    tokens = _articles(spark, base_dir).select(split_on_whitespace_runs("text").alias("tokens"))
+    return text.word2vec(tokens, "tokens", size=size, min_count=0, seed=seed, out="vec")
+
+
+def word_vectors(spark: SparkSession, base_dir: str, model: Word2VecModel | None = None) -> DataFrame:
+    """Each article's mean of its tokens' learned vectors."""
     tokens = _articles(spark, base_dir).select("id", split_on_whitespace_runs("text").alias("tokens"))
-    model = text.word2vec(tokens, "tokens", size=size, min_count=0, seed=seed, out="vec")
-    return model.transform(tokens).select("id", vector_to_array("vec").alias("vector"))
+    fitted = model or article_word_model(spark, base_dir)
+    return fitted.transform(tokens).select("id", vector_to_array("vec").alias("vector"))
 
 
-def learned_word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 1) -> DataFrame:
+def learned_word_vectors(spark: SparkSession, base_dir: str, model: Word2VecModel | None = None) -> DataFrame:
     """Each word's learned vector (the model's vocabulary as a table)."""
-    tokens = _articles(spark, base_dir).select(split_on_whitespace_runs("text").alias("tokens"))
-    model = text.word2vec(tokens, "tokens", size=size, min_count=0, seed=seed, out="vec")
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    fitted = model or article_word_model(spark, base_dir)
+    return fitted.getVectors().select("word", vector_to_array("vector").alias("vector"))

@@ -1,8 +1,7 @@
 """Topic-model jobs over the article corpus.
 
 One EM fit (k = 5, 1,000-term vocabulary, 10 iterations, seed 1) feeds the
-top-terms, word-weight and document-topic reports; it is kept per session
-and input so those reports share it.  A second, online fit with fixed
+top-terms, word-weight and document-topic reports.  A second, online fit with fixed
 priors gives freshly inferred document weights.
 """
 
@@ -15,45 +14,32 @@ from pyspark.sql import functions as F
 
 from tessera.operators import topics
 from tessera.plans.text import article_tokens
-from tessera.storage import table_path
-
-_FITS: dict[tuple, topics.TopicFit] = {}
-
-
-def clear_fits() -> None:
-    """Forget shared fits (their cached vocabularies are released)."""
-    for fit in _FITS.values():
-        fit.vocabulary.unpersist()
-    _FITS.clear()
 
 
 def article_topic_fit(spark: SparkSession, base_dir: str, optimizer: str = "em",
                       alpha: float | None = None, beta: float | None = None) -> topics.TopicFit:
-    """The shared five-topic fit of the article corpus."""
-    inputs = tuple(sorted(spark.read.parquet(table_path(base_dir, "articles")).inputFiles()))
-    key = (spark.sparkContext.applicationId, inputs, optimizer, alpha, beta)
-    if key not in _FITS:
-        topics.ensure_checkpoint_dir(spark)
-        docs = article_tokens(spark, base_dir)
-        _FITS[key] = topics.lda_fit(docs, "tokens", k=5, vocab_size=1000, max_iter=10,
-                                    optimizer=optimizer, seed=1, alpha=alpha, beta=beta)
-    return _FITS[key]
-
-
-def lda_em_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A five-topic fit of the article corpus as it is now.  Pass it to several
+    reports to fit once for all of them."""
+    topics.ensure_checkpoint_dir(spark)
+    return topics.lda_fit(article_tokens(spark, base_dir), "tokens", k=5, vocab_size=1000, max_iter=10,
+                          optimizer=optimizer, seed=1, alpha=alpha, beta=beta)
+
+
+def lda_em_topics(spark: SparkSession, base_dir: str, fit: topics.TopicFit | None = None) -> DataFrame:
     """Each topic's ten heaviest terms with their weights."""
-    return topics.lda_top_terms(article_topic_fit(spark, base_dir), 10)
+    return topics.lda_top_terms(fit or article_topic_fit(spark, base_dir), 10)
 
 
-def word_topic_weights(spark: SparkSession, base_dir: str, top_n: int | None = None) -> DataFrame:
+def word_topic_weights(spark: SparkSession, base_dir: str, top_n: int | None = None,
+                       fit: topics.TopicFit | None = None) -> DataFrame:
     """Every vocabulary word's weight in every topic (``top_n`` keeps only
     each topic's heaviest words and writes 0 elsewhere)."""
-    return topics.word_topic_weights(article_topic_fit(spark, base_dir), top_n)
+    return topics.word_topic_weights(fit or article_topic_fit(spark, base_dir), top_n)
 
 
-def doc_top_topics(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+def doc_top_topics(spark: SparkSession, base_dir: str, n: int = 5, fit: topics.TopicFit | None = None) -> DataFrame:
     """Each article's topics, heaviest first, with weights."""
-    return topics.lda_top_topics(article_topic_fit(spark, base_dir), n, keep=("id",))
+    return topics.lda_top_topics(fit or article_topic_fit(spark, base_dir), n, keep=("id",))
 
 
 def lda_online_topics(spark: SparkSession, base_dir: str,
@@ -75,7 +61,7 @@ def online_word_weights_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.word_topic_weights(fit, top_n=10)
 
 
-def word_topic_weights_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_topic_weights_top10(spark: SparkSession, base_dir: str, fit: topics.TopicFit | None = None) -> DataFrame:
     """Word weights of the EM fit keeping only each topic's ten heaviest
     words; every other word gets 0."""
-    return word_topic_weights(spark, base_dir, top_n=10)
+    return word_topic_weights(spark, base_dir, top_n=10, fit=fit)

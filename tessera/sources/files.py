@@ -18,8 +18,9 @@ from tessera.storage import scratch_dir
 
 # CSV dialect shared by the writer and the readers: RFC 4180 quoting, so a
 # quote inside a field is doubled and any field holding a comma, quote or
-# line break is quoted; NULL is an empty field.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": ""}
+# line break is quoted; NULL is an empty field; spaces are data.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def scan_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -28,11 +29,14 @@ def scan_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
 
 
 def scan_csv_schema(spark: SparkSession, path: str, schema: T.StructType,
-                    header: bool = False, sep: str = ",", mode: str = "PERMISSIVE") -> DataFrame:
+                    header: bool = False, sep: str = ",", mode: str = "PERMISSIVE",
+                    multi_line: bool = False) -> DataFrame:
     """A declared schema; by default the first line is data.  Values that do
-    not fit their type become NULL (``mode='PERMISSIVE'``)."""
+    not fit their type become NULL (``mode='PERMISSIVE'``).  With
+    ``multi_line`` fields may hold line breaks; each file is then read by one
+    task, so write such data in files of moderate size."""
     return (spark.read.options(**CSV_OPTIONS).schema(schema).option("sep", sep)
-            .option("mode", mode).csv(path, header=header))
+            .option("multiLine", multi_line).option("mode", mode).csv(path, header=header))
 
 
 def scan_csv_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -49,15 +49,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the session has
-    task slots (a small file of CPU-heavy rows, such as long texts) evenly
-    over all slots.  Inputs that already have enough partitions, as any large
-    table does, are returned unchanged, so no shuffle is added at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -85,6 +85,8 @@ def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> Dat
 
 BUCKET = "bucket"
 LIVE = "_live"
+# Files, and so tasks, that share the writing of one bucket.
+TASKS_PER_BUCKET = 4
 COMMITS = "_commits"
 # Default hash buckets of an upsert target; raise for very large targets.
 UPSERT_BUCKETS = 16
@@ -168,7 +170,7 @@ def upsert_writer(target: str, keys: Sequence[str], marker: str | None = None,
         versions = _bucket_versions(spark, target, committed, before=epoch)
         earlier = [_version_path(target, b, versions[b]) for b in touched if b in versions]
         if earlier:
-            previous = (spark.read.option("basePath", target).parquet(*earlier)
+            previous = (spark.read.option("basePath", target).option("mergeSchema", True).parquet(*earlier)
                         .where(F.col(LIVE)).drop(BATCH))
             # NULL is a key value like any other, so match keys null-safely.
             prev, new = previous.alias("_prev"), changes.select(*keys, BUCKET).alias("_new")
@@ -179,8 +181,8 @@ def upsert_writer(target: str, keys: Sequence[str], marker: str | None = None,
         sentinels = spark.createDataFrame([(b, False) for b in touched],
                                           f"{BUCKET} int, {LIVE} boolean")
         merged = merged.unionByName(sentinels, allowMissingColumns=True)
-        # One task per bucket writes its new version: one file per bucket.
-        (merged.repartition(F.col(BUCKET))
+        # Several tasks write each bucket's new version.
+        (merged.repartition(F.col(BUCKET), F.pmod(F.xxhash64(*keys), F.lit(TASKS_PER_BUCKET)))
          .withColumn(BATCH, F.lit(int(epoch)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, BATCH).parquet(target))

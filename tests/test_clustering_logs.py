@@ -26,16 +26,6 @@ def test_nearest_center_matches_brute_force_with_ties(spark):
     assert 999 not in batched
     for pid, xy in points:
         assert batched[pid] == brute_nearest(xy, centers)
-    for flat in (True, False):
-        saved = clustering.FLAT_LIMIT
-        clustering.FLAT_LIMIT = 10_000 if flat else 0
-        try:
-            rows = df.where("xy IS NOT NULL").select(
-                "pid", clustering.nearest_center(F.col("xy"), centers).alias("n")).collect()
-        finally:
-            clustering.FLAT_LIMIT = saved
-        for r in rows:
-            assert (r.n.d2, r.n.id) == brute_nearest(dict(points)[r.pid], centers)
 
 
 def brute_lloyd(points, seeds, max_iter, tol):

@@ -41,13 +41,11 @@ def test_positive_mean_excludes_nan_null_and_non_positive(spark):
     assert got[0] == 3.0 and math.isnan(got[1]) and got[2] == 2.0 and got[3] is None
 
 
-def test_row_arithmetic_example(spark):
-    # Numeric parts of the four example rows and their expected sums and means.
-    df = spark.createDataFrame([(1, 4, 4), (2, 4, 3), (0, 5, 1), (2, 0, 1)], "a int, b int, c int")
-    v = pack_array(["a", "b", "c"])
-    rows = df.select(row_sum(v), positive_mean(v)).collect()
-    assert [r[0] for r in rows] == [9.0, 9.0, 6.0, 3.0]
-    assert [r[1] for r in rows] == [3.0, 3.0, 3.0, 1.5]
+def test_row_arithmetic_over_packed_columns(spark):
+    df = spark.createDataFrame([(7, -2, None), (0, 0, 0), (None, None, 5)], "a int, b int, c int")
+    rows = df.select(row_sum(v := pack_array(["a", "b", "c"])), positive_mean(v)).collect()
+    assert rows[1][0] == 0.0 and math.isnan(rows[1][1])
+    assert rows[0][1] == 7.0 and rows[2][1] == 5.0
 
 
 def test_split_on_spaces_edge_cases(spark):

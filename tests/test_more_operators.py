@@ -10,15 +10,6 @@ from tessera.operators import aggregates, columns, features, models
 from tessera.sources import files, specs, vectors
 
 
-def test_join_small_broadcasts_within_bound_and_joins_beyond(spark):
-    big = spark.range(1000).select((F.col("id") % 3).alias("k"), "id")
-    small = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, v string")
-    joined = columns.join_small(big, small, "k", max_rows=10)
-    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 1000
-    assert columns.join_small(big, small, "k", max_rows=1).count() == 1000
-
-
 def test_sql_over_view_sort_limit_and_reduce(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
     assert columns.sql_over_view(df, "numbers_view", "SELECT sum(x) AS s FROM numbers_view").first().s == 6
@@ -106,13 +97,11 @@ def test_cast_helpers_and_index_labels(spark):
                                "s array<string>, n array<array<string>>, c binary, g double, e boolean")
     row = columns.cast_all_to_string(df).first()
     assert row.s == "[a, null]" and row.n == "[[b]]" and row.g == "2.0" and row.e == "true"
-    cats = spark.createDataFrame([("a",), ("b",), ("c",), ("a",), ("a",), ("c",)], "category string")
-    model = features.string_indexer(["category"], ["i"]).fit(cats)
-    labels = [(r["index"], r["label"]) for r in features.index_labels(spark, model, ["category"]).collect()]
-    assert labels == [(0.0, "a"), (1.0, "c"), (2.0, "b")]
-    unseen = spark.createDataFrame([("b",), ("a",), ("e",), ("a",), ("b",), ("c",)], "category string")
-    applied = model.transform(unseen)
-    custom = features.index_to_string("i", "custom", ["a1", "c1", "b1"]).transform(applied)
-    assert [r.custom for r in custom.collect()] == ["b1", "a1", "a1", "b1", "c1"]
+    ports = spark.createDataFrame([(p,) for p in ["York", "Bath", "York", None, "Hull", "Bath", "York"]], "port string")
+    model = features.string_indexer(["port"], ["i"]).fit(ports.na.drop())
+    labels = [(r["index"], r["label"]) for r in features.index_labels(spark, model, ["port"]).collect()]
+    assert labels == [(0.0, "York"), (1.0, "Bath"), (2.0, "Hull")]
+    back = features.index_to_string("i", "name", [r[1].upper() for r in labels]).transform(model.transform(ports.na.drop()))
+    assert all(r.name == r.port.upper() for r in back.collect())
     with pytest.raises(ValueError):
         columns.cast_column(df, "missing", "int")

@@ -99,9 +99,10 @@ def test_hashed_counts_laws(spark, sf001):
 
 
 def test_word_vectors_are_means_of_learned_vectors(spark, sf001):
-    learned = {r.word: np.array(r.vector) for r in text.learned_word_vectors(spark, sf001).collect()}
+    model = text.article_word_model(spark, sf001)
+    learned = {r.word: np.array(r.vector) for r in text.learned_word_vectors(spark, sf001, model).collect()}
     arts = _table(spark, sf001, "articles").where("text IS NOT NULL").collect()
-    docs = text.word_vectors(spark, sf001).collect()
+    docs = text.word_vectors(spark, sf001, model).collect()
     assert len(docs) == len(arts)
     by_id = {}
     for a in arts:
@@ -113,7 +114,7 @@ def test_word_vectors_are_means_of_learned_vectors(spark, sf001):
             continue
         tokens = next(iter(texts)).split()
         want = np.mean([learned[t] for t in tokens], axis=0) if tokens else np.zeros(3)
-        assert np.allclose(d.vector, want, atol=1e-6)
+        assert np.allclose(d.vector, want, atol=1e-9)
         checked += 1
     assert checked > 0
 

@@ -170,9 +170,9 @@ def test_gbt_indexed_maps_back_and_beats_majority(spark, sf001):
 
 
 def test_topic_model_laws(spark, sf001):
-    topics.clear_fits()
-    top = topics.lda_em_topics(spark, sf001).collect()
-    weights = topics.word_topic_weights(spark, sf001)
+    fit = topics.article_topic_fit(spark, sf001)
+    top = topics.lda_em_topics(spark, sf001, fit).collect()
+    weights = topics.word_topic_weights(spark, sf001, fit=fit)
     sums = weights.groupBy("topic").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-6 for r in sums)
     for t in range(5):
@@ -182,10 +182,12 @@ def test_topic_model_laws(spark, sf001):
     for r in topics.lda_online_topics(spark, sf001).collect():
         s = sum(r.topic_weights)
         assert all(w >= 0 for w in r.topic_weights) and (abs(s - 1.0) < 1e-6 or s == 0.0)
-    ranked = topics.doc_top_topics(spark, sf001).collect()
-    assert all(r.weight >= 0 for r in ranked)
+    of_doc = {}
+    for r in topics.doc_top_topics(spark, sf001, fit=fit).orderBy("id", "rank").collect():
+        of_doc.setdefault(r.id, []).append(r.weight)
+    assert all(own[:5] == sorted(own[:5], reverse=True) for own in of_doc.values())
     full = {(r.term, r.topic): r.weight for r in weights.collect()}
-    top10 = topics.word_topic_weights_top10(spark, sf001).collect()
+    top10 = topics.word_topic_weights_top10(spark, sf001, fit).collect()
     for t in range(5):
         kept = sorted(((r.weight, r.term) for r in top10 if r.topic == t and r.weight > 0), reverse=True)
         assert len(kept) == 10 and all(full[(term, t)] == w for w, term in kept)

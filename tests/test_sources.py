@@ -7,28 +7,22 @@ from pyspark.sql import types as T
 
 from tessera.sources import files, records, specs, vectors
 
-# Column spec with eleven storage-typed entries, as descriptors write them.
-ELEVEN = ("id timeuuid, name text, nick text, age bigint, joined timestamp, photo blob, "
-          "email text, city text, zip text, score bigint, seen timestamp")
+def test_parse_column_spec():
+    spec = "station text, reading double, raw blob, taken timestamp,  ok   boolean,"
+    assert specs.parse_column_spec(spec) == [
+        ("station", "text", "string"), ("reading", "double", "double"), ("raw", "blob", "binary"),
+        ("taken", "timestamp", "timestamp"), ("ok", "boolean", "boolean")]
 
 
-def test_parse_column_spec_cases():
-    assert len(specs.parse_column_spec(ELEVEN)) == 11
-    assert len(specs.parse_column_spec(ELEVEN + ",")) == 11
-    assert len(specs.parse_column_spec("idtimeuuid, " + ELEVEN.split(", ", 1)[1])) == 10
-    four = specs.parse_column_spec("id timeuuid, name text, age bigint, photo blob")
-    assert [(n, d, s) for n, d, s in four] == [("id", "timeuuid", "string"), ("name", "text", "string"),
-                                               ("age", "bigint", "long"), ("photo", "blob", "binary")]
-
-
-def test_parse_column_spec_odd_spacing_and_decimal():
-    got = specs.parse_column_spec("passenger_id  bigint, fare decimal(10, 2), name text extra, lat, x weird")
-    assert got == [("passenger_id", "bigint", "long"), ("fare", "decimal(10,", None)] or got[1][2] in (
-        None, "decimal(10,2)")
+def test_entries_without_a_type_are_left_out_and_unknown_types_have_none():
+    got = specs.parse_column_spec("lat, name text extra, fare decimal(10, 2), x weird, id bigint")
+    assert ("id", "bigint", "long") in got and ("x", "weird", None) in got
+    assert [s for n, _, s in got if n == "fare"] == [None]
+    assert ("name", "text", "string") in got and "lat" not in {n for n, _, _ in got}
 
 
 def test_spark_spec_parse_agrees_with_python(spark):
-    spec_list = [ELEVEN + ",", "a bigint, b decimal(10,2), c  text  more, d", "x INT, y Boolean"]
+    spec_list = ["station text, raw blob,  seen timestamp,", "a bigint, b decimal(10,2), c  text  more, d", "x INT, y Boolean"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(spec_list)], "u int, spec string")
     rows = specs.column_spec_entries(df, "spec", ["u"]).collect()
     for i, s in enumerate(spec_list):

@@ -52,10 +52,8 @@ def test_ngrams_edges(spark):
     df = spark.createDataFrame([(["a", "b", "c", "d"],), (["a", "b"],), ([],)], "t array<string>")
     got = [r.g for r in df.select(text.ngrams("t", 3).alias("g")).collect()]
     assert got == [["a b c", "b c d"], [], []]
-    lengths = [5, 7, 5, 3, 2, 1]
-    sized = spark.createDataFrame([([str(i) for i in range(n)],) for n in lengths], "t array<string>")
-    assert [len(r.g) for r in sized.select(text.ngrams("t", 3).alias("g")).collect()] == [3, 5, 3, 1, 0, 0]
-
+    repeated = spark.createDataFrame([(["x", "x", None, "x"],), (None,)], "t array<string>")
+    assert [r.g for r in repeated.select(text.ngrams("t", 1).alias("g")).collect()][1] is None
 
 def test_hashing_totals_equal_token_counts(spark):
     df = spark.createDataFrame([("A a b  c",), ("",), ("x",)], "text string")
@@ -81,4 +79,4 @@ def test_word2vec_document_vector_is_mean_of_word_vectors(spark):
             assert r.v == [0.0, 0.0, 0.0]
             continue
         mean = [sum(words[t][i] for t in r.tokens) / len(r.tokens) for i in range(3)]
-        assert all(abs(a - b) < 1e-6 for a, b in zip(r.v, mean))
+        assert all(abs(a - b) < 1e-9 for a, b in zip(r.v, mean))
