@@ -46,45 +46,43 @@ def words_of(text: str) -> list[str]:
     return [first, *words] if first else words
 
 
-class Encoder:
+class Encoder(dict):
     """Turns texts into token ids, packed as little-endian unsigned 32-bit
-    integers.  Strings that look like special tokens are ordinary text."""
+    integers.  Strings that look like special tokens are ordinary text.
+
+    As a mapping it gives a word's packed ids, which it works out when the word
+    is first asked for.
+    """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenize = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
         self._chars = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; a null text is empty."""
-        if len(self._known) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
-            self._known, self._chars = {}, 0
-        known, split = self._known, [words_of(text or "") for text in texts]
-        for words in split:
-            for word in words:
-                if word not in known:
-                    self._learn(word)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _learn(self, word: str) -> None:
-        known, plain = self._known, _PLAIN.fullmatch(word)
+        if len(self) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
+            self.clear()
+            self._chars = 0
+        return [b"".join(map(self.__getitem__, words_of(text or ""))) for text in texts]
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
         if plain is None:
-            known[word] = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         elif plain.lastindex == 1:
             unit = word.replace(" ", _SPACE) if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_NAMES)
-            known[word] = array("I", [token.id for token in self._tokenize(unit)]).tobytes()
+            ids = array("I", [token.id for token in self._tokenize(unit)]).tobytes()
         else:
-            units = [unit for unit in plain.groups() if unit]
-            for unit in units:
-                if unit not in known:
-                    self._learn(unit)
-            known[word] = b"".join([known[unit] for unit in units])
+            ids = b"".join([self[unit] for unit in plain.groups() if unit])
+        self[word] = ids
         self._chars += len(word)
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
