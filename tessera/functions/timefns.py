@@ -41,3 +41,8 @@ def epoch_seconds(ts: ColumnOrName) -> Column:
 def epoch_millis(ts: ColumnOrName) -> Column:
     """Whole seconds x 1000: fractions of a second are dropped first."""
     return F.unix_seconds(_col(ts)) * F.lit(1000)
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

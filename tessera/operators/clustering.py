@@ -109,6 +109,21 @@ def _partial_sums(centers: Sequence[Mapping[str, Any]], dims: int):
     return partial_sums
 
 
+def cluster_totals(points: DataFrame, point: str, centers: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """Per centre that is nearest to any point (ties to the lowest id):
+    ``cluster``, the number ``n`` of its points, their ``cost`` (sum of squared
+    distances) and the sums ``s0, s1, ...`` of their coordinates.
+
+    Python hands back a row per centre and batch, never one per point."""
+    dims = len(centers[0]["xy"])
+    sums = [f"s{j}" for j in range(dims)]
+    schema = "cluster long, n long, cost double, " + ", ".join(f"{name} double" for name in sums)
+    ordered = sorted(centers, key=lambda c: int(c["id"]))
+    return (points.where(F.col(point).isNotNull()).select(F.col(point).cast("array<double>").alias("p"))
+            .mapInPandas(_partial_sums(ordered, dims), schema)
+            .groupBy("cluster").agg(*(F.sum(name).alias(name) for name in ["n", "cost", *sums])))
+
+
 def lloyd_kmeans(
     points: DataFrame,
     point: str,
@@ -137,17 +152,10 @@ def lloyd_kmeans(
                      key=lambda c: c["id"])
     pts = points.where(F.col(point).isNotNull()).select(F.col(point).cast("array<double>").alias("p")) \
         .persist()
-    schema = "cluster long, n long, cost double, " + ", ".join(f"s{j} double" for j in range(dims))
     costs: list[float] = []
     try:
         for _ in range(max_iter):
-            stats = (
-                pts.mapInPandas(_partial_sums(centers, dims), schema)
-                .groupBy("cluster")
-                .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-                     *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)])
-                .collect()
-            )
+            stats = cluster_totals(pts, "p", centers).collect()
             costs.append(float(sum(r["cost"] for r in stats)))
             means = {r["cluster"]: [r[f"s{j}"] / r["n"] for j in range(dims)] for r in stats}
             moved = 0.0

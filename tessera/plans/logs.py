@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, logs
@@ -86,6 +86,44 @@ FROM l WHERE rn = 1 AND value IS NOT NULL
 """
 
 
+def pay_history(staff_pay: DataFrame) -> DataFrame:
+    """Every version of each employee's name and amount: the record that opened
+    it and the one that replaced or ended it.  Records that repeat what is in
+    force change nothing; those without a key are skipped."""
+    pair = F.from_json(F.col("value").cast("string"), "map<string,string>")
+    told = logs.dedupe_records(staff_pay.where("key IS NOT NULL")).select(
+        F.col("key").cast("string").alias("employee_key"), "offset", "timestamp",
+        F.when(F.col("value").isNotNull(), F.struct(
+            F.map_keys(pair)[0].alias("name"), F.map_values(pair)[0].cast("long").alias("amount"))).alias("pay"))
+    in_order = Window.partitionBy("employee_key").orderBy("offset")
+    changes = told.withColumn("before", F.lag("pay").over(in_order)).where(~F.col("pay").eqNullSafe(F.col("before")))
+    ended = changes.withColumns({"to_offset": F.lead("offset").over(in_order), "valid_to": F.lead("timestamp").over(in_order)})
+    return ended.where("pay IS NOT NULL").select(
+        "employee_key", F.row_number().over(in_order).alias("version"), "pay.name", "pay.amount",
+        F.col("offset").alias("from_offset"), F.col("timestamp").alias("valid_from"), "to_offset", "valid_to")
+
+
+def salary_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee's pay history, rebuilt from the staff-pay log."""
+    return pay_history(read_table(spark, base_dir, "log_records").where(F.col("topic") == "staff-pay"))
+
+
+SALARY_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT decode(key) AS k, decode(value) AS v, "offset" AS o, "timestamp" AS t FROM log_records
+           WHERE topic = 'staff-pay' AND key IS NOT NULL),
+     p AS (SELECT k, o, t, v IS NULL AS gone, json_keys(v)[1] AS name,
+                  CAST(json_extract_string(v, '$.*')[1] AS BIGINT) AS amount FROM r),
+     b AS (SELECT *, lag(gone, 1, true) OVER w AS was_gone, lag(name) OVER w AS old_name, lag(amount) OVER w AS old_amount
+           FROM p WINDOW w AS (PARTITION BY k ORDER BY o)),
+     c AS (SELECT *, lead(o) OVER w AS to_o, lead(t) OVER w AS to_t FROM b
+           WHERE gone <> was_gone OR (NOT gone AND (name IS DISTINCT FROM old_name OR amount IS DISTINCT FROM old_amount))
+           WINDOW w AS (PARTITION BY k ORDER BY o))
+SELECT k AS employee_key, CAST(row_number() OVER (PARTITION BY k ORDER BY o) AS INTEGER) AS version, name, amount,
+       o AS from_offset, t AS valid_from, to_o AS to_offset, to_t AS valid_to
+FROM c WHERE NOT gone
+"""
+
+
 def topic_partition_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: offset range, gaps, late records and time span."""
     return logs.partition_offset_report(read_table(spark, base_dir, "log_records"))

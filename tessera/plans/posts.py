@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, columns, sampling, text
+from tessera.operators.topics import ensure_checkpoint_dir
 from tessera.storage import read_table
 
 # Terms the feed source tracks.
@@ -89,3 +90,41 @@ def group_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 GROUP_COUNTS_SQL = """
 SELECT lang, is_retweet, count(*) AS n FROM posts GROUP BY lang, is_retweet
 """
+
+
+#: A retweet names the author it repeats up to the first colon.
+RETWEETED = "^RT @([^:]*):"
+
+
+def rank_authors(posts: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """Rank authors by who retweets them: in each round an author hands its
+    rank to those it retweets, in proportion, and authors who retweet nobody
+    hand theirs to all.  Retweets of oneself and repeated posts do not count."""
+    ensure_checkpoint_dir(posts.sparkSession)
+    own = _one_per_post(posts.select("id", "is_retweet", "text", F.col("user.screen_name").alias("fan"))).where("fan IS NOT NULL")
+    links = (own.where(F.col("is_retweet") & F.col("text").rlike(RETWEETED))
+             .select("fan", F.regexp_extract("text", RETWEETED, 1).alias("author")).where("fan <> author")
+             .groupBy("fan", "author").agg(F.count("*").alias("n"))
+             .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("fan"))).checkpoint())
+    liked = links.groupBy("author").agg(F.sum("n").alias("n_retweets"), F.count("*").alias("n_retweeters"))
+    fans = links.select("fan").distinct().withColumn("hands_on", F.lit(True))
+    names = own.select("fan").union(links.select("author")).distinct().toDF("screen_name").checkpoint()
+    n = max(names.count(), 1)
+    ranks = (names.join(liked, names["screen_name"] == liked["author"], "left").join(fans, names["screen_name"] == fans["fan"], "left")
+             .select("screen_name", F.coalesce("n_retweets", F.lit(0)).alias("n_retweets"),
+                     F.coalesce("n_retweeters", F.lit(0)).alias("n_retweeters"), F.col("hands_on").isNull().alias("idle"),
+                     F.lit(1.0 / n).alias("rank")).checkpoint())
+    for _ in range(rounds):
+        idle = ranks.where("idle").agg(F.sum("rank")).first()[0] or 0.0
+        gains = (links.join(ranks.select(F.col("screen_name").alias("fan"), "rank"), "fan")
+                 .groupBy("author").agg(F.sum(F.col("share") * F.col("rank")).alias("gain")))
+        rank = (1 - damping) / n + damping * (F.coalesce("gain", F.lit(0.0)) + idle / n)
+        # Each round starts from stored ranks, so plans do not grow.
+        ranks = ranks.join(gains, ranks["screen_name"] == gains["author"], "left").select(
+            "screen_name", "n_retweets", "n_retweeters", "idle", rank.alias("rank")).checkpoint()
+    return ranks.drop("idle")
+
+
+def author_retweet_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed's authors ranked by who retweets them."""
+    return rank_authors(read_table(spark, base_dir, "posts"))

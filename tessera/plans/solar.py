@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import geo_point
+from tessera.functions.timefns import utc_day
 from tessera.operators import clustering
 from tessera.storage import read_table
 
@@ -42,6 +43,10 @@ def _with_nearest_station(spark: SparkSession, base_dir: str) -> tuple[DataFrame
     return near.withColumn("station_id", F.col("station_id").cast("int")), centers
 
 
+def _station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clustering.cluster_totals(_grid_positions(spark, base_dir), "xy", _station_centers(spark, base_dir))
+
+
 def _lookup(centers: list[dict], field: str) -> Column:
     """Station attribute by id, from the (size-checked) station list."""
     pairs = [x for c in centers for x in (F.lit(int(c["id"])), F.lit(c[field]))]
@@ -88,8 +93,8 @@ SELECT point_id, [lat, x] AS xy, station_id, name AS station_name,
 
 def kmeans_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of squared distances from each point to its nearest station."""
-    p, _ = _with_nearest_station(spark, base_dir)
-    return p.agg(F.count(F.lit(1)).alias("n_points"), F.sum("d2").alias("cost"))
+    return _station_totals(spark, base_dir).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"), F.sum("cost").alias("cost"))
 
 
 KMEANS_COST_SQL = _NEAREST_CTE + """
@@ -100,8 +105,7 @@ SELECT count(*) AS n_points, sum(d2) AS cost FROM best
 def station_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points per nearest station for every station in id order, and the
     number of stations serving at least one point."""
-    p, _ = _with_nearest_station(spark, base_dir)
-    counts = p.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = _station_totals(spark, base_dir).select(F.col("cluster").alias("station_id"), "n")
     stations = read_table(spark, base_dir, "stations").select("station_id")
     sizes = stations.join(counts, "station_id", "left").select(
         "station_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_points")
@@ -118,13 +122,20 @@ FROM c ORDER BY station_id
 """
 
 
+def _final_centers(spark: SparkSession, base_dir: str, max_iter: int = 50,
+                   tol: float = 1e-4) -> tuple[list[dict], list[float]]:
+    """Centres after Lloyd iterations that start from the stations, and the
+    cost of each round."""
+    return clustering.lloyd_kmeans(_grid_positions(spark, base_dir), "xy", _station_centers(spark, base_dir),
+                                   max_iter=max_iter, tol=tol)
+
+
 def solar_station_kmeans(spark: SparkSession, base_dir: str, max_iter: int = 50,
                          tol: float = 1e-4) -> DataFrame:
     """Lloyd iterations seeded with the station positions (k = stations);
     each point with its final centre, centre longitude back in plain degrees."""
     points = _grid_positions(spark, base_dir).select("point_id", "lat", "lon", "xy")
-    seeds = [{"id": c["id"], "xy": c["xy"]} for c in _station_centers(spark, base_dir)]
-    centers, _ = clustering.lloyd_kmeans(points, "xy", seeds, max_iter=max_iter, tol=tol)
+    centers, _ = _final_centers(spark, base_dir, max_iter, tol)
     final = clustering.assign_nearest_center(points, "xy", centers)
     by_id = {c["id"]: c["xy"] for c in centers}
     center_lat = F.create_map(*[x for i, xy in by_id.items() for x in (F.lit(i), F.lit(xy[0]))])
@@ -134,3 +145,43 @@ def solar_station_kmeans(spark: SparkSession, base_dir: str, max_iter: int = 50,
         center_lat[F.col("cluster")].alias("center_lat"),
         (center_x[F.col("cluster")] - F.lit(360.0)).alias("center_lon"),
     )
+
+
+def station_final_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each station's cluster ends up, how many grid points it holds,
+    and how many clusters hold any."""
+    centers, _ = _final_centers(spark, base_dir)
+    final = spark.createDataFrame([(c["id"], c["xy"][0], c["xy"][1] - 360.0) for c in centers],
+                                  "station_id int, center_lat double, center_lon double")
+    held = clustering.cluster_totals(_grid_positions(spark, base_dir), "xy", centers)
+    sizes = final.join(held, final["station_id"] == held["cluster"], "left").select(
+        "station_id", "center_lat", "center_lon", F.coalesce("n", F.lit(0)).alias("n_points"))
+    return clustering.nonempty_over_all(sizes, "n_points", "n_nonempty").orderBy("station_id")
+
+
+def station_kmeans_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total squared distance in each round of the station clustering, before
+    the centres move; it never rises."""
+    _, costs = _final_centers(spark, base_dir)
+    return spark.createDataFrame(list(enumerate(costs, 1)), "round int, cost double")
+
+
+def station_daily_irradiance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean irradiance per station area and UTC day, over all grid points and
+    per source, so that the sources can be compared."""
+    points = _grid_positions(spark, base_dir).where("ghi_wm2 IS NOT NULL").select("xy", "source", "measured_at", "ghi_wm2")
+    near = clustering.assign_nearest_center(points, "xy", _station_centers(spark, base_dir), out="station_id")
+    by_source = [F.avg(F.when(F.col("source") == name, F.col("ghi_wm2"))).alias(f"mean_{name}")
+                 for name in ("survey", "satellite", "model")]
+    return near.groupBy(F.col("station_id").cast("int").alias("station_id"), utc_day("measured_at").alias("day")).agg(
+        F.count("*").alias("n_points"), F.avg("ghi_wm2").alias("mean_ghi"), *by_source)
+
+
+STATION_DAILY_IRRADIANCE_SQL = _NEAREST_CTE + """
+SELECT station_id, DATE '1970-01-01' + CAST(floor(epoch(measured_at) / 86400) AS INTEGER) AS day,
+       count(*) AS n_points, avg(ghi_wm2) AS mean_ghi,
+       avg(ghi_wm2) FILTER (WHERE source = 'survey') AS mean_survey,
+       avg(ghi_wm2) FILTER (WHERE source = 'satellite') AS mean_satellite,
+       avg(ghi_wm2) FILTER (WHERE source = 'model') AS mean_model
+FROM best JOIN grid_points USING (point_id) WHERE ghi_wm2 IS NOT NULL GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clustering, features, models, sampling
+from tessera.operators import clustering, features, models, sampling, text
 from tessera.sources import vectors
 from tessera.storage import read_table, scratch_dir
 
@@ -374,3 +374,27 @@ def kmeans_svm_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     _, cost, sizes, _ = kmeans_svm_run(spark, base_dir)
     total = cost.first()["cost"]
     return sizes.select(F.col("cluster").cast("int"), F.col("n"), F.lit(total).alias("cost"))
+
+
+def vector_slot_recoding(spark: SparkSession, base_dir: str, max_categories: int = 10) -> DataFrame:
+    """The binary vectors with every categorical slot's value replaced by its
+    category number, as tree models take them: slots and values that are not 0."""
+    rows = svm_rows(spark, base_dir, "binary")
+    with models.persisted(rows) as cached:
+        indexer = features.vector_indexer("features", "indexed", max_categories).fit(cached)
+    slots, values = text.sparse_entries("indexed")
+    return indexer.transform(rows).select("line_id", "label", slots.cast("array<int>").alias("indices"), values.alias("values"))
+
+
+VECTOR_SLOT_RECODING_SQL = f"""
+WITH q AS (SELECT line_id, label, indices, "values" FROM ({LIBSVM_PARSE_SQL}) WHERE dataset = 'binary'),
+     e AS (SELECT line_id, unnest(indices) AS i, unnest("values") AS v FROM q),
+     seen AS (SELECT i, v FROM e UNION
+              SELECT i, 0.0 FROM e GROUP BY i HAVING count(*) < (SELECT count(*) FROM q)),
+     c AS (SELECT i, v, row_number() OVER (PARTITION BY i ORDER BY v <> 0, v) - 1 AS category,
+                  count(*) OVER (PARTITION BY i) AS n FROM seen),
+     r AS (SELECT line_id, i, CASE WHEN n <= 10 THEN category ELSE v END AS v FROM e JOIN c USING (i, v))
+SELECT q.line_id, q.label, coalesce(list(r.i ORDER BY r.i) FILTER (WHERE r.v <> 0), []) AS indices,
+       coalesce(list(CAST(r.v AS DOUBLE) ORDER BY r.i) FILTER (WHERE r.v <> 0), []) AS "values"
+FROM q LEFT JOIN r USING (line_id) GROUP BY q.line_id, q.label
+"""

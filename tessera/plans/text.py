@@ -130,6 +130,14 @@ FROM (SELECT w, count(*) AS n
 """
 
 
+def vocabulary_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every kept token numbered from 0, the most frequent first."""
+    return vocabulary_build(spark, base_dir, size=-1)
+
+
+VOCABULARY_FULL_SQL = VOCABULARY_BUILD_SQL.replace(" LIMIT 1000", "")
+
+
 def doc_term_counts(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
     """Each article's counts over the vocabulary: ids ascending, counts as doubles."""
     tokens = article_tokens(spark, base_dir)

@@ -11,14 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, clustering, columns, features, models, sampling
-from tessera.storage import read_table
+from tessera.storage import read_table, scratch_dir
 
 SPLIT_SEED = 42
 DEFAULT_PORT = "S"
@@ -74,22 +77,30 @@ class TreeRun:
     accuracy: DataFrame
 
 
-def titanic_decision_tree_run(spark: SparkSession, base_dir: str, max_depth: int = 5) -> TreeRun:
-    p = _one_per_passenger(_passengers(spark, base_dir)).select(
+def _survival_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_per_passenger(_passengers(spark, base_dir)).select(
         "passenger_id", F.col("survived").cast("double").alias("label"), "survived",
         F.col("age").cast("double"), F.col("sibsp").cast("double"),
         F.col("parch").cast("double"), F.col("fare").cast("double"),
         F.col("pclass").cast("double"), "sex",
         F.coalesce("embarked", F.lit(DEFAULT_PORT)).alias("embarked"),
     )
-    train, test = _split(p)
-    stages = [
+
+
+def _survival_features(unseen: str) -> list:
+    """Stages that fill gaps with training means, index categories and
+    assemble the vector; ``unseen`` categories are skipped or kept."""
+    return [
         Imputer(inputCols=["age", "fare"], outputCols=["age_f", "fare_f"], strategy="mean"),
-        features.string_indexer(["sex", "embarked"], ["sex_index", "embarked_index"], "skip"),
+        features.string_indexer(["sex", "embarked"], ["sex_index", "embarked_index"], unseen),
         features.assemble_features(["age_f", "sibsp", "parch", "fare_f", "pclass"],
                                    ["sex_index", "embarked_index"]),
-        models.decision_tree("label", "features", max_depth),
     ]
+
+
+def titanic_decision_tree_run(spark: SparkSession, base_dir: str, max_depth: int = 5) -> TreeRun:
+    train, test = _split(_survival_rows(spark, base_dir))
+    stages = [*_survival_features("skip"), models.decision_tree("label", "features", max_depth)]
     with models.persisted(train) as cached:
         model = Pipeline(stages=stages).fit(cached)
     scored = model.transform(test).select(
@@ -216,3 +227,33 @@ def passenger_top_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
 def decision_tree_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out passengers, accuracy and test error of the survival tree."""
     return titanic_decision_tree_run(spark, base_dir).accuracy
+
+
+def survival_model_comparison(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFrame:
+    """Four kinds of survival model, cross-validated over the same folds of the
+    training passengers and scored on the held-out ones.  The one with the best
+    cross-validated accuracy is chosen and saved."""
+    kinds = {
+        "boosted_trees": models.gbt_classifier("label", "features", 10),
+        "decision_tree": models.decision_tree("label", "features", 5),
+        "logistic_regression": models.logistic_regression(50, 0.01, 0.0),
+        "random_forest": RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, seed=1),
+    }
+    accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    # Every distinct probability is a threshold, so ties count half.
+    area = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", numBins=0)
+    fold = F.pmod(F.xxhash64("passenger_id"), F.lit(folds)).cast("int")
+    train, test = _split(_survival_rows(spark, base_dir).where("label IS NOT NULL").withColumn("fold", fold))
+    rows, fitted = [], {}
+    with models.persisted(train) as seen, models.persisted(test) as held_out:
+        n_test = held_out.count()
+        for name, classifier in kinds.items():
+            stages = Pipeline(stages=[*_survival_features("keep"), classifier])
+            run = CrossValidator(estimator=stages, estimatorParamMaps=[{}], evaluator=accuracy, numFolds=folds, foldCol="fold").fit(seen)
+            fitted[name] = run.bestModel
+            scored = run.bestModel.transform(held_out)
+            rows.append((name, float(run.avgMetrics[0]), n_test, float(accuracy.evaluate(scored)), float(area.evaluate(scored))))
+    chosen = min(rows, key=lambda row: (-row[1], row[0]))[0]
+    fitted[chosen].write().save(scratch_dir(spark, "survival-model"))
+    return spark.createDataFrame([(*row, row[0] == chosen) for row in rows],
+                                 "model string, cv_accuracy double, n_test long, accuracy double, auc double, chosen boolean")

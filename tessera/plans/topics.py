@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import letter_tokens
+from tessera.functions.timefns import utc_day
 from tessera.operators import topics
 from tessera.plans.text import article_tokens
+from tessera.storage import read_table
 
 
 def article_topic_fit(spark: SparkSession, base_dir: str, optimizer: str = "em",
@@ -65,3 +68,15 @@ def word_topic_weights_top10(spark: SparkSession, base_dir: str, fit: topics.Top
     """Word weights of the EM fit keeping only each topic's ten heaviest
     words; every other word gets 0."""
     return word_topic_weights(spark, base_dir, top_n=10, fit=fit)
+
+
+def post_topic_trends(spark: SparkSession, base_dir: str, fit: topics.TopicFit | None = None) -> DataFrame:
+    """Each article topic's mean weight in the posts of a UTC day.  Posts
+    without a vocabulary term are left out; repeated posts count once."""
+    posts = read_table(spark, base_dir, "posts").dropDuplicates(["id"]).where("text IS NOT NULL").select(
+        utc_day("created_at").alias("day"), letter_tokens("text").alias("tokens"))
+    scored = topics.lda_doc_topics(fit or article_topic_fit(spark, base_dir), posts, keep=("day",))
+    # A text without known terms gets zero for every topic.
+    known = scored.where(F.exists("topic_weights", lambda w: w > 0))
+    return known.select("day", F.posexplode("topic_weights").alias("topic", "weight")).groupBy("day", "topic").agg(
+        F.count("*").alias("n_posts"), F.avg("weight").alias("share"))
