@@ -12,7 +12,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Tokenizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,10 +105,12 @@ def term_count_model(terms: Sequence[str], tokens: str, out: str = "features") -
 
 
 def sparse_entries(vec: str | Column) -> tuple[Column, Column]:
-    """(ids of non-zero slots ascending, their values) of an ML vector."""
-    arr = vector_to_array(F.col(vec) if isinstance(vec, str) else vec)
-    pairs = F.filter(F.transform(arr, lambda x, i: F.struct(i.alias("i"), x.alias("x"))),
-                     lambda s: s["x"] != 0)
+    """(ids of non-zero slots ascending, their values) of an ML vector.  A
+    sparse vector is read as it is stored, never at full width."""
+    parts = F.unwrap_udt(F.col(vec) if isinstance(vec, str) else vec)
+    sparse, values = parts["type"] == 0, parts["values"]
+    slots = F.when(sparse, parts["indices"]).otherwise(F.transform(values, lambda _, i: i))
+    pairs = F.filter(F.arrays_zip(slots.alias("i"), values.alias("x")), lambda s: s["x"] != 0)
     return F.transform(pairs, lambda s: s["i"]), F.transform(pairs, lambda s: s["x"])
 
 

@@ -89,7 +89,8 @@ FROM l WHERE rn = 1 AND value IS NOT NULL
 def pay_history(staff_pay: DataFrame) -> DataFrame:
     """Every version of each employee's name and amount: the record that opened
     it and the one that replaced or ended it.  Records that repeat what is in
-    force change nothing; those without a key are skipped."""
+    force change nothing; those without a key are skipped.  One task puts a
+    key's records in order, spilling to disk if they are many."""
     pair = F.from_json(F.col("value").cast("string"), "map<string,string>")
     told = logs.dedupe_records(staff_pay.where("key IS NOT NULL")).select(
         F.col("key").cast("string").alias("employee_key"), "offset", "timestamp",

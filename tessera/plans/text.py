@@ -109,11 +109,11 @@ def hashed_term_counts(spark: SparkSession, base_dir: str, num_features: int = 1
     s = read_table(spark, base_dir, "snippets").select("snippet_id", "text")
     tf = text.hashing_tf(text.whitespace_tokenizer("text").transform(s), "tokens",
                          "tf", num_features)
-    counts = vector_to_array("tf")
+    _, counts = text.sparse_entries("tf")
     return tf.select(
         "snippet_id",
         F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x).alias("total"),
-        F.size(F.filter(counts, lambda x: x > 0)).cast("int").alias("n_buckets"),
+        F.size(counts).cast("int").alias("n_buckets"),
     )
 
 
