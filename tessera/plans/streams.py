@@ -395,3 +395,50 @@ WITH t AS (
   FROM posts WHERE lang = 'en')
 SELECT * FROM t WHERE len(matched_terms) > 0
 """
+
+
+TRAFFIC_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("n_records", T.LongType()), T.StructField("n_bytes", T.LongType()), T.StructField("alert", T.BooleanType()),
+])
+
+
+def watch_traffic(log: DataFrame, out: str, checkpoint: str, limit: int = 5) -> DataFrame:
+    """Count the records and bytes of each topic and UTC hour in ``log``, any
+    stream in the record layout, and return the latest counts.
+
+    Repeated deliveries count once, and late records in their own hour, however
+    late.  An hour is written to ``alerts`` below ``out`` once, when it reaches
+    ``limit`` records.  Call it again to go on from the checkpoint."""
+    spark = log.sparkSession
+    length = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    hours = log.dropDuplicates(["topic", "partition", "offset"]).groupBy("topic", F.window("timestamp", "1 hour").alias("w")).agg(
+        F.count("*").alias("n_records"), F.sum(length).cast("long").alias("n_bytes"))
+    counted = hours.select("topic", F.col("w.start").alias("window_start"), "n_records", "n_bytes",
+                           (F.col("n_records") >= limit).alias("alert"))
+
+    def save(latest: DataFrame, epoch: int) -> None:
+        # One row per topic and hour, read for both outputs.
+        latest = latest.persist()
+        told = sinks.read_appended(latest.sparkSession, f"{out}/alerts", TRAFFIC_SCHEMA).select("topic", "window_start")
+        sinks.write_batch(latest.where("alert").join(told, ["topic", "window_start"], "left_anti"), f"{out}/alerts", epoch)
+        sinks.write_batch(latest, f"{out}/hours", epoch)
+        latest.unpersist()
+
+    runner.run_once(runner.Branch("log_traffic", counted, "complete", save), checkpoint)
+    return sinks.read_snapshot(spark, f"{out}/hours", TRAFFIC_SCHEMA)
+
+
+def log_traffic_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and bytes per topic and hour of the message log, read as a
+    stream, with an alert for busy hours."""
+    run = scratch_dir(spark, "log_traffic")
+    return watch_traffic(table_stream(spark, table_path(base_dir, "log_records")), f"{run}/out", f"{run}/checkpoint")
+
+
+LOG_TRAFFIC_ALERTS_SQL = """
+SELECT topic, time_bucket(INTERVAL '1 hour', "timestamp") AS window_start, count(*) AS n_records,
+       CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS n_bytes,
+       count(*) >= 5 AS alert
+FROM (SELECT DISTINCT * FROM log_records) GROUP BY ALL
+"""

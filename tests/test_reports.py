@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.plans import logs, people, posts, solar, titanic, topics
+from tessera.plans import logs, people, posts, solar, streams, titanic, topics
 from tessera.storage import read_table
+from tessera.streaming import sinks
+from tessera.streaming.sources import table_stream
 
 
 def test_author_ranks_match_a_hand_worked_round_and_sum_to_one(spark):
@@ -82,3 +84,23 @@ def test_one_survival_model_is_chosen_by_cross_validation(spark, sf001):
     best = min(rows, key=lambda r: (-r.cv_accuracy, r.model))
     assert len(rows) == 4 and [r.model for r in rows if r.chosen] == [best.model]
     assert all(0.5 < r.auc <= 1 and 0.5 < r.accuracy <= 1 for r in rows)
+
+
+def test_traffic_alerts_are_written_once_over_restarts(spark, tmp_folder):
+    # Made-up records of one topic: offset o arrives in hour o // 4; some are delivered again.
+    def arrive(offsets):
+        rows = spark.createDataFrame([(o,) for o in offsets], "offset long")
+        rows.select(F.lit(b"k").alias("key"), F.lit(None).cast("binary").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                    "offset", F.timestamp_seconds(F.floor(F.col("offset") / 4) * 3600).alias("timestamp")).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/log")
+
+    def run():
+        stream = table_stream(spark, f"{tmp_folder}/log")
+        got = streams.watch_traffic(stream, f"{tmp_folder}/out", f"{tmp_folder}/checkpoint", limit=3)
+        return sorted((r.n_records, r.n_bytes, r.alert) for r in got.collect())
+
+    arrive([0, 1, 2, 2, 4])
+    assert run() == [(1, 1, False), (3, 3, True)]
+    arrive([3, 1, 5, 6])
+    assert run() == [(3, 3, True), (4, 4, True)]
+    alerts = sinks.read_appended(spark, f"{tmp_folder}/out/alerts", streams.TRAFFIC_SCHEMA)
+    assert alerts.count() == alerts.select("window_start").distinct().count() == 2
