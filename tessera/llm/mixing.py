@@ -1,9 +1,10 @@
 """Mixing sources to target weights.
 
 Iterative proportional fitting rakes the tokens of each cell (say a source, a
-language and a topic) until every margin has its target share.  Documents are
-then drawn with probabilities in proportion to their cell's factor, so the
-sample's tokens have the target shares in expectation.
+language and a topic) until every margin has its target share.  The raked
+weights are scaled to a budget of tokens.  Cells that hold less than their part
+of it are drawn whole, and the others make up for them in proportion to their
+weights, so a cell's size bounds what it gives but not what the others give.
 """
 
 from __future__ import annotations
@@ -64,15 +65,46 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return state.select(*cells.columns, "weight")
 
 
+def cell_chances(raked: DataFrame, budget: float | None = None, missing: float = 0.01) -> DataFrame:
+    """``raked`` with ``chance``, the part of each cell's ``tokens`` to draw so
+    that ``budget`` tokens come together in proportion to ``weight``.
+
+    Cells that run out are drawn whole and the others supply the rest.  Without
+    a budget it is the largest for which the whole cells lack at most the share
+    ``missing`` of it; cells of less weight together than that never bound it.
+    """
+    # One row per cell: few, however many documents there are.
+    every = Window.partitionBy()
+    names = [c for c in raked.columns if c not in ("tokens", "weight")]
+    scarcest = every.orderBy(F.desc("_factor"), *names)
+    upto = scarcest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = scarcest.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    cells = (raked.withColumn("_share", F.col("weight") / F.sum("weight").over(every))
+             .withColumn("_factor", F.col("_share") / F.col("tokens"))
+             .withColumns({"_held": F.sum("tokens").over(upto), "_wanted": F.sum("_share").over(upto), "_left": F.sum("_share").over(onward)}))
+    if budget is None:
+        bound = F.when(F.col("_wanted") > missing, F.col("_held") / (F.col("_wanted") - missing))
+        total = F.least(F.min(bound).over(every), F.sum("tokens").over(every))
+    else:
+        total = F.lit(float(budget))
+    # Tokens per share if all scarcer cells are drawn whole and this one is not.
+    scale = (F.col("_total") - F.col("_held") + F.col("tokens")) / F.col("_left")
+    cells = cells.withColumn("_total", total).withColumn("_scale", F.when(F.col("_left") > 0, scale))
+    open_scale = F.max(F.when(F.col("_scale") * F.col("_factor") < 1, F.col("_scale"))).over(every)
+    chance = F.when(F.col("_factor") > 0, F.least(F.lit(1.0), F.coalesce(F.col("_factor") * open_scale, F.lit(1.0)))).otherwise(0.0)
+    return cells.select(*raked.columns, chance.alias("chance"))
+
+
 def mix_documents(docs: DataFrame, margins: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
-                  power: float = 0.9, seed: int = 1) -> DataFrame:
+                  power: float = 0.9, budget: float | None = None, seed: int = 1) -> DataFrame:
     """Draw documents so that their tokens have the target share in every
     margin.
 
     ``margins`` names the expressions to balance and ``tokens`` gives a
     document's size.  ``targets`` holds a table of ``value, target`` per
     margin; without it the margins' own shares are smoothed by ``power``.
-    The cell that must grow most is drawn whole and the others in proportion.
+    ``budget`` is the number of tokens to draw; see ``cell_chances`` for what
+    happens without it and for cells that hold too little.
     A null value is a value of its own; documents without tokens have
     probability 0; whether a document is drawn depends on its ``doc_id`` and
     ``seed`` alone, so repeated rows stay or go together; an empty table
@@ -88,9 +120,7 @@ def mix_documents(docs: DataFrame, margins: dict[str, Column], tokens: Column, t
     if targets is None:
         targets = {name: smoothed_targets(cells, name, power) for name in margins}
     raked = rake(cells, targets)
-    factor = F.col("weight") / F.col("tokens")
-    chances = stored(raked.select(F.struct(*margins).alias("_cell"), (factor / F.max(factor).over(Window.partitionBy())).alias("_chance")),
-                     "mix-chances")
+    chances = stored(cell_chances(raked, budget).select(F.struct(*margins).alias("_cell"), F.col("chance").alias("_chance")), "mix-chances")
     cell = F.struct(*names)
     chance = F.when(F.col("mix.tokens") > 0, F.coalesce("_chance", F.lit(0.0))).otherwise(0.0)
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40) < chance

@@ -42,6 +42,31 @@ def test_drawn_documents_follow_the_targets(spark):
     assert out.filter("drawn").filter("lang IS NULL").count() / sum(drawn.values()) == pytest.approx(1 / 3, abs=0.02)
 
 
+def test_a_stray_document_does_not_shrink_the_sample(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").otherwise("small").alias("source"), F.lit("en").alias("lang"))
+    stray = spark.createDataFrame([(-1, "stray", None)], "doc_id long, source string, lang string")
+
+    def drawn(table):
+        return mixing.mix_documents(table, {"source": F.col("source"), "lang": F.col("lang")}, F.lit(300)).filter("drawn")
+
+    with_stray = drawn(docs.union(stray))
+    assert with_stray.count() > 0.98 * drawn(docs).count() > 0.9 * 20_000
+    assert with_stray.filter("source = 'stray'").count() == 1
+
+
+def test_cells_that_run_out_are_made_up_for(spark):
+    raked = spark.createDataFrame([("a", 10, 0.4), ("b", 500, 0.3), ("c", 900, 0.3), ("d", 50, 0.0)], "source string, tokens long, weight double")
+
+    def supplied(budget):
+        return {r["source"]: r["tokens"] * r["chance"] for r in mixing.cell_chances(raked, budget).collect()}
+
+    assert supplied(20) == pytest.approx({"a": 8, "b": 6, "c": 6, "d": 0})
+    assert supplied(610) == pytest.approx({"a": 10, "b": 300, "c": 300, "d": 0})
+    assert supplied(1210) == pytest.approx({"a": 10, "b": 500, "c": 700, "d": 0})
+    assert supplied(5000) == pytest.approx({"a": 10, "b": 500, "c": 900, "d": 0})
+
+
 def test_documents_without_words_are_never_drawn(spark):
     docs = spark.createDataFrame([(1, None, "s"), (2, "", None), (3, "word", "s"), (3, "word", "s")], "doc_id long, text string, source string")
     out = mixing.mix_documents(docs, {"source": F.col("source"), "topic": mixing.topic_of(F.col("text"))}, F.regexp_count("text", F.lit(r"\S+")))
