@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens."""
-    return pack_documents(docs, tokenizer_file(), keep_ids=False)
+    """Pack the documents' token ids into sequences of 1,024 tokens."""
+    return pack_documents(docs, tokenizer_file())
 
 
 STAGES = [

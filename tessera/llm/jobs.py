@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tessera.llm.exact_dedup import exact_copies
 from tessera.llm.mixing import mix_documents, topic_of
 from tessera.llm.nearest import nearest_vectors
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import pack_documents, packed_index
 from tessera.llm.quality import judge_quality
 from tessera.llm.simhash import near_duplicates
+from tessera.llm.stored import stored
 from tessera.llm.surrogates import replace_private
 from tessera.llm.token_files import token_index, write_token_files
 from tessera.llm.tokens import tokenizer_file
@@ -24,9 +25,9 @@ from tessera.storage import read_table, scratch_dir
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of 1,024 tokens: where each
-    piece of each document lies, with a checksum of its ids."""
-    return pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file(), keep_ids=False)
+    """Store all documents packed into training sequences of 1,024 tokens, and
+    read them back: where each piece lies, with a checksum of its ids."""
+    return packed_index(stored(pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file()), "packed"))
 
 
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:

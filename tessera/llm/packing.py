@@ -112,7 +112,7 @@ PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long
                 "part int, place_in_part long")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of every document, numbered within their task and length."""
     definition = shared_definition(docs.sparkSession, tokenizer)
 
@@ -130,8 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
                 packed += end
                 for piece, (start, length) in enumerate(cut_points(len(packed) // 4, capacity)):
                     own = packed[4 * start:4 * (start + length)]
-                    ids = np.frombuffer(own, dtype="<i4") if keep_ids else None
-                    rows.append((doc, piece, start, length, zlib.crc32(own), ids, part, seen[length]))
+                    rows.append((doc, piece, start, length, zlib.crc32(own), np.frombuffer(own, dtype="<i4"), part, seen[length]))
                     seen[length] += 1
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int64())
             names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids", "part", "place_in_part")
@@ -140,8 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECE_SCHEMA)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
-                   keep_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` tokens as
     best-fit decreasing finds.
 
@@ -150,11 +148,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     than ``capacity`` is cut, the first piece taking the rest; repeated rows
     are packed each; an empty table gives an empty result.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset`` and, with ``keep_ids``, the token ``ids``.
+    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, ids,
+    sequence_id, offset``.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, keep_ids), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id), "pieces")
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored(parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-counts")
@@ -181,11 +179,32 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
                 [*(batch.column(n) for n in kept), pa.array(sequence[run] + rank - first[run]), pa.array(offset[run])],
                 names=[*kept, "sequence_id", "offset"])
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     placed = pieces.select(*columns, "part", "place_in_part").join(parts.select("length", "part", "before"), ["length", "part"])
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, " + "ids array<int>, " * keep_ids
     return placed.select(*columns, "part", "place_in_part", "before").mapInArrow(
-        place, schema + "sequence_id long, offset long")
+        place, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, sequence_id long, offset long")
+
+
+def packed_index(packed: DataFrame) -> DataFrame:
+    """Where each piece of ``packed`` lies, with ``length`` and ``ids_crc32``
+    taken from the ids that it holds: ``doc_id, piece, start, length,
+    ids_crc32, sequence_id, offset``."""
+
+    def indexed(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            ids = batch.column("ids")
+            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+            data = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
+            sums = [zlib.crc32(data[4 * start:4 * end]) for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            own = {"length": pa.array(np.diff(ends), pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
+            names = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+            yield pa.RecordBatch.from_arrays([own[n] if n in own else batch.column(n) for n in names], names=names)
+
+    return packed.select("doc_id", "piece", "start", "ids", "sequence_id", "offset").mapInArrow(
+        indexed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

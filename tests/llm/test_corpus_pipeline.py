@@ -6,7 +6,7 @@ from tessera.llm import jobs
 from tessera.llm.stored import stored
 
 
-def test_each_stage_keeps_clean_documents_and_drops_its_own(spark, data_dir):
+def test_each_stage_keeps_clean_documents_and_drops_its_own(spark, data_dir, plain_ids):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     left = {r["doc_id"]: r["text"] for r in docs.collect()}
@@ -19,7 +19,10 @@ def test_each_stage_keeps_clean_documents_and_drops_its_own(spark, data_dir):
             assert Counter(kept.values()) == Counter(set(left.values()))
         docs, left = out, kept
     packed = corpus_pipeline.pack(spark, docs, folder)
-    assert {r["doc_id"] for r in packed.collect()} == set(left)
+    ids = {}
+    for r in sorted(packed.collect(), key=lambda r: (r["doc_id"], r["start"])):
+        ids.setdefault(r["doc_id"], []).extend(r["ids"])
+    assert ids == {doc: [*plain_ids(text), 2] for doc, text in left.items()}
 
 
 def test_stages_take_empty_tables(spark, data_dir):

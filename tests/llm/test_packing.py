@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tessera.llm import packing
 from tessera.llm.tokens import encoder, words_of
@@ -85,6 +86,15 @@ def test_packed_documents_hold_every_id_once(spark, tokenizer, plain_ids):
         assert made[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]] == r["ids"]
 
 
+def test_index_tells_of_the_ids_that_are_stored(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "one two three " * 9), (2, None)], "doc_id long, text string")
+    packed = packing.pack_documents(docs, tokenizer, capacity=16)
+    assert sorted(packing.packed_index(packed).collect()) == sorted(packed.drop("ids").collect())
+    other = packed.withColumn("ids", F.array(F.lit(7), F.lit(8)))
+    crc = zlib.crc32(np.array([7, 8], dtype="<u4").tobytes())
+    assert {(r["length"], r["ids_crc32"]) for r in packing.packed_index(other).collect()} == {(2, crc)}
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokenizer).collect() == []
