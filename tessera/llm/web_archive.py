@@ -26,17 +26,22 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SMALLEST_REVISIT = 100
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record_id(page_id: int | None) -> str:
+    """A page's record identifier; pages without an id share one."""
+    return f"<urn:page:{'none' if page_id is None else page_id}>"
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit of ``refers_to`` without its
     payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}"]
+            f"WARC-Record-ID: {record_id(page_id)}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {REVISIT}"]
+        head += [f"WARC-Refers-To: {record_id(refers_to)}", f"WARC-Profile: {REVISIT}"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
     return "\r\n".join(head).encode("utf-8", "replace") + block + b"\r\n\r\n"
 
@@ -80,15 +85,18 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
     payload is the HTML in UTF-8, empty where null.  Of equal payloads from
     100 bytes on, that with the least ``page_id`` is stored and the others
     refer to it; smaller ones are stored each.  Rows that repeat a ``page_id``
-    are written each, under the same record identifier.  Frames hold about
-    ``frame_bytes`` and bundles about ``bundle_bytes``; larger pages have
-    their own.  An empty table gives no bundles.
+    are written each, under the same record identifier, and so are rows whose
+    ``page_id`` is null; a reference and its payload digest together name one
+    payload.  Frames hold about ``frame_bytes`` and bundles about
+    ``bundle_bytes``; larger pages have their own.  An empty table gives no
+    bundles.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.sha2(html, 256).alias("digest"))
     large = own.filter(F.octet_length("html") >= SMALLEST_REVISIT).select("page_id", "digest")
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    again = large.join(first, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    again = (large.join(first, "digest").filter("NOT page_id <=> refers_to")
+             .select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to").distinct())
 
     def bundled(batches):
         import pyarrow as pa
@@ -122,7 +130,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
         if frames:
             yield row()
 
-    rows = own.join(again, "page_id", "left").select("page_id", "url", "html", "digest", "refers_to")
+    same = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest"))
+    rows = own.join(again, same, "left").select("page_id", "url", "html", "digest", "refers_to")
     (rows.mapInArrow(bundled, "bundle binary").select(F.col("bundle").cast("string").alias("value"))
      .write.option("lineSep", LAST_BYTES).option("maxRecordsPerFile", 1).text(path))
 
@@ -144,7 +153,7 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
         import zstandard
 
         unpress = zstandard.ZstdDecompressor()
-        page = re.compile(r"<urn:page:(-?\d+)>")
+        page = re.compile(r"<urn:page:(?:(-?\d+)|none)>")
         for batch in batches:
             for name, content in zip(*(column.to_pylist() for column in batch.columns)):
                 for number, (start, end) in enumerate(frame_places(content)):
@@ -154,7 +163,8 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
                         digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
                         refers_to = page.fullmatch(headers.get("WARC-Refers-To", ""))
                         intact = bool(refers_to) or (len(payload) == size and hashlib.sha256(payload).hexdigest() == digest)
-                        rows.append((int(page.fullmatch(headers["WARC-Record-ID"])[1]), headers["WARC-Type"],
+                        own = page.fullmatch(headers["WARC-Record-ID"])[1]
+                        rows.append((int(own) if own else None, headers["WARC-Type"],
                                      int(refers_to[1]) if refers_to else None, size, digest, intact, name, number, offset))
                     types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.string(), pa.int32(), pa.int64())
                     names = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "intact", "bundle", "frame", "offset")

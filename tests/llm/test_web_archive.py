@@ -40,6 +40,21 @@ def test_archives_give_back_every_page(spark, tmp_folder):
     assert got == {p: h for p, _, h in PAGES + big if p in (3, 10, 105, 120)}
 
 
+def test_repeated_and_missing_ids_lose_no_payload(spark, tmp_folder):
+    # Made-up pages: id 5 has a page of its own and copies of two others.
+    other, own, lone = "<p>other " * 30, "<p>own " * 30, "<p>lone " * 30
+    rows = [(1, LONG), (2, other), (5, LONG), (5, other), (5, own), (None, LONG), (None, lone), (None, lone)]
+    pages = spark.createDataFrame([(page, None, html) for page, html in rows], "page_id long, url string, html string")
+    web_archive.write_archive(pages, f"{tmp_folder}/odd")
+    index = web_archive.archive_index(spark, f"{tmp_folder}/odd")
+    refers = {LONG: 1, other: 2}
+    wanted = [(page, refers[html] if html in refers and page != refers[html] else None, hashlib.sha256(html.encode()).hexdigest())
+              for page, html in rows]
+    assert sorted(map(str, wanted)) == sorted(str((r["page_id"], r["refers_to"], r["payload_digest"])) for r in index.collect())
+    stored = web_archive.fetch_payloads(spark, f"{tmp_folder}/odd", index.filter("record_type = 'response'"))
+    assert {bytes(r["payload"]).decode() for r in stored.collect()} == {html for _, html in rows}
+
+
 def test_no_pages_and_damaged_bundles(spark, tmp_folder):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     web_archive.write_archive(none, f"{tmp_folder}/none")
