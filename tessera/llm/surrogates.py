@@ -1,7 +1,8 @@
 """Surrogates for personal data and secrets.
 
-Each detected entity gets a replacement of its own kind and format, derived
-from a key, so the same entity has the same surrogate in every document.
+Each detected entity gets a replacement of its own kind, derived from a key and
+from what its mentions have in common, so the same person, number or address has
+the same surrogate in every document, in the format of each mention.
 Surrogates are checked against each other and against the entities found:
 different entities stay different, and no surrogate is somebody's real data.
 """
@@ -27,6 +28,10 @@ PATTERNS = {
 }
 #: What leads an entity and stays: the name of a setting, a form of address.
 LEADS = {"password": r"^[^=:]+[=:] ?", "woman": r"^\S+ ", "man": r"^\S+ "}
+#: What follows a name and stays: a possessive with what is possessed, marks.
+TAIL = r"(?:'s(?: .*)?|['-]+)$"
+#: A phone number's country code, if it has one.
+COUNTRY = r"^(\+\d{1,3}?)[ .-]?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}$"
 #: Given names by gender, and syllables of family names, by script.
 GIVEN = {
     ("woman", "latin"): "Anna Maria Laura Julia Sofia Elena Clara Nora Alice Emma Lucia Ida Eva Irene Marta Rosa".split(),
@@ -81,7 +86,8 @@ def _card(card: Column, digest: Column) -> Column:
 
 def surrogate(kind: Column, entity: Column, digest: Column, attempt: int) -> Column:
     """A replacement of the same kind for ``entity``, chosen by ``digest``.
-    Later attempts draw from a larger range, so that one is always found."""
+    Later attempts draw from a larger range, so that one is always found.  Of a
+    given and a family name only the given name is replaced."""
     longer = F.lit("a" * (attempt // 3))
     name = F.concat(F.element_at(F.split(entity, "@"), 1), longer)
     email = F.concat(_like(name, digest), F.lit("@"), _like(F.lit("aaaaaa"), F.reverse(digest)), F.lit(".example"))
@@ -94,7 +100,8 @@ def surrogate(kind: Column, entity: Column, digest: Column, attempt: int) -> Col
     for (gender, letters), given in GIVEN.items():
         family = F.initcap(F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[letters])), _byte(digest, i) % 16 + 1)
                                       for i in range(1, 4 + attempt))))
-        full = F.concat_ws(" ", F.element_at(F.array(*map(F.lit, given)), _byte(digest, 0) % 16 + 1), family)
+        first_names = F.concat_ws("-", *(F.element_at(F.array(*map(F.lit, given)), _byte(digest, 32 + i) % 16 + 1) for i in range(1 + attempt)))
+        full = F.concat_ws(" ", first_names, F.element_at(F.split(entity, " "), -1))
         person = F.when((kind == gender) & (script == letters),
                         F.when(entity.contains(" "), full).otherwise(family)).otherwise(person)
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone)
@@ -125,13 +132,54 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _identified(mentions: DataFrame) -> DataFrame:
+    """``mentions`` (``whole``) taken apart: ``kind``, ``lead``, ``entity`` and
+    ``tail``, with ``identity``, which is the same for all ways to write an
+    entity, and ``person``, given and family name where both are there."""
+    kind = F.coalesce(*(F.when(F.col("whole").rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()), F.lit("token"))
+    lead = F.coalesce(*(F.when(F.col("kind") == name, F.regexp_extract("whole", pattern, 0)) for name, pattern in LEADS.items()), F.lit(""))
+    rest = F.substr("whole", F.length("lead") + 1)
+    named = F.col("kind").isin("woman", "man")
+    tail = F.when(named, F.regexp_extract(rest, TAIL, 0)).otherwise("")
+    entity = F.substr(rest, F.lit(1), F.length(rest) - F.length("tail"))
+    country = F.when(F.col("kind") == "phone", F.regexp_extract("entity", COUNTRY, 1)).otherwise("")
+    digits = F.regexp_replace(F.substr("entity", F.length("country") + 1), "[^0-9]", "")
+    # Numbers without a country code are written as those of country 1.
+    phone = F.when(F.col("country").isin("", "+1"), digits).otherwise(F.concat_ws(" ", "country", digits))
+    names = F.initcap("entity")
+    identity = (F.when(F.col("kind") == "email", F.lower("entity")).when(F.col("kind") == "phone", phone).when(F.col("kind") == "card", digits)
+                .when(named, F.element_at(F.split(names, " "), -1)).otherwise(F.col("entity")))
+    return (mentions.withColumn("kind", kind).withColumn("lead", lead).withColumn("tail", tail).withColumn("entity", entity)
+            .withColumn("country", country).withColumns({"identity": identity, "person": F.when(named & names.contains(" "), names)}))
+
+
+def _written_like(kind: Column, entity: Column, country: Column, surrogate: Column) -> Column:
+    """``surrogate`` of an identity in the format of the mention ``entity``."""
+    body = F.substr(entity, F.length(country) + 1)
+    digits = F.regexp_replace(surrogate, r"^\+\d+ ", "")
+
+    def digit(char: Column, i: Column) -> Column:
+        rank = F.length(F.regexp_replace(F.substr(body, F.lit(1), i + 1), "[^0-9]", ""))
+        return F.when(char.rlike("[0-9]"), F.substr(digits, rank, F.lit(1))).otherwise(char)
+
+    def letter(char: Column, i: Column) -> Column:
+        capital = (i + 1 < F.instr(surrogate, "@")) & F.substr(entity, i + 1, F.lit(1)).rlike(r"\p{Lu}")
+        return F.when(capital, F.upper(char)).otherwise(char)
+
+    number = F.concat(country, F.array_join(F.transform(F.split(body, ""), digit), ""))
+    email = F.array_join(F.transform(F.split(surrogate, ""), letter), "")
+    return F.when(kind.isin("phone", "card"), number).when(kind == "email", email).otherwise(surrogate)
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data and secrets in column ``text`` by surrogates.
 
     Emails, IP addresses, card and phone numbers, access keys, passwords,
     hexadecimal tokens and names after a form of address are found.  ``key``
     decides the surrogates; keep it secret, and keep it the same for texts
-    that belong together.  ``docs`` needs ``doc_id`` and ``text``; its other
+    that belong together.  Letter case of emails, format of numbers and
+    possessives of names make no difference, and a form of address with the
+    family name alone means the same family as with a given name.  ``docs`` needs ``doc_id`` and ``text``; its other
     columns stay as they are.  Texts without entities, null and empty ones too,
     do not change; rows with a null ``doc_id`` are treated like others; an
     empty table gives an empty result.
@@ -141,13 +189,15 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text").cast("string")
     found = stored(docs.select("doc_id", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
                    .filter("size(found) > 0"), "entities")
-    kind = F.coalesce(*(F.when(F.col("whole").rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()), F.lit("token"))
-    lead = F.coalesce(*(F.when(F.col("kind") == name, F.regexp_extract("whole", pattern, 0)) for name, pattern in LEADS.items()), F.lit(""))
-    entity = F.substr("whole", F.length("lead") + 1)
-    places = (found.select("doc_id", F.explode(F.array_distinct("found")).alias("whole")).distinct()
-              .withColumn("kind", kind).withColumn("lead", lead).withColumn("entity", entity))
-    chosen = assign_surrogates(stored(places.select("kind", "entity").distinct(), "distinct-entities"), key)
-    named = places.join(chosen, ["kind", "entity"]).select("doc_id", "whole", F.concat("lead", "surrogate").alias("instead"))
+    places = found.select("doc_id", F.explode(F.array_distinct("found")).alias("whole")).distinct()
+    mentions = stored(_identified(places.select("whole").distinct()), "mentions")
+    people = mentions.filter("person IS NOT NULL").select("kind", F.col("person").alias("entity"))
+    chosen = assign_surrogates(stored(mentions.select("kind", F.col("identity").alias("entity")).union(people).distinct(), "distinct-entities"), key)
+    identities = chosen.select("kind", F.col("entity").alias("identity"), "surrogate")
+    persons = chosen.select("kind", F.col("entity").alias("person"), F.element_at(F.split("surrogate", " "), 1).alias("given"))
+    instead = F.concat("lead", F.concat_ws(" ", "given", _written_like(F.col("kind"), F.col("entity"), F.col("country"), F.col("surrogate"))), "tail")
+    renamed = mentions.join(identities, ["kind", "identity"]).join(persons, ["kind", "person"], "left").select("whole", instead.alias("instead"))
+    named = places.join(stored(renamed, "renamed"), "whole")
     of_doc = named.groupBy(F.col("doc_id").alias("_id")).agg(F.map_from_entries(F.collect_list(F.struct("whole", "instead"))).alias("_instead"))
 
     matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
