@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.chat import chat_windows, conversation_digests
 from tessera.llm.exact_dedup import exact_copies
 from tessera.llm.mixing import mix_documents, topic_of
 from tessera.llm.nearest import nearest_vectors
@@ -97,3 +98,9 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = read_table(spark, base_dir, "embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Store conversations as training windows of 1,024 tokens, and read them
+    back: digests of each conversation's turns and of what is trained on."""
+    return conversation_digests(stored(chat_windows(conversations, budget=1024), "chat-windows"))
