@@ -59,6 +59,32 @@ def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[s
     return staged.mapInPandas(label, schema)
 
 
+def assign_sparse(df: DataFrame, indices: str, values: str, centers: Sequence[Sequence[float]],
+                  out: str = "cluster", dist: str = "d2") -> DataFrame:
+    """Add the place of the nearest of ``centers`` (ties to the first) and the
+    squared distance to every row of sparse points, given as the ``indices`` and
+    ``values`` of their entries.
+
+    A row costs as much as it has entries, however wide the points are."""
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType()), T.StructField(dist, T.DoubleType())])
+    shared = df.sparkSession.sparkContext.broadcast(np.asarray(centers, dtype=float))
+
+    def label(batches):
+        c = shared.value
+        for batch in batches:
+            sizes = [len(x) for x in batch[indices]]
+            rows = np.repeat(np.arange(len(batch)), sizes)
+            slots = np.concatenate([*batch[indices], []]).astype(np.int64)
+            entries = np.concatenate([*batch[values], []]).astype(float)
+            # Slots without an entry add the centre's own square.
+            d2 = np.stack([(x @ x) + np.bincount(rows, (entries - x[slots]) ** 2 - x[slots] ** 2, len(batch)) for x in c], axis=1)
+            batch[out] = d2.argmin(axis=1)
+            batch[dist] = np.maximum(d2.min(axis=1), 0) if len(batch) else 0.0
+            yield batch
+
+    return df.mapInPandas(label, schema)
+
+
 def _stack(points: pd.Series, dims: int) -> np.ndarray:
     """An Arrow batch's array column as an (n, dims) float matrix."""
     if not len(points):

@@ -19,7 +19,9 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
 )
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,18 @@ def gbt_regressor(label: str, features: str, max_iter: int = 10, seed: int = 1)
     return GBTRegressor(labelCol=label, featuresCol=features, maxIter=max_iter, seed=seed)
 
 
+def tuned_trees(estimator: GBTRegressor, df: DataFrame, key: str, depths: Sequence[int] = (1, 2, 4),
+                leaf_rows: Sequence[int] = (1, 20), folds: int = 3) -> GBTRegressionModel:
+    """Fit boosted trees with the depth and smallest leaf that have the lowest
+    error in cross-validation.  Rows go to folds by a hash of ``key``."""
+    grid = ParamGridBuilder().addGrid(estimator.maxDepth, depths).addGrid(estimator.minInstancesPerNode, leaf_rows).build()
+    error = RegressionEvaluator(labelCol=estimator.getLabelCol(), metricName="rmse")
+    staged = df.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds)).cast("int"))
+    with persisted(staged) as cached:
+        return CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=error, numFolds=folds,
+                              foldCol="fold", parallelism=4).fit(cached).bestModel
+
+
 def merge_overrides(estimator: Estimator, *maps: Mapping[str, Any]) -> dict:
     """Merge override maps in order (later values win) into a param map."""
     merged: dict = {}

@@ -12,8 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def _lines(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
 
 
 def svm_rows(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
-    """``line_id, label, features`` (dense) of one dataset."""
+    """``line_id, label, features`` (sparse) of one dataset."""
     return vectors.libsvm_vectors(_lines(spark, base_dir, dataset), "line", keep=["line_id"])
 
 
@@ -124,15 +125,15 @@ def gbt_regress_indexed_run(spark: SparkSession, base_dir: str, max_iter: int =
     with models.persisted(rows) as cached:
         slot_index = features.vector_indexer("features", "indexed", max_categories).fit(cached)
         train, test = _split(cached)
-        model = Pipeline(stages=[slot_index, models.gbt_regressor("label", "indexed", max_iter)]) \
-            .fit(train)
+        trees = models.tuned_trees(models.gbt_regressor("label", "indexed", max_iter), slot_index.transform(train), "line_id")
+    model = PipelineModel([slot_index, trees])
     scored = model.transform(test).select("line_id", "label", "prediction")
     return RegressionRun(scored, model, models.eval_rmse(scored))
 
 
 def gbt_regress_indexed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted regression trees with categorical-slot indexing; held-out
-    predictions."""
+    """Boosted regression trees with categorical-slot indexing, their depth and
+    leaves chosen on the training lines; held-out predictions."""
     return gbt_regress_indexed_run(spark, base_dir).predictions
 
 
@@ -208,7 +209,13 @@ def logistic_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regression_tree_dump(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every node of the boosted regression trees, with each tree's weight."""
-    trees = gbt_regress_indexed_run(spark, base_dir).model.stages[1]
+    return weighted_nodes(spark, gbt_regress_indexed_run(spark, base_dir).model.stages[1])
+
+
+def weighted_nodes(spark: SparkSession, trees: GBTRegressionModel) -> DataFrame:
+    """The nodes of boosted trees, such that predictions can be worked out: go
+    left at a slot's threshold or below it, or in one of its left categories,
+    and sum the weighted leaves."""
     weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(trees.treeWeights)], "tree int, tree_weight double")
     inner, categorical = ~F.col("is_leaf"), F.col("num_categories") > 0
     return models.tree_nodes(spark, trees, "regression-trees").join(weights, "tree").select(
@@ -251,21 +258,18 @@ def scoring_effective_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_svm_run(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20):
-    rows = svm_rows(spark, base_dir, "binary").select(
-        "line_id", "features", vector_to_array("features").alias("xy"))
-    with models.persisted(rows) as cached:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(cached)
-    centers = [{"id": i, "xy": [float(v) for v in c]} for i, c in enumerate(model.clusterCenters())]
-    assigned = clustering.assign_nearest_center(rows.select("line_id", "xy"), "xy", centers)
+    rows = svm_rows(spark, base_dir, "binary")
+    centers = [[float(v) for v in c] for c in models.kmeans(rows, k, seed, max_iter).clusterCenters()]
+    slots, values = text.sparse_entries("features")
+    assigned = clustering.assign_sparse(rows.select("line_id", slots.alias("indices"), values.alias("values")), "indices", "values", centers)
     cost = assigned.agg(F.sum("d2").alias("cost"))
-    sizes = clustering.cluster_sizes(assigned)
-    return centers, cost, sizes, assigned
+    return centers, cost, clustering.cluster_sizes(assigned), assigned
 
 
 def kmeans_svm_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded 2-means centres of the binary vectors as (cluster, slot, value)."""
     centers, _, _, _ = kmeans_svm_run(spark, base_dir)
-    rows = [(c["id"], j, v) for c in centers for j, v in enumerate(c["xy"])]
+    rows = [(i, j, v) for i, c in enumerate(centers) for j, v in enumerate(c)]
     return spark.createDataFrame(rows, "cluster int, slot int, value double")
 
 

@@ -6,9 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tessera.storage import scratch_dir
 
 ColumnOrName = Column | str
 
@@ -44,36 +47,36 @@ def with_width(parsed: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return parsed.join(widths, list(group), "left")
 
 
-def dense_from_sparse(indices: ColumnOrName, values: ColumnOrName, width: ColumnOrName) -> Column:
-    """Dense double array of length ``width`` from sparse (ascending
-    indices, values).
+def sparse_vectors(parsed: DataFrame, width: int, out: str = "features") -> DataFrame:
+    """Replace ``indices`` (ascending, from 0) and ``values`` by an ML vector of
+    ``width`` slots that holds the given entries only; a row with an entry in
+    every slot gets a dense vector.
 
-    Built in one pass over the non-zero entries: each entry contributes the
-    run of zeros since the previous index followed by its value.  The
-    lambda only reads the zipped entry, so the inputs are evaluated once per
-    row rather than once per slot.
-    """
-    idx, val, w = _col(indices), _col(values), _col(width)
-    prev = F.slice(F.concat(F.array(F.lit(-1)), idx), 1, F.size(idx))
-    entries = F.arrays_zip(idx.alias("i"), val.alias("v"), prev.alias("p"))
-    runs = F.transform(entries, lambda e: F.concat(
-        F.array_repeat(F.lit(0.0), e["i"] - e["p"] - 1), F.array(e["v"].cast("double"))))
-    last = F.coalesce(F.array_max(idx), F.lit(-1))
-    return F.concat(F.flatten(runs), F.array_repeat(F.lit(0.0), w - last - 1))
+    Spark SQL cannot make such a vector, but reads one from Parquet files that
+    hold its parts.  The rows are therefore written below the shared folder,
+    which also saves repeated fits from parsing them again."""
+    spark = parsed.sparkSession
+    full = F.size("indices") == width
+    parts = F.when(F.col("indices").isNotNull(), F.struct(
+        full.cast("tinyint").alias("type"), F.when(~full, F.lit(width)).alias("size"),
+        F.when(~full, F.col("indices")).alias("indices"), F.col("values").alias("values")))
+    rows = parsed.withColumn(out, parts).drop("indices", "values")
+    path = scratch_dir(spark, "sparse-vectors")
+    rows.write.parquet(path)
+    schema = T.StructType([T.StructField(f.name, VectorUDT()) if f.name == out else f for f in rows.schema])
+    return spark.read.schema(schema).parquet(path)
 
 
 def libsvm_vectors(df: DataFrame, line: str = "line", keep: Sequence[str] = (),
                    width: int | None = None) -> DataFrame:
-    """LIBSVM lines -> ``label`` and a dense ML ``features`` vector.
+    """LIBSVM lines -> ``label`` and a sparse ML ``features`` vector.
 
     ``width`` fixes the feature count; by default it is the largest index
     seen over ``df``."""
     parsed = parse_libsvm(df, line, keep)
-    parsed = with_width(parsed) if width is None else parsed.withColumn("width", F.lit(width))
-    return parsed.select(
-        *keep, "label",
-        array_to_vector(dense_from_sparse("indices", "values", "width")).alias("features"),
-    )
+    if width is None:
+        width = parsed.agg(F.max(F.array_max("indices") + 1)).first()[0] or 0
+    return sparse_vectors(parsed, width)
 
 
 def parse_dense_line(line: ColumnOrName) -> Column:

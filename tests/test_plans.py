@@ -127,14 +127,15 @@ def test_gaussian_mixture_memberships(spark, sf001):
 
 def test_kmeans_centres_rebuild_and_cost(spark, sf001):
     centers, cost, sizes, assigned = svm.kmeans_svm_run(spark, sf001)
-    rows = assigned.select("xy", "cluster", "d2").collect()
+    points = {r.line_id: r.features.toArray() for r in svm.svm_rows(spark, sf001, "binary").collect()}
+    rows = assigned.collect()
     brute = 0.0
     for r in rows:
-        d = [sum((a - b) ** 2 for a, b in zip(r.xy, c["xy"])) for c in centers]
+        d = [float(((points[r.line_id] - c) ** 2).sum()) for c in centers]
         assert r.cluster == min(range(len(d)), key=lambda i: (d[i], i))
         brute += min(d)
     assert math.isclose(cost.first().cost, brute, rel_tol=1e-9)
-    assert sum(s.n for s in sizes.collect()) == len(rows)
+    assert sum(s.n for s in sizes.collect()) == len(rows) == len(points)
 
 
 def test_linear_regression_laws(spark, sf001):

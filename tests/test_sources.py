@@ -1,7 +1,7 @@
 import json
 
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,14 +70,28 @@ def test_sampled_inference_nulls_values_that_do_not_fit(spark, tmp_folder):
     assert got.count() == 201 and got.where(F.col("a").isNull()).count() == 1
 
 
-def test_libsvm_parse_and_dense_vectors_match_brute_force(spark):
+def test_libsvm_lines_become_sparse_vectors(spark):
     lines = ["1 1:0.5 3:2 ", "0  2:1.5", "1"]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
     parsed = vectors.parse_libsvm(df, "line", keep=["line_id"]).orderBy("line_id").collect()
     assert [p.indices for p in parsed] == [[0, 2], [1], []]
-    dense = vectors.libsvm_vectors(df, "line", keep=["line_id"]).select(
-        "line_id", vector_to_array("features").alias("x")).orderBy("line_id").collect()
-    assert [r.x for r in dense] == [[0.5, 0.0, 2.0], [0.0, 1.5, 0.0], [0.0, 0.0, 0.0]]
+    rows = [r.features for r in vectors.libsvm_vectors(df, "line", keep=["line_id"]).orderBy("line_id").collect()]
+    assert rows == [Vectors.sparse(3, [0, 2], [0.5, 2.0]), Vectors.sparse(3, [1], [1.5]), Vectors.sparse(3, [], [])]
+    assert all(isinstance(v, SparseVector) for v in rows)
+    wide = vectors.libsvm_vectors(df.limit(1), width=2_000_000_000).first().features
+    assert wide.size == 2_000_000_000 and wide.numNonzeros() == 2
+    whole = vectors.libsvm_vectors(spark.createDataFrame([("1 1:5 2:0",), (None,)], "line string")).orderBy("label").collect()
+    assert [r.features for r in whole] == [None, Vectors.dense([5.0, 0.0])]
+
+
+def test_libsvm_files_read_as_their_lines_do(spark, tmp_folder):
+    lines = ["1 1:0.5 3:2", "0 2:1.5", "-1 1:1 2:2 3:3"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    df.write.text(f"{tmp_folder}/lines")
+    for width in (None, 3):
+        scanned = vectors.scan_libsvm(spark, f"{tmp_folder}/lines", width).orderBy("label").collect()
+        parsed = vectors.libsvm_vectors(df, width=width).orderBy("label").collect()
+        assert [(r.label, r.features.toArray().tolist()) for r in scanned] == [(r.label, r.features.toArray().tolist()) for r in parsed]
 
 
 def test_records_int_key_round_trip(spark):
