@@ -224,28 +224,32 @@ def salary_changes(staff_pay: DataFrame) -> DataFrame:
         F.map_values(pair)[0].cast("long").alias("amount"),
         F.col("_last.partition").alias("partition"),
         F.col("_last.offset").alias("offset"),
-        F.col("_last.value").isNull().alias("_deleted"),
+        F.col("_last.value").isNull().alias("deleted"),
     )
 
 
 def run_salary_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       max_files: int | None = None) -> None:
-    """Process the available staff-pay records into the compacted target."""
+    """Process the available staff-pay records: append each key's latest state
+    to the table of changes at ``target``."""
     log = table_stream(spark, source, max_files)
     changes = salary_changes(log.where(F.col("topic") == "staff-pay"))
-    branch = runner.Branch("salary_compaction", changes, "update",
-                           sinks.upsert_writer(target, ["employee_key"], marker="_deleted"))
-    runner.run_once(branch, checkpoint)
+    runner.run_once(runner.Branch("salary_compaction", changes, "update", sinks.append_writer(target)), checkpoint)
+
+
+def current_salaries(spark: SparkSession, target: str) -> DataFrame:
+    """The salary in force of each employee, from the table of changes."""
+    return sinks.read_latest(spark, target, SALARY_SCHEMA, ["employee_key"], deleted="deleted")
 
 
 def salary_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compacted salaries maintained from the log as an updating stream:
-    run, stop, restart from the checkpoint, and read the upserted target."""
+    run, stop, restart from the checkpoint, and read the current rows."""
     run = scratch_dir(spark, "salary_stream")
     source = table_path(base_dir, "log_records")
     run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", max_files=1)
     run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", max_files=1)
-    return sinks.read_upserted(spark, f"{run}/target", SALARY_SCHEMA)
+    return current_salaries(spark, f"{run}/target")
 
 
 SALARY_STREAM_RESTART_SQL = SALARY_LOG_COMPACTION_SQL
@@ -269,16 +273,19 @@ def post_rows(log: DataFrame) -> DataFrame:
         "topic", "partition", "offset", *[F.col(f"p.{f}").alias(f) for f in POST_FIELDS.fieldNames()])
 
 
+def run_post_upserts(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+    """Append the available feed posts under ``source`` to the changes at
+    ``target``, and return the current rows: one per (topic, partition, offset)."""
+    rows = post_rows(table_stream(spark, source))
+    runner.run_once(runner.Branch("post_upserts", rows, "append", sinks.append_writer(target)), checkpoint)
+    return sinks.read_latest(spark, target, POST_TARGET_SCHEMA, logs.RECORD_ID)
+
+
 def post_upsert_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed posts upserted into a target keyed by (topic, partition, offset);
-    the input is delivered twice and the target ends the same."""
+    """Feed posts in a target keyed by (topic, partition, offset), where a
+    record that is delivered again replaces its row."""
     run = scratch_dir(spark, "post_upsert")
-    for attempt in ("first", "replay"):
-        log = _stream(spark, base_dir, "log_records")
-        branch = runner.Branch(f"post_upsert_{attempt}", post_rows(log), "append",
-                               sinks.upsert_writer(f"{run}/target", logs.RECORD_ID))
-        runner.run_once(branch, f"{run}/checkpoint-{attempt}")
-    return sinks.read_upserted(spark, f"{run}/target", POST_TARGET_SCHEMA)
+    return run_post_upserts(spark, table_path(base_dir, "log_records"), f"{run}/target", f"{run}/checkpoint")
 
 
 POST_UPSERT_SINK_SQL = """
@@ -376,14 +383,18 @@ TRACKED_SCHEMA = T.StructType([
 ])
 
 
+def run_tracked_terms(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Add the available posts under ``source`` that mention a tracked term to
+    the output, once per post, and read it back."""
+    matched = match_tracked_terms(table_stream(spark, source).dropDuplicates(["id"]), TRACKED_TERMS, "en")
+    runner.run_once(runner.Branch("tracked_terms", matched, "append", sinks.append_writer(out)), checkpoint)
+    return sinks.read_appended(spark, out, TRACKED_SCHEMA)
+
+
 def tracked_term_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tracked-term filter over the posts read as a stream, once per post."""
     run = scratch_dir(spark, "tracked_term_feed")
-    posts = _stream(spark, base_dir, "posts").dropDuplicates(["id"])
-    branch = runner.Branch("tracked_terms", match_tracked_terms(posts, TRACKED_TERMS, "en"),
-                           "append", sinks.append_writer(f"{run}/out"))
-    runner.run_once(branch, f"{run}/checkpoint")
-    return sinks.read_appended(spark, f"{run}/out", TRACKED_SCHEMA)
+    return run_tracked_terms(spark, table_path(base_dir, "posts"), f"{run}/out", f"{run}/checkpoint")
 
 
 TRACKED_TERM_FEED_STREAM_SQL = """

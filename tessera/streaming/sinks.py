@@ -8,9 +8,8 @@ applied once however often it runs.
 * snapshot: each batch carries the whole result (complete mode); the
   latest committed version is the table.
 * append: each batch carries new rows; the table is every committed batch.
-* upsert: the target is split into hash buckets of the key; batch ``e``
-  writes new versions of the buckets it touches only, merged from their
-  previous versions, and never rewrites a folder it reads.
+* changes: each batch carries the latest state of the keys it touches; the
+  table is the last change of every key.
 """
 
 from __future__ import annotations
@@ -83,119 +82,21 @@ def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(*[batch_path(target, e) for e in done])
 
 
-BUCKET = "bucket"
-LIVE = "_live"
-# Files, and so tasks, that share the writing of one bucket.
-TASKS_PER_BUCKET = 4
-COMMITS = "_commits"
-# Default hash buckets of an upsert target; raise for very large targets.
-UPSERT_BUCKETS = 16
+def read_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str],
+                deleted: str | None = None) -> DataFrame:
+    """The current rows of a table of changes that ``append_writer`` wrote: the
+    row of the last batch that touched each key, with ``schema``'s columns.
 
-
-def _epoch_of(name: str) -> int:
-    return int(name.split("=", 1)[1])
-
-
-def committed_upserts(spark: SparkSession, target: str) -> list[int]:
-    """Batches whose upsert into ``target`` finished, ascending."""
-    marks = f"{target.rstrip('/')}/{COMMITS}"
-    return sorted(
-        _epoch_of(n) for n in list_children(spark, marks)
-        if n.startswith(f"{BATCH}=") and path_exists(spark, f"{marks}/{n}/_SUCCESS")
-    )
-
-
-def _bucket_versions(spark: SparkSession, target: str, committed: set[int],
-                     before: int | None = None) -> dict[int, int]:
-    """Per bucket, the latest committed batch that wrote it (before ``before``)."""
-    out = {}
-    for name in list_children(spark, target):
-        if not name.startswith(f"{BUCKET}="):
-            continue
-        epochs = [_epoch_of(n) for n in list_children(spark, f"{target}/{name}")
-                  if n.startswith(f"{BATCH}=")]
-        epochs = [e for e in epochs if e in committed and (before is None or e < before)]
-        if epochs:
-            out[_epoch_of(name)] = max(epochs)
-    return out
-
-
-def _version_path(target: str, bucket: int, epoch: int) -> str:
-    return f"{target.rstrip('/')}/{BUCKET}={bucket}/{BATCH}={epoch}"
-
-
-def upsert_writer(target: str, keys: Sequence[str], marker: str | None = None,
-                  buckets: int = UPSERT_BUCKETS) -> BatchFn:
-    """Merge each batch into ``target`` by ``keys``, rewriting only the
-    hash buckets the batch touches.
-
-    Rows of the batch replace the target's rows with the same keys; rows
-    whose boolean ``marker`` column is true delete them (the marker is not
-    stored).  A batch must carry one row per key.  New columns are added;
-    older rows read them as NULL.
-
-    The target is ``bucket=<b>/batch_id=<e>`` folders: batch ``e`` reads the
-    latest committed version of each touched bucket, merges, and writes the
-    new versions in one dynamic-partition overwrite (so a replayed batch
-    replaces its own partial output), then records a commit marker.  Work
-    per batch is proportional to the touched buckets, not to the whole
-    table.  Every touched bucket also gets a non-live sentinel row, so a
-    bucket emptied by deletes still has a newer version.
-    """
-    keys = list(keys)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        committed = set(committed_upserts(spark, target))
-        if epoch in committed:
-            return
-        bucket_of = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        # The batch feeds several actions below; compute it once.
-        changes = batch.dropDuplicates(keys).withColumn(BUCKET, bucket_of).persist()
-        try:
-            touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-            if touched:
-                _write_buckets(spark, changes, touched, committed, epoch)
-        finally:
-            changes.unpersist()
-        spark.range(0).write.mode("overwrite").parquet(
-            f"{target.rstrip('/')}/{COMMITS}/{BATCH}={int(epoch)}")
-
-    def _write_buckets(spark: SparkSession, changes: DataFrame, touched: list[int],
-                       committed: set[int], epoch: int) -> None:
-        live = changes
-        if marker is not None:
-            live = changes.where(~F.coalesce(F.col(marker), F.lit(False))).drop(marker)
-        merged = live.withColumn(LIVE, F.lit(True))
-        versions = _bucket_versions(spark, target, committed, before=epoch)
-        earlier = [_version_path(target, b, versions[b]) for b in touched if b in versions]
-        if earlier:
-            previous = (spark.read.option("basePath", target).option("mergeSchema", True).parquet(*earlier)
-                        .where(F.col(LIVE)).drop(BATCH))
-            # NULL is a key value like any other, so match keys null-safely.
-            prev, new = previous.alias("_prev"), changes.select(*keys, BUCKET).alias("_new")
-            same = [F.col(f"_prev.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys]
-            same.append(F.col(f"_prev.{BUCKET}") == F.col(f"_new.{BUCKET}"))
-            kept = prev.join(new, same, "left_anti")
-            merged = merged.unionByName(kept, allowMissingColumns=True)
-        sentinels = spark.createDataFrame([(b, False) for b in touched],
-                                          f"{BUCKET} int, {LIVE} boolean")
-        merged = merged.unionByName(sentinels, allowMissingColumns=True)
-        # Several tasks write each bucket's new version.
-        (merged.repartition(F.col(BUCKET), F.pmod(F.xxhash64(*keys), F.lit(TASKS_PER_BUCKET)))
-         .withColumn(BATCH, F.lit(int(epoch)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, BATCH).parquet(target))
-
-    return write
-
-
-def read_upserted(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The current rows of an upsert target: each bucket's latest committed
-    version, live rows only, with ``schema``'s columns."""
-    versions = _bucket_versions(spark, target, set(committed_upserts(spark, target)))
-    if not versions:
+    A key goes if its last change has true in the boolean column ``deleted``.
+    NULL is a key like any other, and columns that a batch lacks are NULL.
+    Within a batch the rows of a key must be equal."""
+    done = committed_batches(spark, target)
+    if not done:
         return _empty(spark, schema)
-    stored = T.StructType(list(schema.fields) + [T.StructField(LIVE, T.BooleanType())])
-    paths = [_version_path(target, b, e) for b, e in sorted(versions.items())]
-    return spark.read.schema(stored).parquet(*paths).where(F.col(LIVE)).select(*schema.fieldNames())
+    written = T.StructType([*schema.fields, *([T.StructField(deleted, T.BooleanType())] if deleted else [])])
+    changes = spark.read.option("basePath", target).schema(written.add(BATCH, T.LongType())).parquet(*[batch_path(target, e) for e in done])
+    others = [name for name in written.fieldNames() if name not in {*keys, BATCH}]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("last"))
+    if deleted:
+        last = last.where(~F.coalesce(F.col("last")[deleted], F.lit(False)))
+    return last.select(*[F.col(name) if name in keys else F.col("last")[name].alias(name) for name in schema.fieldNames()])

@@ -11,7 +11,6 @@ from tessera.functions import json_decode
 from tessera.operators import models
 from tessera.plans import logs, svm, topics
 from tessera.sources import files, specs
-from tessera.streaming import sinks
 
 
 def test_topics_follow_the_articles_under_the_same_path(spark, tmp_folder):
@@ -56,16 +55,6 @@ def test_replay_reads_every_partition(spark):
     assert [r.partition for r in logs.replay_numbers(log, {3: 0}).collect()] == [3]
 
 
-def test_upserts_keep_columns_that_appear_later(spark, tmp_folder):
-    write = sinks.upsert_writer(f"{tmp_folder}/target", ["k"], None)
-    write(spark.createDataFrame([(i, "a") for i in range(8)], "k long, v string"), 0)
-    write(spark.createDataFrame([(i, "b", i) for i in range(8)], "k long, v string, extra long"), 1)
-    write(spark.createDataFrame([(i, "c") for i in range(100, 140)], "k long, v string"), 2)
-    schema = T.StructType.fromDDL("k long, v string, extra long")
-    rows = {r.k: (r.v, r.extra) for r in sinks.read_upserted(spark, f"{tmp_folder}/target", schema).collect()}
-    assert len(rows) == 48 and all(rows[i] == ("b", i) for i in range(8))
-
-
 def test_logistic_objective_never_rises(spark, sf001):
     history = [r.objective for r in svm.logistic_training_history(spark, sf001).orderBy("iteration").collect()]
     assert 1 < len(history) <= 11 and all(b <= a * (1 + 1e-9) for a, b in zip(history, history[1:]))

@@ -1,11 +1,13 @@
+import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.plans import streams
 from tessera.plans.streams import WORD_COUNT_SCHEMA
-from tessera.storage import list_children
 from tessera.streaming import runner, sinks, words
 from tessera.streaming.sources import table_stream, text_file_stream
 
@@ -51,37 +53,81 @@ def test_windowed_counts_put_each_word_in_two_windows(spark, tmp_folder):
     assert all((r.window_end - r.window_start).total_seconds() == 10 for r in counted)
 
 
-def test_upsert_sink_replay_changes_nothing(spark, tmp_folder):
+def test_latest_changes_survive_deletes_replays_and_new_columns(spark, tmp_folder):
     target = f"{tmp_folder}/target"
-    write = sinks.upsert_writer(target, ["k"], marker="gone", buckets=4)
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
-    b0 = spark.createDataFrame([("a", 1, False), ("b", 2, False), ("d", 4, False), (None, 9, False)],
-                               "k string, v int, gone boolean")
-    b1 = spark.createDataFrame([("a", 5, False), ("b", None, True), ("c", 3, False), (None, 8, False)],
-                               "k string, v int, gone boolean")
-    b2 = spark.createDataFrame([("d", None, True)], "k string, v int, gone boolean")
-    write(b0, 0)
-    write(b1, 1)
-    write(b1, 1)
-    write(b2, 2)
-    write(b0.limit(0), 3)
-    final = {r.k: r.v for r in sinks.read_upserted(spark, target, schema).collect()}
-    assert final == {"a": 5, "c": 3, None: 8}
-    assert sinks.read_upserted(spark, target, schema).count() == 3
-    assert sinks.committed_upserts(spark, target) == [0, 1, 2, 3]
-
-
-def test_upsert_rewrites_only_touched_buckets(spark, tmp_folder):
-    target = f"{tmp_folder}/target"
-    write = sinks.upsert_writer(target, ["k"], buckets=16)
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    write(spark.range(200).select(F.col("id").alias("k"), F.col("id").alias("v")), 0)
-    write(spark.createDataFrame([(7, 70)], "k long, v long"), 1)
-    versions = [n for n in list_children(spark, target) if n.startswith("bucket=")]
-    rewritten = [b for b in versions if "batch_id=1" in list_children(spark, f"{target}/{b}")]
-    assert len(versions) == 16 and len(rewritten) == 1
-    final = {r.k: r.v for r in sinks.read_upserted(spark, target, schema).collect()}
-    assert len(final) == 200 and final[7] == 70 and final[8] == 8
+    write = sinks.append_writer(target)
+    schema = T.StructType.fromDDL("k string, v int, extra int")
+
+    def rows():
+        got = [tuple(r) for r in sinks.read_latest(spark, target, schema, ["k"], deleted="gone").collect()]
+        assert len(got) == len({k for k, _, _ in got})
+        return {k: (v, extra) for k, v, extra in got}
+
+    assert rows() == {}
+    first = spark.createDataFrame([("a", 1, False), ("b", 2, False), ("d", 4, None), (None, 9, False)], "k string, v int, gone boolean")
+    second = spark.createDataFrame([("a", 5, False, 7), ("b", None, True, None), ("c", 3, False, 8), ("c", 3, False, 8), (None, 8, False, 9)],
+                                   "k string, v int, gone boolean, extra int")
+    write(first, 0)
+    assert rows() == {"a": (1, None), "b": (2, None), "d": (4, None), None: (9, None)}
+    for _ in range(2):
+        write(second, 1)
+        assert rows() == {"a": (5, 7), "c": (3, 8), "d": (4, None), None: (8, 9)}
+    write(spark.createDataFrame([("d", True)], "k string, gone boolean"), 2)
+    write(first.limit(0), 3)
+    write(spark.createDataFrame([("b", 6)], "k string, v int"), 4)
+    assert rows() == {"a": (5, 7), "b": (6, None), "c": (3, 8), None: (8, 9)}
+
+
+# Each job with the table it reads, the key that parts its arrivals, and how it runs.
+RESTARTED = {
+    "salaries": ("log_records", "offset", lambda spark, source, run: (
+        streams.run_salary_stream(spark, source, f"{run}/out", f"{run}/state", max_files=1), streams.current_salaries(spark, f"{run}/out"))[1]),
+    "upserts": ("log_records", "offset", lambda spark, source, run: streams.run_post_upserts(spark, source, f"{run}/out", f"{run}/state")),
+    "dedupe": ("posts", "id", lambda spark, source, run: streams.run_post_dedupe(
+        spark, source, f"{run}/out", f"{run}/state", spark.read.parquet(source).schema)),
+    "hourly": ("posts", "id", lambda spark, source, run: streams.run_posts_hourly(spark, source, f"{run}/out", f"{run}/state")),
+    "terms": ("posts", "id", lambda spark, source, run: streams.run_tracked_terms(spark, source, f"{run}/out", f"{run}/state")),
+    "traffic": ("log_records", "offset", lambda spark, source, run: streams.watch_traffic(table_stream(spark, source), f"{run}/out", f"{run}/state")),
+}
+
+
+@pytest.mark.parametrize("job", sorted(RESTARTED))
+def test_jobs_go_on_after_a_restart_and_ignore_redeliveries(spark, data_dir, tmp_folder, job):
+    name, key, run = RESTARTED[job]
+    table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+    table.where(F.col(key) % 2 == 0).write.parquet(f"{tmp_folder}/arrivals")
+    run(spark, f"{tmp_folder}/arrivals", f"{tmp_folder}/run")
+    # The rest arrives, and everything else once more.
+    table.write.mode("append").parquet(f"{tmp_folder}/arrivals")
+    got = run(spark, f"{tmp_folder}/arrivals", f"{tmp_folder}/run")
+    table.write.parquet(f"{tmp_folder}/whole")
+    want = run(spark, f"{tmp_folder}/whole", f"{tmp_folder}/at-once")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+    if job != "upserts":
+        kept = [f for _, _, names in os.walk(f"{tmp_folder}/run/state/state") for f in names]
+        assert any(f.endswith((".changelog", ".zip")) for f in kept), "state is not kept on disk"
+
+
+def test_a_failing_query_stops_the_others_at_once(spark, tmp_folder):
+    rate = spark.readStream.format("rate").load()
+
+    def fail(batch, epoch):
+        raise ValueError("made to fail")
+
+    good, bad = runner.Branch("endless", rate, "append", lambda batch, epoch: None), runner.Branch("broken", rate, "append", fail)
+    began = time.time()
+    with pytest.raises(RuntimeError, match="broken"):
+        runner.fan_out([good, bad], f"{tmp_folder}/failing", available_now=False)
+    assert time.time() - began < 60 and not runner.active_names(spark)
+
+
+def test_waiting_for_any_query_ends_with_the_first(spark, tmp_folder):
+    write_line_files(spark, f"{tmp_folder}/lines")
+    rate = spark.readStream.format("rate").load()
+    endless = runner.start(runner.Branch("endless", rate, "append", lambda batch, epoch: None), f"{tmp_folder}/a", available_now=False)
+    short = runner.start(runner.Branch("short", table_stream(spark, f"{tmp_folder}/lines"), "append", lambda batch, epoch: None), f"{tmp_folder}/b")
+    runner.wait([endless, short], until_any=True)
+    assert not endless.isActive and not short.isActive and short.exception() is None
 
 
 def test_duplicate_query_names_are_rejected(spark, tmp_folder):
