@@ -42,6 +42,33 @@ def compact_by_key(df: DataFrame, key: str = "key", value: str = "value",
     )
 
 
+def value_history(records: DataFrame, key: str, value: str, order: str = "offset", time: str = "timestamp",
+                  block: int = OFFSET_BLOCK) -> DataFrame:
+    """Every version of each key's value: ``key, version, value``, the ``begun``
+    (``order`` and ``time``) of the record that opened it, and the ``ended`` of
+    the one that replaced or deleted it (NULL while in force).
+
+    ``records`` holds one row per record.  A NULL value deletes, and a record
+    that repeats what is in force changes nothing.  Records are put in order
+    within blocks of ``block`` offsets; what holds at a block's start, when its
+    last version ends and how many versions came before are carried from block
+    to block, so the records of one key can be spread over many tasks.
+    """
+    blocks, inside = Window.partitionBy(key).orderBy("_block"), Window.partitionBy(key, "_block").orderBy(order)
+    staged = records.select(key, value, F.struct(order, time).alias("begun"), F.col(order), F.floor(F.col(order) / block).alias("_block"))
+    held = staged.groupBy(key, "_block").agg(F.max_by(value, order).alias("_held"))
+    held = held.select(key, "_block", F.lag("_held").over(blocks).alias("_held"))
+    before = F.when(F.row_number().over(inside) == 1, F.col("_held")).otherwise(F.lag(value).over(inside))
+    changes = staged.join(held, [key, "_block"]).withColumn("_before", before).where(~F.col(value).eqNullSafe(F.col("_before")))
+    firsts = changes.groupBy(key, "_block").agg(F.min("begun").alias("_first"), F.count(value).alias("_opened"))
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.select(key, "_block", F.lead("_first").over(blocks).alias("_next"),
+                           F.coalesce(F.sum("_opened").over(earlier), F.lit(0)).alias("_versions"))
+    ended = changes.join(firsts, [key, "_block"]).withColumn("ended", F.coalesce(F.lead("begun").over(inside), F.col("_next")))
+    return ended.where(F.col(value).isNotNull()).select(
+        key, (F.col("_versions") + F.row_number().over(inside)).cast("int").alias("version"), value, "begun", "ended")
+
+
 def replay_from_offsets(df: DataFrame, starts: Mapping[int, int]) -> DataFrame:
     """Records of the listed partitions from their start offset on
     (``-2`` = earliest); partitions not listed are not read.  One row per

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, logs
@@ -86,22 +86,18 @@ FROM l WHERE rn = 1 AND value IS NOT NULL
 """
 
 
-def pay_history(staff_pay: DataFrame) -> DataFrame:
+def pay_history(staff_pay: DataFrame, block: int = logs.OFFSET_BLOCK) -> DataFrame:
     """Every version of each employee's name and amount: the record that opened
     it and the one that replaced or ended it.  Records that repeat what is in
-    force change nothing; those without a key are skipped.  One task puts a
-    key's records in order, spilling to disk if they are many."""
+    force change nothing; those without a key are skipped."""
     pair = F.from_json(F.col("value").cast("string"), "map<string,string>")
     told = logs.dedupe_records(staff_pay.where("key IS NOT NULL")).select(
         F.col("key").cast("string").alias("employee_key"), "offset", "timestamp",
         F.when(F.col("value").isNotNull(), F.struct(
             F.map_keys(pair)[0].alias("name"), F.map_values(pair)[0].cast("long").alias("amount"))).alias("pay"))
-    in_order = Window.partitionBy("employee_key").orderBy("offset")
-    changes = told.withColumn("before", F.lag("pay").over(in_order)).where(~F.col("pay").eqNullSafe(F.col("before")))
-    ended = changes.withColumns({"to_offset": F.lead("offset").over(in_order), "valid_to": F.lead("timestamp").over(in_order)})
-    return ended.where("pay IS NOT NULL").select(
-        "employee_key", F.row_number().over(in_order).alias("version"), "pay.name", "pay.amount",
-        F.col("offset").alias("from_offset"), F.col("timestamp").alias("valid_from"), "to_offset", "valid_to")
+    return logs.value_history(told, "employee_key", "pay", block=block).select(
+        "employee_key", "version", "pay.name", "pay.amount", F.col("begun.offset").alias("from_offset"),
+        F.col("begun.timestamp").alias("valid_from"), F.col("ended.offset").alias("to_offset"), F.col("ended.timestamp").alias("valid_to"))
 
 
 def salary_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,8 +32,17 @@ def test_pay_history_opens_replaces_and_ends_versions(spark):
     log = spark.createDataFrame([("staff-pay", 0, o, v) for o, v in told], "topic string, partition int, offset long, v string").select(
         "topic", "partition", "offset", F.lit(b"7").alias("key"), F.col("v").cast("binary").alias("value"),
         F.timestamp_seconds(100 - F.col("offset")).alias("timestamp"), F.lit(0).alias("timestampType"))
-    got = [(r.version, r.name, r.amount, r.from_offset, r.to_offset) for r in logs.pay_history(log).orderBy("version").collect()]
-    assert got == [(1, "Ann", 10, 1, 3), (2, "Ann", 12, 3, 4), (3, "Ann", 12, 6, None)]
+    for block in (1, 2, 3, 100):
+        got = [(r.version, r.name, r.amount, r.from_offset, r.to_offset) for r in logs.pay_history(log, block).orderBy("version").collect()]
+        assert got == [(1, "Ann", 10, 1, 3), (2, "Ann", 12, 3, 4), (3, "Ann", 12, 6, None)]
+
+
+def test_pay_history_does_not_depend_on_the_size_of_blocks(spark, sf001):
+    pay = read_table(spark, sf001, "log_records").where("topic = 'staff-pay'")
+    whole = sorted(logs.pay_history(pay).collect())
+    assert len(whole) > 100
+    for block in (7, 64):
+        assert sorted(logs.pay_history(pay, block).collect()) == whole
 
 
 def test_persons_are_accepted_or_quarantined_once(spark, sf001, tmp_folder):
