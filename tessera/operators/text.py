@@ -1,5 +1,5 @@
 """Text operators: tokens, stop words, n-grams, hashed and vocabulary term
-counts, word vectors.
+counts.
 
 Tokenising and counting are Spark expressions and aggregations.  Only the
 vocabulary (a bounded list of terms) reaches the driver, to build the
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Tokenizer, Word2Vec
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,18 +114,6 @@ def sparse_entries(vec: str | Column) -> tuple[Column, Column]:
     return F.transform(pairs, lambda s: s["i"]), F.transform(pairs, lambda s: s["x"])
 
 
-def word2vec(df: DataFrame, tokens: str, size: int = 3, min_count: int = 0, seed: int = 1,
-             out: str = "vector", num_partitions: int = 4):
-    """Fit word vectors; the fitted model maps a token list to the mean of
-    its words' vectors (zeros when empty).
-
-    Training runs in ``num_partitions`` partitions, whose vectors are averaged.
-    The number is part of the result, so it does not follow the session's
-    cores; raise it with the corpus."""
-    return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens,
-                    outputCol=out, numPartitions=num_partitions).fit(df)
-
-
 def filter_tracked_terms(df: DataFrame, terms: Sequence[str], lang: str, text_col: str = "text",
                          lang_col: str = "lang", out: str = "matched_terms") -> DataFrame:
     """Rows in language ``lang`` whose lower-cased letter/digit tokens include

@@ -3,13 +3,11 @@ text lines: tokens, counts, vocabularies and per-period word summaries."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import letter_tokens, split_on_spaces, split_on_whitespace_runs
-from tessera.operators import aggregates, text
+from tessera.operators import aggregates, embeddings, text
 from tessera.storage import read_table
 
 _LETTER_TOKENS_SQL = """
@@ -255,21 +253,16 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.02)
     return per_day.where(F.col("_n_words") > 0).select("day", "n_lines", "approx_distinct")
 
 
-def article_word_model(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 1) -> Word2VecModel:
-    """Word vectors learned from the article tokens.  Pass the model to both
-    reports below to have them agree to the last digit."""
+def learned_word_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A vector of three numbers for each word of the articles, learned from the
+    words around it."""
     tokens = _articles(spark, base_dir).select(split_on_whitespace_runs("text").alias("tokens"))
-    return text.word2vec(tokens, "tokens", size=size, min_count=0, seed=seed, out="vec")
+    return embeddings.word_vectors(tokens, "tokens", size=3)
 
 
-def word_vectors(spark: SparkSession, base_dir: str, model: Word2VecModel | None = None) -> DataFrame:
-    """Each article's mean of its tokens' learned vectors."""
+def word_vectors(spark: SparkSession, base_dir: str, words: DataFrame | None = None) -> DataFrame:
+    """Each article's mean of its words' vectors, which are learned anew unless
+    ``words`` gives them."""
     tokens = _articles(spark, base_dir).select("id", split_on_whitespace_runs("text").alias("tokens"))
-    fitted = model or article_word_model(spark, base_dir)
-    return fitted.transform(tokens).select("id", vector_to_array("vec").alias("vector"))
-
-
-def learned_word_vectors(spark: SparkSession, base_dir: str, model: Word2VecModel | None = None) -> DataFrame:
-    """Each word's learned vector (the model's vocabulary as a table)."""
-    fitted = model or article_word_model(spark, base_dir)
-    return fitted.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    words = learned_word_vectors(spark, base_dir) if words is None else words
+    return embeddings.mean_vectors(tokens, "tokens", words, size=3)

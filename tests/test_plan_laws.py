@@ -99,10 +99,10 @@ def test_hashed_counts_laws(spark, sf001):
 
 
 def test_word_vectors_are_means_of_learned_vectors(spark, sf001):
-    model = text.article_word_model(spark, sf001)
-    learned = {r.word: np.array(r.vector) for r in text.learned_word_vectors(spark, sf001, model).collect()}
+    words = text.learned_word_vectors(spark, sf001).persist()
+    learned = {r.word: np.array(r.vector) for r in words.collect()}
     arts = _table(spark, sf001, "articles").where("text IS NOT NULL").collect()
-    docs = text.word_vectors(spark, sf001, model).collect()
+    docs = text.word_vectors(spark, sf001, words).collect()
     assert len(docs) == len(arts)
     by_id = {}
     for a in arts:

@@ -67,16 +67,3 @@ def test_split_words_positions(spark):
     df = spark.createDataFrame([(1, " a b  "), (2, None), (3, "")], "line_id long, value string")
     got = [(r.line_id, r.position, r.word) for r in text.split_words(df, "value", ["line_id"]).collect()]
     assert got == [(1, 0, ""), (1, 1, "a"), (1, 2, "b"), (3, 0, "")]
-
-
-def test_word2vec_document_vector_is_mean_of_word_vectors(spark):
-    df = spark.createDataFrame([(["a", "b", "a"],), (["c"],), ([],)], "tokens array<string>")
-    model = text.word2vec(df, "tokens", size=3, min_count=0, seed=1, out="v")
-    words = {r.word: list(r.vector) for r in model.getVectors().collect()}
-    rows = model.transform(df).select("tokens", vector_to_array("v").alias("v")).collect()
-    for r in rows:
-        if not r.tokens:
-            assert r.v == [0.0, 0.0, 0.0]
-            continue
-        mean = [sum(words[t][i] for t in r.tokens) / len(r.tokens) for i in range(3)]
-        assert all(abs(a - b) < 1e-9 for a, b in zip(r.v, mean))
