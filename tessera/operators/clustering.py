@@ -1,15 +1,16 @@
 """Nearest-centre assignment, seeded Lloyd iterations and cluster reports.
 
-Centres are few (k rows), so they travel with the work instead of being
-joined: each task computes its points' distances to every centre in
-vectorised batches of bounded memory, for a single assignment and for every
-Lloyd round alike.  Nothing emits point-centre pairs or needs a join.
+Centres travel with the work instead of being joined: each task looks up the
+nearest centres of its points in a k-d tree, in vectorised batches of bounded
+memory, for a single assignment and for every Lloyd round alike.  Nothing emits
+point-centre pairs or needs a join.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Upper bound on point-centre distances held in memory at once per task.
 DISTANCE_CHUNK = 4_000_000
+# Centres that are compared with a point one by one; more are parted by a tree.
+LEAF_CENTRES = 64
 
 
 def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[str, Any]],
@@ -32,9 +35,9 @@ def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[s
     """Add the nearest centre id (``out``, ties to the lowest id) and the
     squared distance (``dist``) to every row with a point.
 
-    Each task computes the distances of its rows to all centres in
-    vectorised batches (bounded memory, see ``DISTANCE_CHUNK``), carrying the
-    other columns through; no point-centre pairs are ever materialised.
+    Each task searches a tree of the centres for its rows in vectorised batches
+    (bounded memory, see ``DISTANCE_CHUNK``), carrying the other columns
+    through; no point-centre pairs are ever materialised.
     Rows whose point is NULL are dropped.
     """
     if not centers:
@@ -45,13 +48,15 @@ def assign_nearest_center(df: DataFrame, point: str, centers: Sequence[Mapping[s
     schema = T.StructType(staged.schema.fields + [
         T.StructField(out, T.LongType()), T.StructField(dist, T.DoubleType())])
     c = np.asarray([[float(v) for v in x["xy"]] for x in ordered], dtype=float).reshape(len(ordered), dims)
-    shared = df.sparkSession.sparkContext.broadcast((c, np.asarray([int(x["id"]) for x in ordered], dtype=np.int64)))
+    ids = np.asarray([int(x["id"]) for x in ordered], dtype=np.int64)
+    shared = df.sparkSession.sparkContext.broadcast((c, ids))
 
     def label(batches):
         c, ids = shared.value
+        tree = centre_tree(c)
         for batch in batches:
             pts = _stack(batch[point], dims)
-            nearest, d2 = _nearest(pts, c)
+            nearest, d2 = _nearest(pts, c, tree)
             batch[out] = ids[nearest]
             batch[dist] = d2
             yield batch
@@ -92,25 +97,88 @@ def _stack(points: pd.Series, dims: int) -> np.ndarray:
     return np.vstack(points.to_numpy()).astype(float, copy=False)
 
 
-def _nearest(pts: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest centre (first minimum) and its squared distance,
-    chunked so at most ``DISTANCE_CHUNK`` distances exist at once."""
-    best = np.empty(len(pts), dtype=np.int64)
-    best_d2 = np.empty(len(pts), dtype=float)
-    chunk = max(1, DISTANCE_CHUNK // max(1, len(c)))
-    for start in range(0, len(pts), chunk):
-        part = pts[start:start + chunk]
-        d2 = np.zeros((len(part), len(c)))
+@dataclass
+class CentreTree:
+    """A k-d tree over centres: inner nodes part them at the median of their
+    widest dimension, leaves hold few.  A node knows the box around its centres,
+    so whole branches are left out for points that have a nearer centre."""
+
+    low: np.ndarray
+    high: np.ndarray
+    rows: np.ndarray | None = None
+    dim: int = 0
+    cut: float = 0.0
+    below: CentreTree | None = None
+    above: CentreTree | None = None
+
+
+def centre_tree(c: np.ndarray, rows: np.ndarray | None = None) -> CentreTree:
+    """Build the tree over the rows of ``c``."""
+    rows = np.arange(len(c)) if rows is None else rows
+    own = c[rows]
+    low, high = own.min(axis=0), own.max(axis=0)
+    dim = int(np.argmax(high - low))
+    if len(rows) <= LEAF_CENTRES or low[dim] == high[dim]:
+        return CentreTree(low, high, rows)
+    cut = float(np.median(own[:, dim]))
+    # Where many centres lie on the median, the highest ones part from them.
+    cut = cut if cut < high[dim] else float(own[own[:, dim] < high[dim], dim].max())
+    left = own[:, dim] <= cut
+    return CentreTree(low, high, None, dim, cut, centre_tree(c, rows[left]), centre_tree(c, rows[~left]))
+
+
+def _nearest(pts: np.ndarray, c: np.ndarray, tree: CentreTree) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (the first of equally near ones) and its
+    squared distance for each point.
+
+    A first pass takes each point to the leaf it lies in; a second one visits
+    the other leaves for those points that may find a nearer centre there.
+    Both sum squares in the same order, so that even rounded distances compare
+    as they would over all centres."""
+    best, best_d2 = np.full(len(pts), len(c), dtype=np.int64), np.full(len(pts), np.inf)
+
+    def compare(own: np.ndarray, rows: np.ndarray) -> None:
+        chunk = max(1, DISTANCE_CHUNK // len(rows))
+        for start in range(0, len(own), chunk):
+            part = own[start:start + chunk]
+            d2 = np.zeros((len(part), len(rows)))
+            for j in range(c.shape[1]):
+                diff = pts[part, j, None] - c[None, rows, j]
+                d2 += diff * diff
+            k = d2.argmin(axis=1)
+            found, found_d2 = rows[k], d2[np.arange(len(part)), k]
+            better = (found_d2 < best_d2[part]) | ((found_d2 == best_d2[part]) & (found < best[part]))
+            best[part[better]], best_d2[part[better]] = found[better], found_d2[better]
+
+    def home(node: CentreTree, own: np.ndarray) -> None:
+        if node.rows is not None:
+            compare(own, node.rows)
+            return
+        left = pts[own, node.dim] <= node.cut
+        for child, part in ((node.below, own[left]), (node.above, own[~left])):
+            if len(part):
+                home(child, part)
+
+    def others(node: CentreTree, own: np.ndarray) -> None:
+        gap = np.zeros(len(own))
         for j in range(c.shape[1]):
-            diff = part[:, j, None] - c[None, :, j]
-            d2 += diff * diff
-        k = d2.argmin(axis=1)
-        best[start:start + chunk] = k
-        best_d2[start:start + chunk] = d2[np.arange(len(part)), k]
+            x = pts[own, j]
+            off = np.maximum(np.maximum(node.low[j] - x, x - node.high[j]), 0)
+            gap += off * off
+        own = own[gap <= best_d2[own]]
+        if len(own) and node.rows is not None:
+            compare(own, node.rows)
+        elif len(own):
+            others(node.below, own)
+            others(node.above, own)
+
+    everyone = np.arange(len(pts))
+    home(tree, everyone)
+    if tree.rows is None:
+        others(tree, everyone)
     return best, best_d2
 
 
-
 def _partial_sums(centers: Sequence[Mapping[str, Any]], dims: int):
     """Per Arrow batch: nearest centre of every point (first minimum, so the
     lowest id on ties, as centres are sorted by id) and per-cluster partial
@@ -119,11 +187,12 @@ def _partial_sums(centers: Sequence[Mapping[str, Any]], dims: int):
     ids = np.asarray([int(x["id"]) for x in centers], dtype=np.int64)
 
     def partial_sums(batches):
+        tree = centre_tree(c)
         for batch in batches:
             pts = _stack(batch["p"], dims)
             if not len(pts):
                 continue
-            nearest, d2 = _nearest(pts, c)
+            nearest, d2 = _nearest(pts, c, tree)
             frame = pd.DataFrame({"cluster": ids[nearest], "cost": d2})
             for j in range(dims):
                 frame[f"s{j}"] = pts[:, j]

@@ -1,6 +1,8 @@
 import random
+import time
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering, logs
@@ -136,3 +138,37 @@ def test_delivery_report_and_replay(spark):
     assert sorted(r.offset for r in replayed) == sorted(
         [o for o in range(40) if o % 2 == 0] + [o for o in range(31, 40) if o % 2 == 1])
     assert logs.replay_from_offsets(df, {}).count() == 0
+
+
+def test_tree_search_equals_comparing_all_centres():
+    made = np.random.default_rng(1)
+    scattered = made.standard_normal((10_000, 2))
+    lattice = np.stack(np.meshgrid(np.arange(40.0), np.arange(30.0)), axis=-1).reshape(-1, 2)
+    many_equal = np.concatenate([np.zeros((300, 3)), made.integers(0, 3, (200, 3)).astype(float)])
+    for centres, points in ((scattered, made.standard_normal((4_000, 2))),
+                            (lattice[made.permutation(len(lattice))], np.concatenate([lattice + 0.5, lattice, lattice * 3 - 20])),
+                            (many_equal, made.integers(-1, 4, (500, 3)).astype(float)), (scattered[:1], scattered[:5])):
+        best, d2 = clustering._nearest(points, centres, clustering.centre_tree(centres))
+        for start in range(0, len(points), 500):
+            own = points[start:start + 500]
+            plain = np.zeros((len(own), len(centres)))
+            for j in range(centres.shape[1]):
+                plain += (own[:, j, None] - centres[None, :, j]) ** 2
+            assert (best[start:start + 500] == plain.argmin(axis=1)).all() and (d2[start:start + 500] == plain.min(axis=1)).all()
+
+
+def test_tree_search_is_faster_over_many_centres():
+    made = np.random.default_rng(2)
+    centres, points = made.random((10_000, 2)), made.random((20_000, 2))
+
+    def seconds(leaf):
+        before, clustering.LEAF_CENTRES = clustering.LEAF_CENTRES, leaf
+        try:
+            began = time.perf_counter()
+            found = clustering._nearest(points, centres, clustering.centre_tree(centres))
+            return time.perf_counter() - began, found
+        finally:
+            clustering.LEAF_CENTRES = before
+
+    (fast, own), (slow, plain) = seconds(clustering.LEAF_CENTRES), seconds(len(centres))
+    assert (own[0] == plain[0]).all() and fast < slow / 3
