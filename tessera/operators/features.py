@@ -15,6 +15,7 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators import aggregates
 
 def string_indexer(cols: Sequence[str], outs: Sequence[str], invalid: str = "skip") -> StringIndexer:
     """Label -> double index by descending frequency, ties by label
@@ -31,6 +32,28 @@ def index_labels(spark: SparkSession, model: StringIndexerModel, cols: Sequence[
     return spark.createDataFrame(rows, "column string, index double, label string")
 
 
+def label_table(df: DataFrame, col: str) -> DataFrame:
+    """The index that :func:`string_indexer` fits, as a table ``label, index,
+    n``: labels by descending count ``n``, ties ascending, NULL left out.  Labels
+    are numbered where they lie, so a column may have more than a driver can hold."""
+    counts = df.select(F.col(col).cast("string").alias("label")).where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("n"))
+    ids = aggregates.consecutive_ids(counts, [F.desc("n"), F.asc("label")], "index")
+    return ids.select("label", F.col("index").cast("double"), "n")
+
+
+def apply_label_table(df: DataFrame, labels: DataFrame, col: str, out: str, unseen: str = "skip") -> DataFrame:
+    """Add the index of each row's label as ``out``.  Rows whose label is NULL
+    or not in the table are dropped (``skip``), or all get the first index that
+    is free (``keep``)."""
+    if unseen not in ("skip", "keep"):
+        raise ValueError(f"unseen must be 'skip' or 'keep', not {unseen!r}")
+    found = labels.select(F.col("label").alias("_label"), F.col("index").alias(out))
+    joined = df.join(found, F.col(col).cast("string") == F.col("_label"), "inner" if unseen == "skip" else "left").drop("_label")
+    if unseen == "skip":
+        return joined
+    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(float(labels.count()))))
+
+
 def index_to_string(col: str, out: str, labels: Sequence[str] | None = None) -> IndexToString:
     """Index -> label, from the column's fitted metadata or given labels."""
     if labels is None:

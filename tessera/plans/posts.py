@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import aggregates, columns, sampling, text
+from tessera.operators import aggregates, columns, features, sampling, text
 from tessera.operators.topics import ensure_checkpoint_dir
 from tessera.storage import read_table
 
@@ -128,3 +128,18 @@ def rank_authors(posts: DataFrame, rounds: int = 20, damping: float = 0.85) -> D
 def author_retweet_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feed's authors ranked by who retweets them."""
     return rank_authors(read_table(spark, base_dir, "posts"))
+
+
+def post_author_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post with its author as a number, as models take categories: 0 is
+    the author with most posts.  Posts without an author are left out."""
+    posts = read_table(spark, base_dir, "posts").dropDuplicates(["id"]).select("id", F.col("user.screen_name").alias("author"))
+    return features.apply_label_table(posts, features.label_table(posts, "author"), "author", "author_index")
+
+
+POST_AUTHOR_CODES_SQL = """
+WITH p AS (SELECT DISTINCT id, "user".screen_name AS author FROM posts),
+     a AS (SELECT author, CAST(row_number() OVER (ORDER BY count(*) DESC, author) - 1 AS DOUBLE) AS author_index
+           FROM p WHERE author IS NOT NULL GROUP BY author)
+SELECT id, author, author_index FROM p JOIN a USING (author)
+"""

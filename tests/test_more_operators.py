@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 from pyspark.ml.feature import VectorIndexer
@@ -92,6 +93,18 @@ def test_catalog_sink_overwrites(spark, tmp_folder):
     assert files.table_from_rows(spark, 3).count() == 3
 
 
+def test_label_table_indexes_as_the_fitted_indexer_does(spark):
+    made = random.Random(6)
+    rows = [(i, made.choice(["b", "a", "B", "é", "", "zz", str(made.randrange(40)), None])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(5)
+    seen = df.where("k < 400 AND v IS NOT NULL")
+    labels = features.label_table(df.where("k < 400"), "v")
+    for unseen in ("skip", "keep"):
+        want = features.string_indexer(["v"], ["i"], unseen).fit(seen).transform(df)
+        got = features.apply_label_table(df, labels, "v", "i", unseen)
+        assert sorted(got.select("k", "i").collect()) == sorted(want.select("k", "i").collect())
+
+
 def test_cast_helpers_and_index_labels(spark):
     df = spark.createDataFrame([(["a", None], [["b"]], b"hi", 2.0, True)],
                                "s array<string>, n array<array<string>>, c binary, g double, e boolean")

@@ -35,6 +35,7 @@ EXACT = [
     (people.apply_schema, people.APPLY_SCHEMA_SQL),
     (posts.tracked_term_feed, posts.TRACKED_TERM_FEED_SQL),
     (posts.retweet_search, posts.RETWEET_SEARCH_SQL),
+    (posts.post_author_codes, posts.POST_AUTHOR_CODES_SQL),
     (solar.nearest_station, solar.NEAREST_STATION_SQL),
     (solar.station_cluster_sizes, solar.STATION_CLUSTER_SIZES_SQL),
     (logs.salary_log_compaction, logs.SALARY_LOG_COMPACTION_SQL),
