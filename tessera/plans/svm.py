@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,7 +19,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clustering, features, models, sampling, text
+from tessera.operators import clustering, features, mixtures, models, sampling, text
 from tessera.sources import vectors
 from tessera.storage import read_table, scratch_dir
 
@@ -273,23 +274,28 @@ def kmeans_svm_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, slot int, value double")
 
 
+def _wide_mixture(spark: SparkSession, base_dir: str, k: int, seed: int) -> tuple[DataFrame, mixtures.Mixture]:
+    """The binary vectors in sparse form, and a mixture fitted on them that
+    starts from k-means centres."""
+    wide = svm_rows(spark, base_dir, "binary")
+    slots, values = text.sparse_entries("features")
+    rows = wide.select("line_id", slots.cast("array<int>").alias("indices"), values.alias("values"))
+    starts = np.array(models.kmeans(wide, k, seed).clusterCenters())
+    with models.persisted(rows) as cached:
+        return rows, mixtures.fit_wide_mixture(cached, starts.shape[1], starts)
+
+
 def gmm_wide_vectors(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Three-component Gaussian mixture on the wide binary vectors; each
     line's component and memberships."""
-    rows = svm_rows(spark, base_dir, "binary")
-    with models.persisted(rows) as cached:
-        model = GaussianMixture(k=k, seed=seed).fit(cached)
-    return model.transform(rows).select(
-        "line_id", F.col("prediction").cast("int").alias("cluster"),
-        vector_to_array("probability").alias("probability"))
+    rows, mixture = _wide_mixture(spark, base_dir, k, seed)
+    return mixtures.score_wide_mixture(rows, mixture, ["line_id"])
 
 
 def gmm_wide_weights(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Component weights of the three-component mixture on the wide vectors."""
-    rows = svm_rows(spark, base_dir, "binary")
-    with models.persisted(rows) as cached:
-        model = GaussianMixture(k=k, seed=seed).fit(cached)
-    return spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.weights)],
+    _, mixture = _wide_mixture(spark, base_dir, k, seed)
+    return spark.createDataFrame([(i, float(w)) for i, w in enumerate(mixture.weights)],
                                  "component int, weight double")
 
 
