@@ -22,9 +22,10 @@ def project(df: DataFrame, *exprs: str | Column) -> DataFrame:
 
 
 def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Rename by position (a list of new names) or by name (old -> new)."""
+    """Rename by position (a list of new names) or by name (old -> new).  All
+    names change at once, so two columns can swap theirs."""
     if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
+        names = [names.get(c, c) for c in df.columns]
     return df.toDF(*names)
 
 

@@ -8,7 +8,7 @@ that list by id, so no join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import geo_point
@@ -34,29 +34,22 @@ def _station_centers(spark: SparkSession, base_dir: str) -> list[dict]:
     ]
 
 
-def _with_nearest_station(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[dict]]:
+def _with_nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid points with the id of the nearest station (``station_id``) and
     the squared distance ``d2``."""
     points = _grid_positions(spark, base_dir).select("point_id", "lat", "lon", "xy")
     centers = _station_centers(spark, base_dir)
     near = clustering.assign_nearest_center(points, "xy", centers, out="station_id", dist="d2")
-    return near.withColumn("station_id", F.col("station_id").cast("int")), centers
+    return near.withColumn("station_id", F.col("station_id").cast("int"))
 
 
 def _station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.cluster_totals(_grid_positions(spark, base_dir), "xy", _station_centers(spark, base_dir))
 
 
-def _lookup(centers: list[dict], field: str) -> Column:
-    """Station attribute by id, from the (size-checked) station list."""
-    pairs = [x for c in centers for x in (F.lit(int(c["id"])), F.lit(c[field]))]
-    return F.create_map(*pairs)[F.col("station_id")]
-
-
 def nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest station per grid point (ties to the lowest id) and the distance."""
-    p, _ = _with_nearest_station(spark, base_dir)
-    return p.select("point_id", "station_id", F.sqrt("d2").alias("distance"))
+    return _with_nearest_station(spark, base_dir).select("point_id", "station_id", F.sqrt("d2").alias("distance"))
 
 
 _NEAREST_CTE = """
@@ -78,11 +71,10 @@ SELECT point_id, station_id, sqrt(d2) AS distance FROM best
 def station_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each point's shifted position with its nearest station's id, name and
     stored coordinates."""
-    p, centers = _with_nearest_station(spark, base_dir)
-    return p.select(
-        "point_id", "xy", "station_id", _lookup(centers, "name").alias("station_name"),
-        _lookup(centers, "lat").alias("station_lat"), _lookup(centers, "lon").alias("station_lon"),
-    )
+    stations = read_table(spark, base_dir, "stations").select(
+        "station_id", F.col("name").alias("station_name"), F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon"))
+    return _with_nearest_station(spark, base_dir).join(stations, "station_id").select(
+        "point_id", "xy", "station_id", "station_name", "station_lat", "station_lon")
 
 
 STATION_ATTACH_SQL = _NEAREST_CTE + """
@@ -137,14 +129,10 @@ def solar_station_kmeans(spark: SparkSession, base_dir: str, max_iter: int = 50,
     points = _grid_positions(spark, base_dir).select("point_id", "lat", "lon", "xy")
     centers, _ = _final_centers(spark, base_dir, max_iter, tol)
     final = clustering.assign_nearest_center(points, "xy", centers)
-    by_id = {c["id"]: c["xy"] for c in centers}
-    center_lat = F.create_map(*[x for i, xy in by_id.items() for x in (F.lit(i), F.lit(xy[0]))])
-    center_x = F.create_map(*[x for i, xy in by_id.items() for x in (F.lit(i), F.lit(xy[1]))])
-    return final.select(
-        "point_id", "lat", "lon", F.col("cluster").cast("int").alias("cluster"),
-        center_lat[F.col("cluster")].alias("center_lat"),
-        (center_x[F.col("cluster")] - F.lit(360.0)).alias("center_lon"),
-    )
+    places = spark.createDataFrame([(c["id"], c["xy"][0], c["xy"][1] - 360.0) for c in centers],
+                                   "cluster long, center_lat double, center_lon double")
+    return final.join(places, "cluster").select(
+        "point_id", "lat", "lon", F.col("cluster").cast("int").alias("cluster"), "center_lat", "center_lon")
 
 
 def station_final_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,13 +55,14 @@ def stream_sql_count(stream: DataFrame, view: str) -> DataFrame:
     return stream.sparkSession.sql(f"SELECT count(*) AS n FROM {view}")
 
 
-def kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running word counts over the payload lines of the file-lines topic,
-    run together with a running record total in SQL."""
-    log = _stream(spark, base_dir, "log_records")
+def count_logged_words(log: DataFrame, run: str) -> DataFrame:
+    """Count the words of the file-lines topic in ``log``, any stream in the
+    record layout (``streaming.sources.kafka_source`` gives one), together with a
+    running record total in SQL.  Call it again with the same ``run`` folder to go
+    on from its checkpoints."""
+    spark = log.sparkSession
     lines = _log_lines(log, "file-lines").select(
         records.unwrap_envelope(F.col("value").cast("string")).alias("line"))
-    run = scratch_dir(spark, "kafka_word_count")
     counts, total = f"{run}/word_counts", f"{run}/record_total"
     runner.fan_out([
         runner.Branch("file_lines_word_count", words.word_count(words.words_of(lines, "line")),
@@ -72,6 +73,11 @@ def kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_snapshot(spark, counts, WORD_COUNT_SCHEMA)
 
 
+def kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word counts over the payload lines of the file-lines topic."""
+    return count_logged_words(_stream(spark, base_dir, "log_records"), scratch_dir(spark, "kafka_word_count"))
+
+
 KAFKA_WORD_COUNT_SQL = f"""
 WITH l AS (SELECT json_extract_string(decode(value), '$.payload') AS line
            FROM log_records WHERE topic = 'file-lines')
@@ -96,24 +102,28 @@ SELECT count(*) AS n FROM log_records
 """
 
 
-def kafka_windowed_word_count(spark: SparkSession, base_dir: str, size: str = "10 seconds",
-                              slide: str = "5 seconds") -> DataFrame:
-    """Words of the numbers topic per sliding window on record time, with a
-    second query keeping running word totals; sorted by window and word."""
-    log = _stream(spark, base_dir, "log_records")
+def count_logged_words_by_window(log: DataFrame, run: str, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Count the words of the numbers topic in ``log``, any stream in the record
+    layout, per sliding window on record time; a second query keeps running
+    totals.  Call it again with the same ``run`` folder to go on."""
+    spark = log.sparkSession
     values = _log_lines(log, "numbers").select(
         F.col("value").cast("string").alias("text"), "timestamp",
         records.decode_int_key("key").alias("key_int"))
     w = words.words_of(values, "text", keep=["timestamp"])
-    run = scratch_dir(spark, "kafka_windowed_word_count")
     runner.fan_out([
         runner.Branch("numbers_windowed", words.windowed_word_count(w, "timestamp", size, slide),
                       "complete", sinks.snapshot_writer(f"{run}/windowed")),
         runner.Branch("numbers_word_totals", words.word_count(w), "complete",
                       sinks.snapshot_writer(f"{run}/totals")),
     ], f"{run}/checkpoints")
-    return sinks.read_snapshot(spark, f"{run}/windowed", WINDOWED_SCHEMA) \
-        .orderBy("window_start", "word")
+    return sinks.read_snapshot(spark, f"{run}/windowed", WINDOWED_SCHEMA)
+
+
+def kafka_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of the numbers topic per sliding window, sorted by window and word."""
+    log = _stream(spark, base_dir, "log_records")
+    return count_logged_words_by_window(log, scratch_dir(spark, "kafka_windowed_word_count")).orderBy("window_start", "word")
 
 
 KAFKA_WINDOWED_WORD_COUNT_SQL = f"""
@@ -125,16 +135,22 @@ FROM s GROUP BY ALL ORDER BY window_start, word
 """
 
 
-def socket_windowed_word_count(spark: SparkSession, base_dir: str, size: str = "10 seconds",
-                               slide: str = "5 seconds") -> DataFrame:
-    """Words of received lines per sliding window on arrival time."""
-    lines = _stream(spark, base_dir, "feed_lines")
+def count_line_words_by_window(lines: DataFrame, run: str, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Count the words of ``lines``, any stream of ``value`` and ``timestamp``
+    (``streaming.sources.socket_source`` with time stamps gives one), per sliding
+    window on arrival time.  Call it again with the same ``run`` folder to go on."""
+    spark = lines.sparkSession
     w = words.words_of(lines, "value", keep=["timestamp"])
-    run = scratch_dir(spark, "socket_windowed_word_count")
     branch = runner.Branch("lines_windowed", words.windowed_word_count(w, "timestamp", size, slide),
                            "complete", sinks.snapshot_writer(f"{run}/out"))
     runner.run_once(branch, f"{run}/checkpoint")
-    return sinks.read_snapshot(spark, f"{run}/out", WINDOWED_SCHEMA).orderBy("window_start", "word")
+    return sinks.read_snapshot(spark, f"{run}/out", WINDOWED_SCHEMA)
+
+
+def socket_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of received lines per sliding window, sorted by window and word."""
+    lines = _stream(spark, base_dir, "feed_lines")
+    return count_line_words_by_window(lines, scratch_dir(spark, "socket_windowed_word_count")).orderBy("window_start", "word")
 
 
 SOCKET_WINDOWED_WORD_COUNT_SQL = f"""
