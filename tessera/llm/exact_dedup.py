@@ -34,13 +34,14 @@ def sha256(text: Column) -> Column:
 
 
 def _located(docs: DataFrame) -> DataFrame:
-    """Add ``_place``, the file and row that hold each document.  A table that
-    is not read straight from files is written to the shared folder first."""
-    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
+    """Each document as a struct, and its ``place``, the file and row that hold
+    it.  A table that is not read straight from files is written to the shared
+    folder first."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
     try:
-        return docs.select("*", place)
+        return docs.select(F.struct("*").alias("document"), place)
     except AnalysisException:
-        return stored(docs, "documents").select("*", place)
+        return stored(docs, "documents").select(F.struct("*").alias("document"), place)
 
 
 @contextmanager
@@ -94,9 +95,8 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
 def _copies(located: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     spark = located.sparkSession
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = located.select(F.col("doc_id").cast("long"), text.alias("text"), digest(text).alias("digest"),
-                           F.col("_place").alias("place"))
+    text = F.coalesce(F.col("document.text").cast("string"), F.lit(""))
+    texts = located.select(F.col("document.doc_id").cast("long").alias("doc_id"), text.alias("text"), digest(text).alias("digest"), "place")
     folder = scratch_dir(spark, "exact-copies")
     texts.select("digest", "doc_id", "place").write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
@@ -122,5 +122,5 @@ def _copies(located: DataFrame, digest: Callable[[Column], Column]) -> DataFrame
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that :func:`exact_copies` keeps, with all their columns."""
     located = _located(docs)
-    dropped = _copies(located, sha256).filter("NOT kept").select(F.col("place").alias("_place"))
-    return located.join(dropped, "_place", "left_anti").select(*docs.columns)
+    dropped = _copies(located, sha256).filter("NOT kept").select("place")
+    return located.join(dropped, "place", "left_anti").select("document.*")

@@ -6,7 +6,7 @@ result as plain columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chat import chat_windows, conversation_digests
@@ -67,19 +67,23 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def corpus_margins() -> dict[str, Column]:
+    """What a mixture of documents balances."""
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.coalesce("text", F.lit("")))}
+
+
+def word_number() -> Column:
+    """Size of a document in words."""
+    return F.regexp_count("text", F.lit(r"\S+"))
+
+
 def mixture_draw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics have smoothed
     shares of the words: each document's cell, probability and draw."""
-    drawn = mixed(read_table(spark, base_dir, "documents"))
+    drawn = mix_documents(read_table(spark, base_dir, "documents"), corpus_margins(), word_number())
     return drawn.select("doc_id", "mix.source", "mix.lang", "mix.topic", F.col("mix.tokens").alias("words"), "probability", "drawn")
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """Documents with their probability in the mixture of this corpus."""
-    margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.coalesce("text", F.lit("")))}
-    return mix_documents(docs, margins, F.regexp_count("text", F.lit(r"\S+")))
-
-
 def private_surrogates(spark: SparkSession, base_dir: str, key: str = "example key") -> DataFrame:
     """All documents with personal data and secrets replaced.  Give a secret
     ``key`` for texts that leave your hands."""

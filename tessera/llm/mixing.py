@@ -95,6 +95,23 @@ def cell_chances(raked: DataFrame, budget: float | None = None, missing: float =
     return cells.select(*raked.columns, chance.alias("chance"))
 
 
+def _drawn(docs: DataFrame, margins: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None,
+           power: float, budget: float | None, seed: int) -> DataFrame:
+    """``document`` (a struct of all columns), ``mix``, ``probability, drawn``."""
+    own = docs.select(F.struct("*").alias("document"), F.struct(
+        *(c.cast("string").alias(n) for n, c in margins.items()), F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens")).alias("mix"))
+    names = [F.col("mix")[name].alias(name) for name in margins]
+    cells = stored(own.groupBy(*names).agg(F.sum("mix.tokens").alias("tokens")), "mix-cells").filter("tokens > 0")
+    if targets is None:
+        targets = {name: smoothed_targets(cells, name, power) for name in margins}
+    raked = rake(cells, targets)
+    chances = stored(cell_chances(raked, budget).select(F.struct(*margins).alias("cell"), "chance"), "mix-chances")
+    chance = F.when(F.col("mix.tokens") > 0, F.coalesce("chance", F.lit(0.0))).otherwise(0.0)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("document.doc_id")), F.lit(1 << 40)) / float(1 << 40) < chance
+    return own.join(chances, F.struct(*names).eqNullSafe(F.col("cell")), "left").select(
+        "document", "mix", chance.alias("probability"), drawn.alias("drawn"))
+
+
 def mix_documents(docs: DataFrame, margins: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
                   power: float = 0.9, budget: float | None = None, seed: int = 1) -> DataFrame:
     """Draw documents so that their tokens have the target share in every
@@ -111,18 +128,14 @@ def mix_documents(docs: DataFrame, margins: dict[str, Column], tokens: Column, t
     gives an empty result.
 
     Returns ``docs`` with the columns ``mix``, a struct of the margins and
-    ``tokens``, and ``probability`` and ``drawn``.
+    ``tokens``, and ``probability`` and ``drawn``, which take the place of
+    columns of the same names.
     """
-    own = docs.withColumn("mix", F.struct(*(c.cast("string").alias(n) for n, c in margins.items()),
-                                          F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens")))
-    names = [F.col("mix")[name].alias(name) for name in margins]
-    cells = stored(own.groupBy(*names).agg(F.sum("mix.tokens").alias("tokens")), "mix-cells").filter("tokens > 0")
-    if targets is None:
-        targets = {name: smoothed_targets(cells, name, power) for name in margins}
-    raked = rake(cells, targets)
-    chances = stored(cell_chances(raked, budget).select(F.struct(*margins).alias("_cell"), F.col("chance").alias("_chance")), "mix-chances")
-    cell = F.struct(*names)
-    chance = F.when(F.col("mix.tokens") > 0, F.coalesce("_chance", F.lit(0.0))).otherwise(0.0)
-    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40) < chance
-    return own.join(chances, cell.eqNullSafe(F.col("_cell")), "left").select(
-        *(own[c] for c in own.columns), chance.alias("probability"), drawn.alias("drawn"))
+    kept = [F.col("document")[name].alias(name) for name in docs.columns if name not in ("mix", "probability", "drawn")]
+    return _drawn(docs, margins, tokens, targets, power, budget, seed).select(*kept, "mix", "probability", "drawn")
+
+
+def draw_documents(docs: DataFrame, margins: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
+                   power: float = 0.9, budget: float | None = None, seed: int = 1) -> DataFrame:
+    """The documents that :func:`mix_documents` draws, with all their columns."""
+    return _drawn(docs, margins, tokens, targets, power, budget, seed).filter("drawn").select("document.*")

@@ -1,89 +1,202 @@
 """Document quality from an n-gram model of trusted text.
 
-An interpolated modified Kneser-Ney model predicts each character from the
-three before it.  Characters are mapped to a fixed alphabet, so the model has
-a proven size whatever it is trained on, while its counts come from all
-trusted text: they are summed by n-gram over the cluster, and the count tables
-of n-grams and of their contexts are joined by context.  Documents that are
-more perplexing than nearly all trusted text of their language are rejected.
+An interpolated modified Kneser-Ney model predicts each character from those
+before it, whatever its script.  Counts and probabilities are tables keyed by
+n-gram, spread over the cluster; they grow with the text and are never gathered.
+The n-grams of each block of documents are listed once, joined with the counts,
+and come back to the block's documents with their probabilities.  Documents that
+are more perplexing than nearly all trusted text of their language are rejected.
 """
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.stored import stored
 from tessera.llm.tokens import text_batches
 
-ALPHABET = 48
-ORDER = 4
-_MARKS = ".,;:!?'\"-"
-_SPACE, _DIGIT, _UPPER, _OTHER_MARK, _FIRST_MARK = 26, 27, 28, 29, 30
-_FIRST_LETTER = _FIRST_MARK + len(_MARKS)
-
-
-@functools.lru_cache(maxsize=1)
-def symbol_table() -> np.ndarray:
-    """Symbol of each character: a-z, white space, digits, capitals, common
-    marks and other marks; letters beyond a-z share the symbols that are left.
-    Characters above U+FFFF count as the last entry."""
-    def symbol(code: int) -> int:
-        char = chr(code)
-        if "a" <= char <= "z":
-            return code - ord("a")
-        if char.isspace():
-            return _SPACE
-        if char in _MARKS:
-            return _FIRST_MARK + _MARKS.index(char)
-        if char.isdigit():
-            return _DIGIT
-        if char.isupper():
-            return _UPPER
-        return _FIRST_LETTER + code % (ALPHABET - _FIRST_LETTER) if char.isalpha() else _OTHER_MARK
-
-    return np.array([symbol(code) for code in range(0x10000)], dtype=np.int32)
-
-
-def ngram_cells(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each n-gram in each text, one after the other, and the
-    count per text.  Texts begin and end with white space."""
+ORDER = 5
+#: Text that one task scores, and consecutive rows that stay together.
+BLOCK_BYTES, BLOCK_ROWS = 128 << 20, 500
+_PLACE = ["_file", "_row"]
+_STREAM = "block long, side boolean, number long, gram string, chance double, unseen double, texts binary"
+
+
+def _located(docs: DataFrame) -> DataFrame:
+    """Each document as a struct, and its place: a hash of its ``_file`` and its
+    ``_row`` there.  A table that is not read straight from files is written to
+    the shared folder first."""
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        return docs.select(F.struct("*").alias("document"), *place)
+    except AnalysisException:
+        return stored(docs, "documents").select(F.struct("*").alias("document"), *place)
+
+
+def _in_blocks(located: DataFrame) -> DataFrame:
+    """Deal runs of documents to blocks of about ``BLOCK_BYTES`` of text."""
+    size = located.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return located.withColumn("_block", F.pmod(F.xxhash64("_file", F.floor(F.col("_row") / BLOCK_ROWS)), F.lit(1 + size // BLOCK_BYTES)))
+
+
+class Codes:
+    """Finds codes among distinct ones: most by a table over their first bits,
+    the others by tables over odd multiples of them."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self.shift, self.tables = codes, np.uint64(61 - len(codes).bit_length()), []
+
+    def _at(self, wanted: np.ndarray, step: int) -> np.ndarray:
+        factor = np.uint64(2 * step * 0x2545F491 + 1)
+        if step == len(self.tables):
+            table = np.zeros(1 << (64 - int(self.shift)), dtype=np.int32)
+            table[self.codes * factor >> self.shift] = np.arange(len(self.codes))
+            self.tables.append(table)
+        return self.tables[step][wanted * factor >> self.shift]
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each of ``wanted``, which all are among the codes, stands."""
+        found = self._at(wanted, 0)
+        left, step = np.flatnonzero(self.codes[found] != wanted), 1
+        while len(left):
+            found[left] = self._at(wanted[left], step)
+            left, step = left[self.codes[found[left]] != wanted[left]], step + 1
+        return found
+
+    def occurrences(self, text: np.ndarray) -> np.ndarray:
+        """A place in ``text`` for each of the codes, which all occur there."""
+        places, missing, step = np.full(len(self.codes), -1), len(self.codes), 0
+        while missing:
+            at = self._at(text, step)
+            hits = np.flatnonzero(self.codes[at] == text)
+            places[at[hits]] = hits
+            missing, step = np.count_nonzero(places < 0), step + 1
+        return places
+
+
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, in ascending order, and how often it occurs."""
+    codes = np.sort(codes)
+    edges = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, dtype=np.int64)
+    return codes[edges], np.diff(np.append(edges, len(codes)))
+
+
+def ngram_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of all texts: a 64-bit code for each, where it starts among
+    the code points of the padded texts, and how many each text has.  Texts begin
+    and end with white space, and no n-gram spans two of them."""
     before = " " * (ORDER - 1)
-    padded = [before + (text or "") + " " for text in texts]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    symbols = symbol_table()[np.minimum(codes, 0xFFFF)]
-    cells = symbols[:-ORDER + 1].copy()
-    for i in range(1, ORDER):
-        cells *= ALPHABET
-        cells += symbols[i:len(symbols) - ORDER + 1 + i]
-    sizes = np.array([len(text) for text in padded])
-    ends = np.cumsum(sizes)
-    # Drop the n-grams that would reach over the end of a text.
-    inside = np.ones(len(symbols), dtype=bool)
-    for i in range(1, ORDER):
-        inside[ends - i] = False
-    return cells[inside[:len(cells)]], sizes - ORDER + 1
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``cell, n``: how often each n-gram occurs in column ``text``."""
-
-    def counted(batches):
+    padded = "".join([f"{before}{text} " for text in texts])
+    points = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    sizes = np.array([len(text) + 1 for text in texts])
+    starts = np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), sizes)
+    return code_of([points[i:len(points) - ORDER + 1 + i] for i in range(ORDER)])[starts], starts, sizes
+
+
+def code_of(characters: list[np.ndarray]) -> np.ndarray:
+    """A code for each n-gram, given all first characters, all second ones and so
+    on; mixed so that different n-grams differ."""
+    codes = np.zeros(len(characters[0]), dtype=np.uint64)
+    for own in characters:
+        codes ^= own
+        codes *= np.uint64(0x9E3779B97F4A7C15)
+        codes ^= codes >> np.uint64(29)
+    return codes
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Documents as compressed batches, so that little is moved when a block's
+    documents meet its n-grams."""
+
+    def packed(batches):
         import pyarrow as pa
 
-        totals = np.zeros(ALPHABET ** ORDER, dtype=np.int64)
         for batch in text_batches(batches, "text"):
-            cells, _ = ngram_cells(batch.column("text").to_pylist())
-            totals += np.bincount(cells, minlength=len(totals))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["cell", "n"])
+            blocks = batch.column("_block").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(batch)]
+            for start, end in zip(edges, edges[1:]):
+                out = pa.BufferOutputStream()
+                options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+                with pa.ipc.new_stream(out, batch.schema, options=options) as file:
+                    file.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_pydict({
+                    "block": [int(blocks[start])], "side": [False], "number": pa.array([None], pa.int64()), "gram": pa.array([None], pa.string()),
+                    "chance": pa.array([None], pa.float64()), "unseen": pa.array([None], pa.float64()), "texts": pa.array([out.getvalue().to_pybytes()], pa.binary())})
+
+    return docs.select("_block", F.xxhash64(*_PLACE).alias("_key"), *_PLACE, F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(packed, _STREAM)
+
+
+def _beside(docs: DataFrame, side: DataFrame, work, schema: str) -> DataFrame:
+    """Run ``work(blocks)`` where each block's documents stream past its rows of
+    ``side``.  ``blocks`` yields for each block its side rows, as an Arrow table,
+    and an iterator of its documents' batches."""
+    columns = [F.col(f"`{name}`") if name in side.columns else F.lit(None).cast(kind).alias(name)
+               for name, kind in (field.split() for field in _STREAM.split(", ")) if name != "side"]
+    side = side.select(columns[0], F.lit(True).alias("side"), *columns[1:])
+
+    def run(batches):
+        import itertools
+
+        import pyarrow as pa
+
+        def parts():
+            for batch in batches:
+                keys = np.stack([batch.column("block").to_numpy(), batch.column("side").to_numpy(zero_copy_only=False)], axis=1)
+                edges = [0, *(np.flatnonzero((np.diff(keys, axis=0) != 0).any(axis=1)) + 1), len(batch)]
+                for start, end in zip(edges, edges[1:]):
+                    if end > start:
+                        yield int(keys[start, 0]), bool(keys[start, 1]), batch.slice(start, end - start)
+
+        def blocks():
+            for _, own in itertools.groupby(parts(), key=lambda part: part[0]):
+                known, first = [], None
+                for _, is_side, part in own:
+                    if not is_side:
+                        first = part
+                        break
+                    known.append(part)
+                rest = itertools.chain([] if first is None else [first], (part for _, _, part in own))
+                yield known, (batch for part in rest for blob in part.column("texts") for batch in pa.ipc.open_stream(blob.as_buffer()))
+
+        yield from work(blocks())
+
+    # Side rows come first, as false sorts before true in the reverse order.
+    return side.unionByName(_packed(docs)).repartition("block").sortWithinPartitions("block", F.desc("side")).mapInArrow(run, schema)
 
-    return (texts.select(F.col("text").cast("string")).mapInArrow(counted, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")))
+
+def block_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``block, gram, n``: every n-gram in each block of documents, and how often
+    it occurs in those that ``trusted`` names by their place."""
+
+    def listed(blocks):
+        import pyarrow as pa
+
+        for known, batches in blocks:
+            keys = np.concatenate([part.column("number").to_numpy() for part in known]) if known else []
+            seen, grams, counted, block = np.zeros(0, dtype=np.uint64), [], [], None
+            for batch in batches:
+                block = batch.column("_block")[0].as_py()
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                codes, starts, sizes = ngram_codes(texts)
+                good = np.isin(batch.column("_key").to_numpy(), keys)
+                counted.append(distinct(codes[np.repeat(good, sizes)]))
+                found, _ = distinct(codes)
+                new = found[~np.isin(found, seen, assume_unique=True)]
+                padded = "".join([" " * (ORDER - 1) + text + " " for text in texts])
+                grams += [(new, [padded[at:at + ORDER] for at in starts[Codes(new).occurrences(codes)].tolist()])]
+                seen = np.sort(np.concatenate([seen, new]))
+            if len(seen):
+                counts = np.zeros(len(seen), dtype=np.int64)
+                for codes, n in counted:
+                    counts[np.searchsorted(seen, codes)] += n
+                for codes, strings in grams:
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(codes), pa.int64()), "gram": pa.array(strings, pa.string()),
+                                                      "n": counts[np.searchsorted(seen, codes)]})
+
+    return _beside(docs, trusted, listed, "block long, gram string, n long")
 
 
 def discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
@@ -96,74 +209,119 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(raw, 1)]
 
 
-def fit_model(trusted: DataFrame) -> np.ndarray:
-    """Log-probability of the last character of every possible n-gram, fitted
-    on column ``text`` of ``trusted``.  Without text all are equal."""
-    counts = count_ngrams(trusted).withColumn("level", F.lit(ORDER)).persist()
-    levels, upper = counts, counts
-    for level in range(ORDER - 1, 0, -1):
-        # Lower orders count in how many different contexts an n-gram occurs.
-        upper = upper.groupBy((F.col("cell") % ALPHABET ** level).alias("cell")).agg(
-            F.count("*").alias("n")).withColumn("level", F.lit(level))
-        levels = levels.unionByName(upper)
+def ngram_chances(grams: DataFrame) -> DataFrame:
+    """``gram, chance, unseen``: the log-probability of the last character of each
+    n-gram in ``grams`` after the others, under a model of the counts ``n``, and
+    what it would be if the n-gram had occurred once less.
+
+    Shorter n-grams count in how many different contexts they occur.  Each level
+    gives part of its probability to the level below, and the lowest to all
+    characters alike, one of them for those never seen."""
+    counts = grams.filter("n > 0").groupBy("gram").agg(F.sum("n").alias("n"))
+    levels = [counts]
+    for _ in range(ORDER - 1):
+        levels.append(levels[-1].groupBy(F.substring("gram", 2, ORDER).alias("gram")).agg(F.count("*").alias("n")))
+    seen = levels[0].withColumn("level", F.lit(ORDER))
+    for below, level in enumerate(levels[1:], 1):
+        seen = seen.unionByName(level.withColumn("level", F.lit(ORDER - below)))
+    seen = stored(seen, "ngram-counts")
     of_count = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    cuts = {r["level"]: discounts(r["n1"], r["n2"], r["n3"], r["n4"]) for r in levels.groupBy("level").agg(*of_count).collect()}
-    if not cuts:
-        counts.unpersist()
-        return np.full(ALPHABET ** ORDER, -np.log(ALPHABET), dtype=np.float32)
-
-    def cut(index: int) -> Column:
-        return F.element_at(F.create_map(*(F.lit(x) for level, own in cuts.items() for x in (level, own[index]))), F.col("level"))
-
-    discount = F.when(F.col("n") == 1, cut(0)).when(F.col("n") == 2, cut(1)).otherwise(cut(2))
-    levels = levels.withColumn("context", F.floor(F.col("cell") / ALPHABET)).withColumn("discount", discount)
-    contexts = levels.groupBy("level", "context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-    joined = levels.join(contexts, ["level", "context"]).select(
-        "level", "cell", "context", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"),
-        (F.col("freed") / F.col("total")).alias("left"))
-    # At most one row per n-gram of the fixed alphabet.
-    rows = joined.toArrow()
-    counts.unpersist()
-    level, cell, context, own, left = (rows.column(i).to_numpy() for i in range(5))
-    chance = np.full(1, 1 / ALPHABET)
-    for k in range(1, ORDER + 1):
-        here = level == k
-        passed = np.ones(ALPHABET ** (k - 1))
-        passed[context[here]] = left[here]
-        lower = np.repeat(chance, ALPHABET) if k == 1 else np.tile(chance, ALPHABET)
-        chance = np.repeat(passed, ALPHABET) * lower
-        chance[cell[here]] += own[here]
-    return np.log(chance).astype(np.float32)
-
-
-def perplexity(model: np.ndarray, docs: DataFrame) -> Column:
-    """Per-character perplexity of column ``text`` under ``model``; null for
-    null and empty texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        logs, values = shared.value, []
-        for part in _parts(texts.tolist()):
-            cells, sizes = ngram_cells(part)
-            totals = np.add.reduceat(logs[cells].astype(np.float64), np.cumsum(sizes) - sizes)
-            values += [value if text else None for text, value in zip(part, np.exp(-totals / sizes))]
-        return pd.Series(values, dtype="float64")
-
-    return scored(F.col("text").cast("string"))
-
-
-def _parts(texts: list[str | None], chars: int = 4_000_000):
-    """Runs of ``texts`` of about ``chars`` characters at most."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text or "") > chars:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text or "")
-    if part:
-        yield part
+    # One row per length of n-grams.
+    cuts = {r["level"]: (discounts(r["n1"], r["n2"], r["n3"], r["n4"]), r["size"])
+            for r in seen.groupBy("level").agg(F.count("*").alias("size"), *of_count).collect()}
+    characters = 1 + (cuts[1][1] if cuts else 0)
+    chances = None
+    for level in range(1, ORDER + 1):
+        cut = cuts.get(level, ([0.5, 0.75, 0.9], 0))[0]
+        context = F.substring("gram", 1, level - 1)
+
+        def discount(n: Column) -> Column:
+            return F.when(n < 1, 0.0).when(n == 1, cut[0]).when(n == 2, cut[1]).otherwise(cut[2])
+
+        own = seen.filter(F.col("level") == level).select("gram", context.alias("context"), "n", discount(F.col("n")).alias("cut"))
+        around = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
+        wanted = grams.select(F.substring("gram", ORDER + 1 - level, level).alias("gram")).distinct().withColumn("context", context)
+        found = wanted.join(own.select("gram", "n", "cut"), "gram", "left").join(around, "context", "left")
+        if chances is None:
+            found = found.withColumns({"lower": F.lit(1 / characters), "lower_unseen": F.lit(1 / characters)})
+        else:
+            found = found.withColumn("shorter", F.substring("gram", 2, ORDER)).join(chances.select(
+                F.col("gram").alias("shorter"), F.col("chance").alias("lower"), F.col("unseen").alias("lower_unseen")), "shorter")
+        share = F.coalesce((F.col("n") - F.col("cut")) / F.col("total"), F.lit(0.0))
+        chance = share + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")
+        # An n-gram seen once leaves its contexts, too, if it goes.
+        below = F.when(F.col("n") == 1, F.col("lower_unseen")).otherwise(F.col("lower"))
+        less, left = F.col("n") - 1, F.col("total") - 1
+        freed = F.col("freed") - F.col("cut") + discount(less)
+        unseen = F.when(F.col("n").isNull(), chance).when(left == 0, below).otherwise((less - discount(less) + freed * below) / left)
+        chances = found.select("gram", chance.alias("chance"), unseen.alias("unseen"))
+    return chances.select("gram", F.log("chance").alias("chance"), F.log("unseen").alias("unseen"))
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per-character perplexity of each document with text under a model of the
+    trusted ones: ``_file, _row, doc_id, lang, size, perplexity``.  Both tables
+    name documents by block and place.
+
+    The model knows the trusted documents.  To make them comparable with others,
+    each of their n-grams counts as though it had occurred once less."""
+
+    def scored(blocks):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for known, batches in blocks:
+            if not known:
+                continue
+            side = pa.Table.from_batches(known)
+            is_gram = side.column("gram").is_valid()
+            keys, side = side.filter(pc.invert(is_gram)).column("number").to_numpy(), side.filter(is_gram)
+            points = np.frombuffer("".join(side.column("gram").to_pylist()).encode("utf-32-le"), dtype="<u4")
+            codes = code_of(list(points.reshape(-1, ORDER).T))
+            chances, unseen = (side.column(name).to_numpy() for name in ("chance", "unseen"))
+            order = np.argsort(codes)
+            codes, chances, unseen = Codes(codes[order]), chances[order], unseen[order]
+            for batch in batches:
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                own, _, sizes = ngram_codes(texts)
+                at, firsts = codes.find(own), np.cumsum(sizes) - sizes
+                trained = np.isin(batch.column("_key").to_numpy(), keys)
+                totals = np.where(trained, np.add.reduceat(unseen[at], firsts), np.add.reduceat(chances[at], firsts))
+                values = [value if text else None for text, value in zip(texts, np.exp(-totals / sizes).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name) for name in (*_PLACE, "doc_id", "lang")), pa.array(sizes - 1, pa.int64()), pa.array(values, pa.float64())],
+                    names=[*_PLACE, "doc_id", "lang", "size", "perplexity"])
+
+    keys = trusted.select(F.col("_block").alias("block"), F.xxhash64(*_PLACE).alias("number"))
+    grams = stored(block_ngrams(docs, keys), "block-ngrams")
+    side = grams.select("block", "gram").join(ngram_chances(grams), "gram").unionByName(keys, allowMissingColumns=True)
+    return _beside(docs, side, scored, "_file long, _row long, doc_id long, lang string, size long, perplexity double")
+
+
+def _judged(located: DataFrame, trusted: DataFrame, quantile: float) -> DataFrame:
+    ids = trusted.select(F.col("doc_id").cast("long")).distinct()
+    docs = _in_blocks(located.select("document.doc_id", "document.lang", "document.text", *_PLACE))
+    known = stored(docs.select("_block", *_PLACE, F.col("doc_id").cast("long").alias("doc_id"))
+                   .join(ids, "doc_id", "left_semi").drop("doc_id"), "trusted-places")
+    scores = stored(perplexities(docs, known), "perplexities")
+    name = F.coalesce("lang", F.lit(""))
+    known = scores.join(known, _PLACE, "left_semi").filter("perplexity IS NOT NULL").withColumn("name", name)
+
+    def excess(median: str) -> Column:
+        return (F.log("perplexity") - F.col(median)) * F.sqrt("size")
+
+    # Each language's row and, under a null name, that of all together.
+    middle = known.rollup("name").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("median"))
+    limits = (known.join(middle.filter("name IS NOT NULL"), "name").rollup("name")
+              .agg(F.percentile_approx(excess("median"), quantile, 10_000).alias("most")))
+    bounds = stored(middle.join(limits, middle["name"].eqNullSafe(limits["name"])).select(middle["name"], "median", "most"),
+                    "perplexity-limits")
+    overall = bounds.filter("name IS NULL").select(F.col("median").alias("any_median"), F.col("most").alias("any_most")).first()
+    any_median, any_most = overall or (0.0, float("inf"))
+    judged = scores.withColumn("name", name).join(bounds.filter("name IS NOT NULL"), "name", "left").withColumns(
+        {"median": F.coalesce("median", F.lit(any_median)), "most": F.coalesce("most", F.lit(any_most))})
+    accepted = F.col("perplexity").isNotNull() & (excess("median") <= F.col("most"))
+    return judged.select(*_PLACE, "doc_id", "lang", "perplexity", accepted.alias("accepted"))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
@@ -178,30 +336,18 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999)
     texts vary more.  A language without trusted text gets the limits of all
     languages together, and a null language is one of its own.  Null and empty
     texts have no perplexity and are rejected; without any trusted text all
-    others are accepted.  Repeated rows get a row each.
+    others are accepted.  The perplexity of trusted documents leaves out what they
+    add to the model themselves.  Repeated rows, and rows that share an id or lack one,
+    get a row each, judged by their own text.
 
     Returns ``doc_id, lang, perplexity, accepted``.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    trusted = trusted.select(F.col("doc_id").cast("long")).distinct()
-    model = fit_model(docs.join(trusted, "doc_id", "left_semi"))
-    scores = stored(docs.select("doc_id", "lang", F.length("text").alias("size"),
-                                perplexity(model, docs).alias("perplexity")), "perplexities")
-    name = F.coalesce("lang", F.lit(""))
-    known = scores.join(trusted, "doc_id", "left_semi").filter("perplexity IS NOT NULL").withColumn("name", name)
+    return _judged(_located(docs), trusted, quantile).drop(*_PLACE)
 
-    def excess(median: str) -> Column:
-        return (F.log("perplexity") - F.col(median)) * F.sqrt("size")
 
-    # Each language's row and, under a null name, that of all together.
-    middle = known.rollup("name").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("median"))
-    limits = (known.join(middle.filter("name IS NOT NULL"), "name").rollup("name")
-              .agg(F.percentile_approx(excess("median"), quantile, 10_000).alias("most")))
-    bounds = stored(middle.join(limits, middle["name"].eqNullSafe(limits["name"])).select(middle["name"], "median", "most"),
-                    "perplexity-limits")
-    overall = bounds.filter("name IS NULL").select(F.col("median").alias("any_median"), F.col("most").alias("any_most")).first()
-    any_median, any_most = overall or (0.0, float("inf"))
-    judged = scores.withColumn("name", name).join(bounds.filter("name IS NOT NULL"), "name", "left").withColumns(
-        {"median": F.coalesce("median", F.lit(any_median)), "most": F.coalesce("most", F.lit(any_most))})
-    accepted = F.col("perplexity").isNotNull() & (excess("median") <= F.col("most"))
-    return judged.select("doc_id", "lang", "perplexity", accepted.alias("accepted"))
+def drop_poor(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
+    """The documents that :func:`judge_quality` accepts, with all their columns.
+    Each row stands for itself, also where ids are null or repeated."""
+    located = _located(docs)
+    poor = _judged(located, trusted, quantile).filter("NOT accepted").select(*_PLACE)
+    return located.join(poor, _PLACE, "left_anti").select("document.*")

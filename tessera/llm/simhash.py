@@ -113,3 +113,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     named = nodes.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each group that :func:`near_duplicates` finds, with all
+    its columns.  Rows are told apart by a number of their own, so ids may be null
+    or repeated."""
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("number"))
+    return numbered.join(copies, "number", "left_anti").select("document.*")

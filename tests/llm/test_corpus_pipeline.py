@@ -1,6 +1,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tessera.llm import jobs
 from tessera.llm.stored import stored
@@ -32,6 +34,21 @@ def test_stages_take_empty_tables(spark, data_dir):
         assert stage(spark, none, folder).collect() == []
 
 
+def test_stages_take_odd_rows_and_columns_of_any_name(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    plain = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["mix", "probability", "drawn", "place", "_place", "_file", "_row", "_block", "document", "number", "component_id", "chance", "cell"]
+    docs = plain.withColumns({name: F.col("doc_id") for name in names})
+    # A third of the ids are null, and the others there twice.
+    docs = stored(docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") - F.col("doc_id") % 3 + 1)), "odd")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stored(stage(spark, docs, folder), "stage")
+        assert out.columns == docs.columns and out.exceptAll(docs).isEmpty(), name
+        assert 0 < out.count() <= docs.count() and (name == "mixture" or out.filter("doc_id IS NULL").count() > 10)
+        if name == "exact copies":
+            assert out.count() == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
+
+
 def test_jobs_return_a_row_per_document(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     ids = {r[0] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}

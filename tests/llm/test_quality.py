@@ -2,18 +2,21 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
+import pytest
 
 from tessera.llm import quality
 
 
-def plain_model(texts):
-    """Modified Kneser-Ney written out over dictionaries."""
-    k, n = quality.ALPHABET, quality.ORDER
-    counts = {n: Counter()}
-    for text in texts:
-        symbols = [int(quality.symbol_table()[ord(c)]) for c in " " * (n - 1) + text + " "]
-        counts[n].update(tuple(symbols[i:i + n]) for i in range(len(symbols) - n + 1))
+def plain_perplexity(texts):
+    """Modified Kneser-Ney written out over dictionaries: the perplexity of any
+    text under a model of ``texts``."""
+    n = quality.ORDER
+
+    def grams(text):
+        padded = " " * (n - 1) + text + " "
+        return [padded[i:i + n] for i in range(len(text) + 1)]
+
+    counts = {n: Counter(gram for text in texts for gram in grams(text))}
     for level in range(n - 1, 0, -1):
         counts[level] = Counter(gram[1:] for gram in counts[level + 1])
     cuts = {level: quality.discounts(*(sum(v == c for v in own.values()) for c in (1, 2, 3, 4))) for level, own in counts.items()}
@@ -23,37 +26,75 @@ def plain_model(texts):
             total, freed = around.get(gram[:-1], (0, 0))
             around[gram[:-1]] = (total + count, freed + cuts[level][min(count, 3) - 1])
 
-    def chance(gram):
+    def chance(gram, less):
+        """``less`` takes away one occurrence, and with the last one the n-gram."""
         if not gram:
-            return 1 / k
-        lower = chance(gram[1:])
+            return 1 / (1 + len(counts[1]))
+        level, count = len(gram), counts[len(gram)][gram]
+        lower = chance(gram[1:], less and count == 1)
         if gram[:-1] not in around:
             return lower
         total, freed = around[gram[:-1]]
-        count = counts[len(gram)][gram]
-        return (count - cuts[len(gram)][min(count, 3) - 1] if count else 0) / total + freed / total * lower
+        if less:
+            freed += (cuts[level][min(count - 1, 3) - 1] if count > 1 else 0) - cuts[level][min(count, 3) - 1]
+            total, count = total - 1, count - 1
+        return ((count - cuts[level][min(count, 3) - 1] if count else 0) + freed * lower) / total if total else lower
+
+    def perplexity(text, trained):
+        return math.exp(-sum(math.log(chance(gram, trained)) for gram in grams(text)) / (len(text) + 1)) if text else None
 
-    return chance
+    return perplexity
 
 
-def test_model_equals_the_formula_and_sums_to_one(spark):
+def test_perplexities_equal_the_formula(spark):
     made = random.Random(1)
-    texts = ["".join(made.choice("abcde fgh.É1") for _ in range(made.randrange(60))) for _ in range(40)]
-    model = quality.fit_model(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
-    chance = plain_model(texts)
-    k = quality.ALPHABET
-    sums = np.exp(model.reshape(-1, k).astype(np.float64)).sum(axis=1)
-    assert abs(sums - 1).max() < 1e-5
-    for _ in range(400):
-        gram = tuple(made.choice([0, 1, 2, 26, 28, 40, 47]) for _ in range(quality.ORDER))
-        cell = sum(s * k ** i for i, s in enumerate(reversed(gram)))
-        assert math.isclose(model[cell], math.log(chance(gram)), abs_tol=1e-5)
-
-
-def test_texts_do_not_run_into_each_other():
-    apart = [quality.ngram_cells([t])[0].tolist() for t in ("ab", "", "c d")]
-    cells, sizes = quality.ngram_cells(["ab", None, "c d"])
-    assert cells.tolist() == sum(apart, []) and sizes.tolist() == [len(a) for a in apart] == [3, 1, 4]
+    letters = "abcde fgh.É1 \n日本語"
+    texts = ["".join(made.choice(letters) for _ in range(made.randrange(60))) for _ in range(60)]
+    texts += ["Привет мир", "😀 x", "never seen: ŽŽŽ", None, "", texts[0]]
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    got = {r["doc_id"]: r["perplexity"] for r in quality.judge_quality(docs, docs.filter("doc_id % 2 = 0")).collect()}
+    want = plain_perplexity([t or "" for t in texts[::2]])
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        assert got[i] == (pytest.approx(want(text, i % 2 == 0), rel=1e-9) if text else None)
+
+
+def test_limits_follow_each_language(spark):
+    made = random.Random(7)
+    rows = [(i, " ".join(made.choice(words) for _ in range(made.randrange(3, 40))), lang)
+            for lang, words in (("de", ["und", "der", "Fluss"]), ("ru", ["река", "камень", "мост", "вода"]), (None, ["a", "b"])) for i in range(60)]
+    rows = [(n, text, lang) for n, (_, text, lang) in enumerate(rows)] + [(500, "der und der Fluss und", "xx"), (501, "qq zz", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(2)
+    trusted = docs.filter("doc_id % 3 = 0")
+    perplexity = plain_perplexity([text for i, text, _ in rows if i % 3 == 0])
+    scores = {i: (math.log(perplexity(text, i % 3 == 0)), math.sqrt(len(text)), lang) for i, text, lang in rows}
+
+    def limits(names):
+        # Percentiles as Spark takes them: the smallest value with that share at or below it.
+        def percentile(values, share):
+            return sorted(values)[max(0, math.ceil(share * len(values)) - 1)]
+
+        known = [scores[i] for i in scores if i % 3 == 0 and scores[i][2] in names]
+        medians = {lang: percentile([v for v, _, l in known if l == lang], 0.5) for lang in {l for _, _, l in known}}
+        middle = percentile([v for v, _, _ in known], 0.5)
+        return middle, percentile([(v - medians[lang]) * size for v, size, lang in known], 0.9)
+
+    got = {r["doc_id"]: r["accepted"] for r in quality.judge_quality(docs, trusted, quantile=0.9).collect()}
+    for i, (value, size, lang) in scores.items():
+        middle, most = limits([lang] if lang != "xx" else ["de", "ru", None])
+        assert got[i] == ((value - middle) * size <= most + 1e-9), i
+    assert not got[501] and 0 < sum(not ok for ok in got.values()) < 40
+
+
+def test_each_row_is_judged_by_itself(spark):
+    good = "the river runs over the stone and down the river "
+    rows = [(None, good * 3, "en"), (None, "@@## XX" * 9, "en"), (7, good, "en"), (7, "ZZ99$$" * 9, "en"), (None, None, "en")]
+    rows += [(i, good * (i % 5 + 1), "en") for i in range(10, 60)]
+    docs = spark.createDataFrame([(*r, i, "x") for i, r in enumerate(rows)], "doc_id long, text string, lang string, _n int, perplexity string")
+    kept = quality.drop_poor(docs, docs.filter("doc_id >= 10"))
+    assert kept.columns == docs.columns
+    assert sorted(r["_n"] for r in kept.collect()) == [0, 2, *range(5, 55)]
 
 
 def test_odd_text_is_rejected_and_plain_text_kept(spark):
