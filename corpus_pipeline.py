@@ -8,27 +8,23 @@ is left is packed into training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import drop_exact_copies
-from tessera.llm.jobs import mixed
+from tessera.llm.jobs import corpus_margins, word_number
+from tessera.llm.mixing import draw_documents
 from tessera.llm.packing import pack_documents
-from tessera.llm.quality import judge_quality
-from tessera.llm.simhash import near_duplicates
+from tessera.llm.quality import drop_poor
+from tessera.llm.simhash import drop_near_duplicates
 from tessera.llm.stored import stored
 from tessera.llm.tokens import tokenizer_file
 from tessera.storage import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = dropped.select(F.col("doc_id").alias("_dropped"))
-    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
-
-
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model of text labelled good finds odd."""
-    good = read_table(spark, sf_dir, "labels").filter("quality = 1")
-    return _without(docs, judge_quality(docs, good).filter("NOT accepted"))
+    """Drop documents that a model of text labelled good finds odd, null and
+    empty ones among them.  Each row is judged by its own text, also where ids are
+    null or repeated."""
+    return drop_poor(docs, read_table(spark, sf_dir, "labels").filter("quality = 1"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +33,15 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep that with the smallest id."""
-    return _without(docs, near_duplicates(docs, shingle_words=3, max_bits=3).filter("doc_id <> component_id"))
+    """Of each group of near copies, keep one document.  Rows with null or
+    repeated ids are compared like any other."""
+    return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics have their target
     shares."""
-    return mixed(docs).filter("drawn").select(*docs.columns)
+    return draw_documents(docs, corpus_margins(), word_number())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
