@@ -21,6 +21,8 @@ from tessera.llm.tokens import text_batches
 ORDER = 5
 #: Text that one task scores, and consecutive rows that stay together.
 BLOCK_BYTES, BLOCK_ROWS = 128 << 20, 500
+#: Text whose n-grams are worked out at once.
+BATCH_CHARS = 1_000_000
 _PLACE = ["_file", "_row"]
 _STREAM = "block long, side boolean, number long, gram string, chance double, unseen double, texts binary"
 
@@ -114,7 +116,7 @@ def _packed(docs: DataFrame) -> DataFrame:
     def packed(batches):
         import pyarrow as pa
 
-        for batch in text_batches(batches, "text"):
+        for batch in text_batches(batches, "text", BATCH_CHARS):
             blocks = batch.column("_block").to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(batch)]
             for start, end in zip(edges, edges[1:]):
@@ -273,10 +275,12 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         for known, batches in blocks:
             if not known:
                 continue
-            side = pa.Table.from_batches(known)
+            side = pa.Table.from_batches(known).select(["number", "gram", "chance", "unseen"])
+            known.clear()
             is_gram = side.column("gram").is_valid()
             keys, side = side.filter(pc.invert(is_gram)).column("number").to_numpy(), side.filter(is_gram)
-            points = np.frombuffer("".join(side.column("gram").to_pylist()).encode("utf-32-le"), dtype="<u4")
+            joined = "".join([gram for part in side.column("gram").chunks for gram in part.to_pylist()])
+            points = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
             codes = code_of(list(points.reshape(-1, ORDER).T))
             chances, unseen = (side.column(name).to_numpy() for name in ("chance", "unseen"))
             order = np.argsort(codes)
