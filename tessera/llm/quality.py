@@ -20,9 +20,9 @@ from tessera.llm.tokens import text_batches
 
 ORDER = 5
 #: Text that one task scores, and consecutive rows that stay together.
-BLOCK_BYTES, BLOCK_ROWS = 128 << 20, 500
+BLOCK_BYTES, BLOCK_ROWS = 64 << 20, 500
 #: Text whose n-grams are worked out at once.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 _PLACE = ["_file", "_row"]
 _STREAM = "block long, side boolean, number long, gram string, chance double, unseen double, texts binary"
 
@@ -44,39 +44,35 @@ def _in_blocks(located: DataFrame) -> DataFrame:
     return located.withColumn("_block", F.pmod(F.xxhash64("_file", F.floor(F.col("_row") / BLOCK_ROWS)), F.lit(1 + size // BLOCK_BYTES)))
 
 
-class Codes:
-    """Finds codes among distinct ones: most by a table over their first bits,
-    the others by tables over odd multiples of them."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes, self.shift, self.tables = codes, np.uint64(61 - len(codes).bit_length()), []
-
-    def _at(self, wanted: np.ndarray, step: int) -> np.ndarray:
-        factor = np.uint64(2 * step * 0x2545F491 + 1)
-        if step == len(self.tables):
-            table = np.zeros(1 << (64 - int(self.shift)), dtype=np.int32)
-            table[self.codes * factor >> self.shift] = np.arange(len(self.codes))
-            self.tables.append(table)
-        return self.tables[step][wanted * factor >> self.shift]
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Where each of ``wanted``, which all are among the codes, stands."""
-        found = self._at(wanted, 0)
-        left, step = np.flatnonzero(self.codes[found] != wanted), 1
-        while len(left):
-            found[left] = self._at(wanted[left], step)
-            left, step = left[self.codes[found[left]] != wanted[left]], step + 1
-        return found
-
-    def occurrences(self, text: np.ndarray) -> np.ndarray:
-        """A place in ``text`` for each of the codes, which all occur there."""
-        places, missing, step = np.full(len(self.codes), -1), len(self.codes), 0
-        while missing:
-            at = self._at(text, step)
-            hits = np.flatnonzero(self.codes[at] == text)
-            places[at[hits]] = hits
-            missing, step = np.count_nonzero(places < 0), step + 1
-        return places
+def find_codes(codes: np.ndarray, table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted``, which all occur, stands among the ascending
+    ``codes``: mostly where their ``first_bits`` table says."""
+    found = table[wanted >> np.uint64(64 - len(table).bit_length() + 1)]
+    wrong = np.flatnonzero(codes[found] != wanted)
+    found[wrong] = np.searchsorted(codes, wanted[wrong])
+    return found
+
+
+def first_bits(codes: np.ndarray, factor: int = 1) -> np.ndarray:
+    """A table from the first bits of codes (times an odd ``factor``) to a place
+    where they stand."""
+    bits = len(codes).bit_length() + 2
+    table = np.zeros(1 << bits, dtype=np.int32)
+    table[codes * np.uint64(factor) >> np.uint64(64 - bits)] = np.arange(len(codes))
+    return table
+
+
+def occurrences(codes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A place in ``text`` for each of ``codes``, which are distinct and all occur
+    there.  Codes that share their first bits are told apart by those of a multiple."""
+    places, factor = np.full(len(codes), -1), 1
+    while (places < 0).any():
+        table = first_bits(codes, factor)
+        at = table[text * np.uint64(factor) >> np.uint64(64 - len(table).bit_length() + 1)]
+        hits = np.flatnonzero(codes[at] == text)
+        places[at[hits]] = hits
+        factor += 0x4A8BE922
+    return places
 
 
 def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +184,7 @@ def block_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 found, _ = distinct(codes)
                 new = found[~np.isin(found, seen, assume_unique=True)]
                 padded = "".join([" " * (ORDER - 1) + text + " " for text in texts])
-                grams += [(new, [padded[at:at + ORDER] for at in starts[Codes(new).occurrences(codes)].tolist()])]
+                grams += [(new, [padded[at:at + ORDER] for at in starts[occurrences(new, codes)].tolist()])]
                 seen = np.sort(np.concatenate([seen, new]))
             if len(seen):
                 counts = np.zeros(len(seen), dtype=np.int64)
@@ -284,11 +280,12 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             codes = code_of(list(points.reshape(-1, ORDER).T))
             chances, unseen = (side.column(name).to_numpy() for name in ("chance", "unseen"))
             order = np.argsort(codes)
-            codes, chances, unseen = Codes(codes[order]), chances[order], unseen[order]
+            codes, chances, unseen = codes[order], chances[order], unseen[order]
+            table = first_bits(codes)
             for batch in batches:
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 own, _, sizes = ngram_codes(texts)
-                at, firsts = codes.find(own), np.cumsum(sizes) - sizes
+                at, firsts = find_codes(codes, table, own), np.cumsum(sizes) - sizes
                 trained = np.isin(batch.column("_key").to_numpy(), keys)
                 totals = np.where(trained, np.add.reduceat(unseen[at], firsts), np.add.reduceat(chances[at], firsts))
                 values = [value if text else None for text, value in zip(texts, np.exp(-totals / sizes).tolist())]
