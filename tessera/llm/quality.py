@@ -174,25 +174,24 @@ def block_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
         for known, batches in blocks:
             keys = np.concatenate([part.column("number").to_numpy() for part in known]) if known else []
-            seen, grams, counted, block = np.zeros(0, dtype=np.uint64), [], [], None
+            seen, counts, grams, block = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), [], None
             for batch in batches:
                 block = batch.column("_block")[0].as_py()
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 codes, starts, sizes = ngram_codes(texts)
                 good = np.isin(batch.column("_key").to_numpy(), keys)
-                counted.append(distinct(codes[np.repeat(good, sizes)]))
                 found, _ = distinct(codes)
                 new = found[~np.isin(found, seen, assume_unique=True)]
                 padded = "".join([" " * (ORDER - 1) + text + " " for text in texts])
-                grams += [(new, [padded[at:at + ORDER] for at in starts[occurrences(new, codes)].tolist()])]
-                seen = np.sort(np.concatenate([seen, new]))
-            if len(seen):
-                counts = np.zeros(len(seen), dtype=np.int64)
-                for codes, n in counted:
-                    counts[np.searchsorted(seen, codes)] += n
-                for codes, strings in grams:
-                    yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(codes), pa.int64()), "gram": pa.array(strings, pa.string()),
-                                                      "n": counts[np.searchsorted(seen, codes)]})
+                grams.append((new, pa.array([padded[at:at + ORDER] for at in starts[occurrences(new, codes)].tolist()], pa.string())))
+                at = np.searchsorted(seen, new)
+                seen, counts = np.insert(seen, at, new), np.insert(counts, at, 0)
+                own, n = distinct(codes[np.repeat(good, sizes)])
+                counts[np.searchsorted(seen, own)] += n
+            for codes, strings in grams:
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), block)), strings, pa.array(counts[np.searchsorted(seen, codes)])],
+                                                 names=["block", "gram", "n"])
+            pa.default_memory_pool().release_unused()
 
     return _beside(docs, trusted, listed, "block long, gram string, n long")
 
