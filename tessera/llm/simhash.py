@@ -84,13 +84,16 @@ def _key(segment_number: int, place: Column, rest: Column) -> Column:
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """All pairs of different fingerprints at most ``max_bits`` bits apart,
     as ``a, b``.  ``distinct`` holds each fingerprint ``fp`` once, with the id
-    ``node`` that stands for it."""
+    ``node`` that stands for it.
+
+    Each fingerprint has dozens of keys, so a table that looks small enough to
+    broadcast is not; the keys are shuffled whatever the table's size."""
     sides = [distinct.select(F.col("node").alias(name), F.col("fp").alias(f"fp_{name}"),
                              F.explode(_variants(F.col("fp"), max_bits, bit)).alias("key"))
              .select(name, f"fp_{name}", "key.place", "key.rest") for name, bit in (("a", 0), ("b", 1))]
     apart = F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b")))
     whole = F.col("place") % 128 == WHOLE
-    return (sides[0].join(sides[1], ["place", "rest"])
+    return (sides[0].join(sides[1].hint("merge"), ["place", "rest"])
             .filter((apart <= max_bits) & (~whole | (F.col("a") < F.col("b"))))
             .select("a", "b"))
 

@@ -63,6 +63,12 @@ def test_every_link_between_fingerprints_is_found(spark):
         assert {(max(r), min(r)) for r in got} == want
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    nodes = spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fp"))
+    plan = simhash.fingerprint_links(nodes, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_groups_of_near_copies(spark):
     made = random.Random(2)
     base = [f"w{made.randrange(10**6)}" for _ in range(500)]
