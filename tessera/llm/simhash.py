@@ -112,7 +112,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     # Equal fingerprints are one node, so copies never multiply into pairs.
     nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    groups = connected_components(fingerprint_links(nodes, max_bits))
+    # Groups compress so well on disk that their size in memory is misjudged.
+    groups = connected_components(fingerprint_links(nodes, max_bits)).hint("merge")
     named = nodes.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
