@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tessera.operators import models, text
 from tessera.storage import read_table, scratch_dir
 
+#: How far apart two fits on the same rows may put a probability.
+ROUNDING = 1e-6
+
 
 def text_classifier_pipeline(num_features: int = 1000, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
     """Tokenise (lower case, split at whitespace), hash into ``num_features``
@@ -35,12 +38,22 @@ def _snippets(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame,
     return s, s.where(F.col("label").isNotNull()), s.where(F.col("label").isNull())
 
 
-def _count_differences(a: DataFrame, b: DataFrame) -> int:
-    joined = a.alias("a").join(b.alias("b"), "snippet_id", "full")
-    return joined.where(
-        ~F.col("a.probability").eqNullSafe(F.col("b.probability"))
-        | ~F.col("a.prediction").eqNullSafe(F.col("b.prediction"))
-    ).count()
+def _count_differences(rows: DataFrame, a: PipelineModel, b: PipelineModel, within: float = 0.0) -> int:
+    """How many rows two fitted models score differently: probabilities more than
+    ``within`` apart, or other predictions unless the probability is that close to
+    one half.  Each row gets both scores, so ids may repeat or be NULL."""
+    first = _score(a, rows, ("text",)).withColumnsRenamed({"probability": "first", "prediction": "first_prediction"})
+    near = F.abs(F.col("probability") - F.col("first")) <= within
+    even = F.abs(F.col("probability") - 0.5) <= within
+    same = (F.col("probability").eqNullSafe(F.col("first")) | F.coalesce(near, F.lit(False))) & (
+        F.col("prediction").eqNullSafe(F.col("first_prediction")) | F.coalesce(even, F.lit(False)))
+    return _score(b, first, ("first", "first_prediction")).where(~same).count()
+
+
+def _settings(pipeline: Pipeline) -> list[tuple]:
+    """Kind and parameter values of each stage."""
+    return [(type(stage), {param.name: value for param, value in stage.extractParamMap().items()})
+            for stage in pipeline.getStages()]
 
 
 def snippet_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,23 +73,27 @@ def snippet_classifier_run(spark: SparkSession, base_dir: str) -> tuple[Pipeline
     fitted.write().save(path)
     restored = PipelineModel.load(path)
     scored = _score(restored, unlabelled, ("snippet_id", "text"))
-    if _count_differences(scored, _score(fitted, unlabelled, ("snippet_id", "text"))):
+    if _count_differences(unlabelled, restored, fitted):
         raise AssertionError("the reloaded model scores differently from the fitted one")
     return restored, scored
 
 
 def unfitted_stages_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the unfitted stages, reload and fit them on labelled snippets,
-    score every snippet; the result must equal fitting the original stages."""
+    score every snippet; the result must equal fitting the original stages.
+
+    The stages' settings must be exactly equal.  Two fits may differ by rounding,
+    since a cluster adds up partial sums in the order in which tasks end."""
     everything, train, _ = _snippets(spark, base_dir)
     pipeline = text_classifier_pipeline()
     path = scratch_dir(spark, "snippet_unfitted_stages")
     pipeline.write().save(path)
     reloaded = Pipeline.load(path)
+    if _settings(reloaded) != _settings(pipeline):
+        raise AssertionError("the reloaded stages have other settings than the saved ones")
     with models.persisted(train) as cached:
         from_saved = reloaded.fit(cached)
         original = pipeline.fit(cached)
-    scored = _score(from_saved, everything, ("snippet_id",))
-    if _count_differences(scored, _score(original, everything, ("snippet_id",))):
+    if _count_differences(everything, from_saved, original, within=ROUNDING):
         raise AssertionError("stages fitted after a round trip score differently")
-    return scored.select("snippet_id", "prediction", "probability")
+    return _score(from_saved, everything, ("snippet_id",)).select("snippet_id", "prediction", "probability")

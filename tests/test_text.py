@@ -4,6 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tessera.operators import text
+from tessera.plans import classify
 
 DOCS = [
     (1, ["b", "a", "c", "a"]),
@@ -67,3 +68,11 @@ def test_split_words_positions(spark):
     df = spark.createDataFrame([(1, " a b  "), (2, None), (3, "")], "line_id long, value string")
     got = [(r.line_id, r.position, r.word) for r in text.split_words(df, "value", ["line_id"]).collect()]
     assert got == [(1, 0, ""), (1, 1, "a"), (1, 2, "b"), (3, 0, "")]
+
+
+def test_snippets_with_repeated_ids_survive_the_round_trip(spark, tmp_folder):
+    rows = [(i % 3 or None, text, label) for i, (text, label) in enumerate(
+        [("good day", 1.0), ("bad night", 0.0), ("good night", 1.0), ("bad day", 0.0), ("day", None), ("so bad", None)])]
+    spark.createDataFrame(rows, "snippet_id long, text string, label double").write.parquet(f"{tmp_folder}/snippets.parquet")
+    got = classify.unfitted_stages_roundtrip(spark, tmp_folder).collect()
+    assert sorted(str(r.snippet_id) for r in got) == sorted(str(r[0]) for r in rows)
