@@ -8,6 +8,8 @@ same checkpoint continues where it stopped and applies nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,6 +229,9 @@ SALARY_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()),
 ])
 
+#: Micro-batches in which the salary log is read.
+SALARY_BATCHES = 4
+
 
 def salary_changes(staff_pay: DataFrame) -> DataFrame:
     """Latest record per employee key as an updating aggregate, keeping
@@ -245,12 +250,12 @@ def salary_changes(staff_pay: DataFrame) -> DataFrame:
 
 
 def run_salary_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      max_files: int | None = None) -> None:
+                      max_files: int | None = None, run: Callable[[runner.Branch, str], None] = runner.run_once) -> None:
     """Process the available staff-pay records: append each key's latest state
-    to the table of changes at ``target``."""
+    to the table of changes at ``target``.  ``run`` says how far to go."""
     log = table_stream(spark, source, max_files)
     changes = salary_changes(log.where(F.col("topic") == "staff-pay"))
-    runner.run_once(runner.Branch("salary_compaction", changes, "update", sinks.append_writer(target)), checkpoint)
+    run(runner.Branch("salary_compaction", changes, "update", sinks.append_writer(target)), checkpoint)
 
 
 def current_salaries(spark: SparkSession, target: str) -> DataFrame:
@@ -260,11 +265,14 @@ def current_salaries(spark: SparkSession, target: str) -> DataFrame:
 
 def salary_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compacted salaries maintained from the log as an updating stream:
-    run, stop, restart from the checkpoint, and read the current rows."""
+    run, stop after part of the log, restart from the checkpoint, and read the
+    current rows.  A batch takes a share of the files, so that a log of many files
+    needs no more batches than one of few."""
     run = scratch_dir(spark, "salary_stream")
     source = table_path(base_dir, "log_records")
-    run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", max_files=1)
-    run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", max_files=1)
+    files = -(-len(spark.read.parquet(source).inputFiles()) // SALARY_BATCHES)
+    run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", files, runner.run_first_batch)
+    run_salary_stream(spark, source, f"{run}/target", f"{run}/checkpoint", files)
     return current_salaries(spark, f"{run}/target")
 
 

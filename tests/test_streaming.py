@@ -163,3 +163,17 @@ def test_text_file_stream_counts_equal_batch(spark, tmp_folder):
     batch = spark.read.text(folder)
     want = {r.word: r["count"] for r in words.word_count(words.words_of(batch, "value")).collect()}
     assert got == want and sum(want.values()) > 0
+
+
+def test_salary_log_of_many_files_needs_few_batches(spark, tmp_folder, monkeypatch):
+    source = f"{tmp_folder}/log_records.parquet"
+    for i in range(9):  # made-up pay records
+        spark.createDataFrame([("staff-pay", bytearray(b"k%d" % (i % 4)), bytearray(b'{"N": %d}' % i), 0, i)],
+                              "topic string, key binary, value binary, partition int, offset long").coalesce(1).write.mode("append").parquet(source)
+    batches = []
+    read = sinks.read_latest
+    monkeypatch.setattr(sinks, "read_latest", lambda spark, target, *rest, **kw: batches.extend(
+        sinks.committed_batches(spark, target)) or read(spark, target, *rest, **kw))
+    got = streams.salary_stream_restart(spark, tmp_folder).collect()
+    assert {r.employee_key: r.amount for r in got} == {"k0": 8, "k1": 5, "k2": 6, "k3": 7}
+    assert 1 < len(batches) <= streams.SALARY_BATCHES
