@@ -53,3 +53,11 @@ def test_wide_lines_belong_to_different_components(spark, sf001):
     for r in rows:
         assert abs(sum(r.probability) - 1) < 1e-6 and r.cluster == max(range(3), key=lambda i: (r.probability[i], -i))
     assert max(abs(p - 1 / 3) for r in rows for p in r.probability) > 0.1
+
+
+def test_symmetric_sums_travel_once():
+    half = np.random.default_rng(4).normal(size=(300, 300))
+    square = half + half.T
+    pieces = dict(mixtures.upper_pieces(square))
+    assert sum(map(len, pieces.values())) < 0.65 * square.size
+    assert (mixtures.from_pieces(pieces, 300) == square).all()
