@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import text
+from tessera.storage import scratch_dir
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def neighbour_counts(df: DataFrame, tokens: str, window: int = 5) -> DataFrame:
     """``a, b, weight``: how often two tokens stand within ``window`` places of
     each other, a pair ``d`` places apart counting ``1/d``.  Each pair of words
-    is there both ways round."""
+    is there both ways round.
+
+    The counts are written to the shared folder, as a fit reads them many times."""
     def apart(d: int):
         length = F.greatest(F.size(tokens) - d, F.lit(0))
         pairs = F.arrays_zip(F.slice(tokens, 1, length).alias("a"), F.slice(tokens, d + 1, length).alias("b"))
@@ -25,6 +34,7 @@ def neighbour_counts(df: DataFrame, tokens: str, window: int = 5) -> DataFrame:
 
     near = df.select(F.inline(F.concat(*(apart(d) for d in range(1, window + 1)))))
     once = near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("weight").alias("weight"))
+    once = _kept(once, "neighbour-counts")
     return once.union(once.where("a <> b").select("b", "a", "weight"))
 
 
@@ -32,10 +42,11 @@ def word_vectors(df: DataFrame, tokens: str, size: int = 3, window: int = 5, rou
     """A vector for every token in the lists of column ``tokens``: ``word`` and
     ``vector``, an array of ``size`` numbers.  Words that share neighbours get
     similar vectors; one that never has a neighbour gets zeros."""
-    words = text.build_vocabulary(df, tokens, size=-1).select(F.col("term").alias("word"), "term_id")
+    words = _kept(text.build_vocabulary(df, tokens, size=-1).select(F.col("term").alias("word"), "term_id"), "numbered-words")
     counts = neighbour_counts(df, tokens, window)
     numbered = counts.join(words.select(F.col("word").alias("a"), F.col("term_id").alias("row")), "a").join(
         words.select(F.col("word").alias("b"), F.col("term_id").alias("column")), "b").select("row", "column", "weight")
+    numbered = _kept(numbered, "numbered-counts")
     none = F.array_repeat(F.lit(0.0), size)
     if numbered.isEmpty():
         return words.select("word", none.alias("vector"))
