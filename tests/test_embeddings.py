@@ -48,3 +48,9 @@ def test_means_count_repeats_and_do_not_depend_on_order(spark):
 
 def test_lists_without_neighbours_have_zero_vectors(spark):
     assert [tuple(r) for r in embeddings.word_vectors(lists(spark, [["a"], []]), "tokens").collect()] == [("a", [0.0] * 3)]
+
+
+def test_neighbours_are_counted_once(spark):
+    counts = embeddings.neighbour_counts(lists(spark, [["a", "b", "a"]]), "tokens")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Aggregate" not in plan
