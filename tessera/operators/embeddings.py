@@ -56,13 +56,34 @@ def word_vectors(df: DataFrame, tokens: str, size: int = 3, window: int = 5, rou
         "word", F.coalesce(F.col("features").cast("array<double>"), none).alias("vector"))
 
 
+def word_counts(df: DataFrame, key: str, tokens: str, rows: int = 1000) -> DataFrame:
+    """``key, word, n``: how often each word is in each row's list.  Rows are
+    counted where they lie, ``rows`` at a time, without a shuffle."""
+    def counted(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            for start in range(0, len(batch), rows):
+                part = batch.slice(start, rows)
+                words = part.column(1).flatten().dictionary_encode(null_encoding="encode")
+                sizes = part.column(1).value_lengths().fill_null(0).to_numpy()
+                different = max(len(words.dictionary), 1)
+                found, n = np.unique(np.repeat(np.arange(len(part)), sizes) * different + words.indices.to_numpy(), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(found // different)), words.dictionary.take(pa.array(found % different)), pa.array(n, pa.int64())],
+                    names=[key, "word", "n"])
+
+    return df.select(key, tokens).mapInArrow(counted, f"{key} {df.schema[key].dataType.simpleString()}, word string, n long")
+
+
 def mean_vectors(df: DataFrame, tokens: str, words: DataFrame, size: int = 3, out: str = "vector") -> DataFrame:
     """Replace column ``tokens`` by the mean of its words' vectors, repeats
     counted; zeros where there are none.
 
     Sums are decimal, so equal lists get equal means however the work is split."""
-    rows = df.withColumn("_list", F.sha2(F.to_json(tokens), 256))
-    counts = rows.select("_list", F.explode(tokens).alias("word")).groupBy("_list", "word").agg(F.count("*").alias("n"))
+    rows = df.withColumn("_list", F.unhex(F.sha2(F.to_json(tokens), 256)))
+    counts = word_counts(rows, "_list", tokens)
     sums = [F.sum((F.col("n") * F.col("vector")[i]).cast("decimal(28,12)")) for i in range(size)]
     means = counts.join(words, "word").groupBy("_list").agg(
         F.array(*(total.cast("double") / F.sum("n") for total in sums)).alias("_mean"))

@@ -54,3 +54,12 @@ def test_neighbours_are_counted_once(spark):
     counts = embeddings.neighbour_counts(lists(spark, [["a", "b", "a"]]), "tokens")
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "Aggregate" not in plan
+
+
+def test_words_are_counted_where_their_rows_lie(spark):
+    rows = [["a", "b", "a"], ["a"], [], None, ["b"] * 3]
+    counts = embeddings.word_counts(lists(spark, rows).repartition(2), "id", "tokens", rows=2)
+    assert sorted(map(tuple, counts.collect())) == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (4, "b", 3)]
+    means = embeddings.mean_vectors(lists(spark, rows), "tokens", spark.createDataFrame([("a", [1.0])], "word string, vector array<double>"), size=1)
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "Generate" not in plan
