@@ -85,7 +85,8 @@ def mean_vectors(df: DataFrame, tokens: str, words: DataFrame, size: int = 3, ou
     rows = df.withColumn("_list", F.unhex(F.sha2(F.to_json(tokens), 256)))
     counts = word_counts(rows, "_list", tokens)
     sums = [F.sum((F.col("n") * F.col("vector")[i]).cast("decimal(28,12)")) for i in range(size)]
-    means = counts.join(words, "word").groupBy("_list").agg(
+    # The planner takes the counts for as small as the stored texts and would broadcast them.
+    means = counts.join(words.hint("shuffle_hash"), "word").groupBy("_list").agg(
         F.array(*(total.cast("double") / F.sum("n") for total in sums)).alias("_mean"))
     return rows.join(means, "_list", "left").select(
         *[c for c in df.columns if c != tokens], F.coalesce("_mean", F.array_repeat(F.lit(0.0), size)).alias(out))

@@ -63,3 +63,4 @@ def test_words_are_counted_where_their_rows_lie(spark):
     means = embeddings.mean_vectors(lists(spark, rows), "tokens", spark.createDataFrame([("a", [1.0])], "word string, vector array<double>"), size=1)
     plan = means._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "Generate" not in plan
+    assert "strategy=shuffle_hash" in plan
