@@ -28,7 +28,9 @@ from tessera.storage import read_table, scratch_dir
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store all documents packed into training sequences of 1,024 tokens, and
     read them back: where each piece lies, with a checksum of its ids."""
-    return packed_index(stored(pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file()), "packed"))
+    id_type = "<u2"  # The vocabulary has 50,000 tokens.
+    packed = pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file(), id_type=id_type)
+    return packed_index(stored(packed, "packed"), id_type)
 
 
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:

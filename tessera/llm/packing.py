@@ -108,11 +108,12 @@ def cut_points(length: int, capacity: int) -> list[tuple[int, int]]:
     return ([(0, first)] if first else []) + [(at, capacity) for at in range(first, length, capacity)]
 
 
-PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, "
-                "part int, place_in_part long")
+def piece_schema(id_type: str | None) -> str:
+    """Columns of a piece; its ids are an array, or bytes if they have a type."""
+    return f"doc_id long, piece int, start long, length long, ids_crc32 long, ids {'binary' if id_type else 'array<int>'}"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_type: str | None = None) -> DataFrame:
     """Pieces of every document, numbered within their task and length."""
     definition = shared_definition(docs.sparkSession, tokenizer)
 
@@ -124,22 +125,34 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.array([end_id], dtype="<u4").tobytes()
         encode = encoder(definition.value).encode
+
+        def kept(own: bytes):
+            ids = np.frombuffer(own, dtype="<i4")
+            if id_type is None:
+                return ids
+            if ids.max() > np.iinfo(id_type).max:
+                raise ValueError(f"token id {ids.max()} does not fit the type {id_type}")
+            return ids.astype(id_type).tobytes()
+
         for batch in text_batches(batches, "text"):
             rows = []
-            for doc, packed in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+            for doc, packed in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 packed += end
                 for piece, (start, length) in enumerate(cut_points(len(packed) // 4, capacity)):
                     own = packed[4 * start:4 * (start + length)]
-                    rows.append((doc, piece, start, length, zlib.crc32(own), np.frombuffer(own, dtype="<i4"), part, seen[length]))
+                    rows.append((doc, piece, start, length, zlib.crc32(own), kept(own), part, seen[length]))
                     seen[length] += 1
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int64())
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary() if id_type else pa.list_(pa.int32()),
+                     pa.int32(), pa.int64())
             names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids", "part", "place_in_part")
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        pieces, piece_schema(id_type) + ", part int, place_in_part long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
+                   id_type: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` tokens as
     best-fit decreasing finds.
 
@@ -149,10 +162,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     are packed each; an empty table gives an empty result.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, ids,
-    sequence_id, offset``.
+    sequence_id, offset``.  ``ids`` is an array of integers.  With a NumPy
+    integer type as ``id_type``, such as ``<u2``, it is the bytes of ids of that
+    type, which cost less to write and read; an id that does not fit is an error.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_type), "pieces")
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored(parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-counts")
@@ -182,13 +197,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     placed = pieces.select(*columns, "part", "place_in_part").join(parts.select("length", "part", "before"), ["length", "part"])
     return placed.select(*columns, "part", "place_in_part", "before").mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, sequence_id long, offset long")
+        place, piece_schema(id_type) + ", sequence_id long, offset long")
 
 
-def packed_index(packed: DataFrame) -> DataFrame:
+def packed_index(packed: DataFrame, id_type: str | None = None) -> DataFrame:
     """Where each piece of ``packed`` lies, with ``length`` and ``ids_crc32``
     taken from the ids that it holds: ``doc_id, piece, start, length,
-    ids_crc32, sequence_id, offset``."""
+    ids_crc32, sequence_id, offset``.  ``id_type`` is that given to
+    ``pack_documents``."""
 
     def indexed(batches):
         import numpy as np
@@ -196,10 +212,13 @@ def packed_index(packed: DataFrame) -> DataFrame:
 
         for batch in batches:
             ids = batch.column("ids")
-            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-            data = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
-            sums = [zlib.crc32(data[4 * start:4 * end]) for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            own = {"length": pa.array(np.diff(ends), pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
+            if id_type:
+                pieces = [np.frombuffer(piece, dtype=id_type) for piece in ids.to_pylist()]
+            else:
+                ends = np.cumsum(ids.value_lengths().to_numpy())
+                pieces = np.split(ids.flatten().to_numpy(), ends[:-1])[:len(ends)]
+            own = {"length": pa.array(map(len, pieces), pa.int64()),
+                   "ids_crc32": pa.array([zlib.crc32(piece.astype("<u4")) for piece in pieces], pa.int64())}
             names = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
             yield pa.RecordBatch.from_arrays([own[n] if n in own else batch.column(n) for n in names], names=names)
 

@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         end = np.array([end_id], dtype="<u4").tobytes()
         encode = encoder(definition.value).encode
         for batch in text_batches(batches, "text"):
-            packed = [ids + end for ids in encode(batch.column("text").to_pylist())]
+            packed = [ids + end for ids in encode(batch.column("text"))]
             sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
             ends = np.cumsum(sizes)
             ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),

@@ -1,8 +1,9 @@
 """Token ids of whole texts, as the ``tokenizers`` library gives them.
 
-Byte-level BPE never merges across the start of a space-led word, so a text
-is encoded word by word and every word is encoded once per worker.  The ids
-equal those of encoding the whole text in one call.
+Byte-level BPE never merges across the start of a space-led word, nor from a
+word into the marks or line break after it.  So Arrow cuts a batch of texts
+there, each different word is looked up once per batch, and only words new to the
+worker are encoded.  The ids equal those of encoding the whole text in one call.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import SparkSession
 
 _WORD_START = re.compile(r"(?= \S)")
 _TWO_SPACES = [" " + chr(i) for i in range(0x3001) if chr(i).isspace()]
-#: Words that are plainly letters, then marks, perhaps with one more such pair
-#: on the next line: each group is one unit of byte-pair encoding.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]+)?(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]+)?)?")
+#: Texts (in RE2) whose white space is more than single spaces, line breaks and
+#: empty lines between words.
+_UNEVEN = (r"[\t\v\f\r\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+           r"| (?:[ \n]|\z)|\n\n(?:[ \n]|\z)")
+#: Marks that end a word (in RE2); an apostrophe may belong to the word.
+_END_MARKS = r"([0-9A-Za-zÀ-ÖØ-öø-ɏ])([!-&(-/:-@\[-`{-~]+)( |\z)"
 
 
 def byte_names() -> dict[int, str]:
@@ -31,9 +35,14 @@ def byte_names() -> dict[int, str]:
 
 _BYTE_NAMES = byte_names()
 _SPACE = _BYTE_NAMES[0x20]
-#: Words remembered by a worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_CHARS = 16_000_000
+#: Latin letters as a byte-level vocabulary spells them.
+_LETTERS = {chr(i): "".join(_BYTE_NAMES[byte] for byte in chr(i).encode()) for i in range(0x250) if chr(i).isalpha()}
+#: Leads words that no space leads.
+_GLUED = "\r"
+#: A worker remembers the words it met since it last met this many new ones or
+#: new words of this many characters, and those of the span before.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_CHARS = 8_000_000
 
 
 def words_of(text: str) -> list[str]:
@@ -50,8 +59,9 @@ class Encoder(dict):
     """Turns texts into token ids, packed as little-endian unsigned 32-bit
     integers.  Strings that look like special tokens are ordinary text.
 
-    As a mapping it gives a word's packed ids, which it works out when the word
-    is first asked for.
+    As a mapping it gives the packed ids of a word that a space leads, or of
+    what follows ``_GLUED`` as it stands.  It works them out when the word is
+    first asked for.
     """
 
     def __init__(self, definition: str):
@@ -62,24 +72,50 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenize = self._tokenizer.model.tokenize
+        self._earlier: dict[str, bytes] = {}
         self._chars = 0
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of each text; a null text is empty."""
+    def encode(self, texts) -> list[bytes]:
+        """Packed ids of each text of a list or Arrow column; a null text is
+        empty."""
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
         if len(self) > REMEMBERED_WORDS or self._chars > REMEMBERED_CHARS:
+            self._earlier = dict(self)
             self.clear()
             self._chars = 0
-        return [b"".join(map(self.__getitem__, words_of(text or ""))) for text in texts]
+        kind = pa.large_string()
+        column = pc.fill_null(texts.cast(kind) if isinstance(texts, pa.Array) else pa.array(texts, kind), "")
+        uneven = pc.match_substring_regex(column, _UNEVEN)
+        # Uneven texts are cut one by one below.
+        cut = pc.replace_substring(pc.if_else(uneven, pa.scalar("", kind), column), "\n", f" {_GLUED}\n {_GLUED}")
+        cut = pc.replace_substring_regex(cut, _END_MARKS, rf"\1 {_GLUED}\2\3")
+        words = pc.split_pattern(pc.binary_join_element_wise(pa.scalar(_GLUED, kind), cut, pa.scalar("", kind)), " ")
+        known = words.flatten().dictionary_encode()
+        ids = [self[word] for word in known.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pa.array(ids, pa.large_binary()).take(known.indices)
+        _, places, data = ids.buffers()
+        word_ends = np.frombuffer(places, dtype=np.int64) if len(ids) else np.zeros(1, dtype=np.int64)
+        ends = word_ends[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])].tolist()
+        data = memoryview(data or b"")
+        packed = [bytes(data[start:end]) for start, end in zip(ends[:-1], ends[1:])]
+        for i in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist():
+            first, *rest = words_of(column[i].as_py())
+            packed[i] = b"".join([self[_GLUED + first], *(self[word[1:]] for word in rest)])
+        return packed
 
     def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word)
-        if plain is None:
-            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        elif plain.lastindex == 1:
-            unit = word.replace(" ", _SPACE) if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_NAMES)
-            ids = array("I", [token.id for token in self._tokenize(unit)]).tobytes()
-        else:
-            ids = b"".join([self[unit] for unit in plain.groups() if unit])
+        ids = self._earlier.get(word)
+        if ids is None:
+            lead, text = ("", word[1:]) if word[:1] == _GLUED else (" ", word)
+            try:
+                # Letters alone are one unit of byte-pair encoding.
+                unit = text if text.isascii() and text.isalpha() else "".join([_LETTERS[letter] for letter in text])
+                ids = array("I", [token.id for token in self._tokenize(_SPACE + unit if lead else unit)]).tobytes()
+            except KeyError:
+                ids = array("I", self._tokenizer.encode(lead + text, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         self._chars += len(word)
         return ids

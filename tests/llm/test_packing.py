@@ -3,12 +3,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tessera.llm import packing
-from tessera.llm.tokens import encoder, words_of
+from tessera.llm import packing, tokens
+from tessera.llm.tokens import Encoder, encoder, words_of
 
 PARTS = [*"ab1'.,é漢\u0301 \t\n\r\x0b\x1c\x85\xa0\u2028\u3000", "  ", " s", "'s", "ß", "É", "ª", "words", " the", ".\n"]
 SPACING = st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
@@ -64,6 +67,35 @@ def test_ids_equal_those_of_the_whole_text(tokenizer, plain_ids, text):
     assert np.frombuffer(encode([text])[0], dtype="<u4").tolist() == plain_ids(text)
 
 
+@settings(max_examples=400, deadline=None)
+@given(texts=st.lists(st.none() | st.lists(st.sampled_from([*PARTS, *"_$7²ªµſ×Ж\ufeff", "\n\n", "...", "Été", "<|endoftext|>"]), max_size=12)
+                      .map("".join), max_size=6))
+def test_texts_of_a_batch_do_not_mix(tokenizer, plain_ids, texts):
+    with open(tokenizer, encoding="utf-8") as file:
+        encode = encoder(file.read()).encode
+    column = pa.array(["before", *texts], pa.string())[1:]
+    for packed in (encode(texts), encode(column)):
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in packed] == [plain_ids(text) for text in texts]
+
+
+def test_words_are_remembered_apart_from_marks_and_line_breaks(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        words = Encoder(file.read())
+    words.encode(["a house and a ship\nhouse"])
+    known = len(words)
+    words.encode([f"a {word}{mark}\nhouse{mark} and" for word in ("house", "ship") for mark in (",", ".", "!", "***")])
+    assert len(words) == known + 4
+
+
+def test_ids_stay_the_same_when_words_are_forgotten(tokenizer, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    with open(tokenizer, encoding="utf-8") as file:
+        words = Encoder(file.read())
+    for text in ["one two three four", "two five", "six seven, eight nine", "one two", "two  six"]:
+        assert np.frombuffer(words.encode([text])[0], dtype="<u4").tolist() == plain_ids(text)
+        assert len(words) <= 3 + 6
+
+
 def test_packed_documents_hold_every_id_once(spark, tokenizer, plain_ids):
     texts = [None, "", "one", "one", "two words  here\n\nand more ", "<|endoftext|> is text", "x y " * 70, "long " * 33]
     rows = [(i, t, "extra", 1) for i, t in enumerate(texts)] + [(2, "one", "extra", 1)]
@@ -95,6 +127,17 @@ def test_index_tells_of_the_ids_that_are_stored(spark, tokenizer):
     assert {(r["length"], r["ids_crc32"]) for r in packing.packed_index(other).collect()} == {(2, crc)}
 
 
+def test_ids_can_be_kept_as_bytes(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "one two three " * 9), (2, None)], "doc_id long, text string")
+    arrays = packing.pack_documents(docs, tokenizer, capacity=16)
+    packed = packing.pack_documents(docs, tokenizer, capacity=16, id_type="<u2")
+    assert sorted(packing.packed_index(packed, "<u2").collect()) == sorted(arrays.drop("ids").collect())
+    ids = {(r["doc_id"], r["piece"]): np.frombuffer(r["ids"], dtype="<u2").tolist() for r in packed.collect()}
+    assert ids == {(r["doc_id"], r["piece"]): r["ids"] for r in arrays.collect()}
+    with pytest.raises(PythonException, match="does not fit"):
+        packing.pack_documents(docs, tokenizer, capacity=16, id_type="u1")
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokenizer).collect() == []
