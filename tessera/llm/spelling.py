spelling_variants: compare only words that share two thirds of their letters

Symptom: finding words one edit apart took 430 of the 835 CPU seconds that spelling_variants needs per GB, all in the JVM.
Evidence: over 0.51 GB, the join on half a word took 172 task seconds, its longest task 19 s against a median of 2.5 s, as short halves are shared by very many words; removing repeated pairs took one more shuffle.
Fix: words are cut into three chunks, not two; the join key is the two chunks that an edit spares, and only the third is compared. Each pair is found once, so no repeats have to be removed.
Effect: at 0.6 GB of input CPU 1424 -> 1062 s, shuffle 0.29 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 692 -> 705 MB; at 6 GB of input CPU 7654 -> 5724 s, shuffle 3.27 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.58 GB, longest task 162 -> 125 s, peak JVM execution memory of a task 285 -> 218 MB; with hot keys, at 0.6 GB of input CPU 683 -> 452 s, shuffle 0.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 348 -> 319 MB.

@@ -1,9 +1,9 @@
 """Spelling variants: rare words grouped under a common word one edit away.
 
 Two words one edit apart are found by an equality join of unlike signatures.
-One word is cut into two disjoint chunks, of which an edit spares at least one;
-the other gives its positional grams, and the spared chunk is among them,
-shifted by one place at most.  Pairs that share a piece are verified.
+One word is cut into three disjoint chunks, of which an edit spares at least two;
+the other gives its positional grams, and the spared chunks are among them,
+shifted by one place at most.  Of pairs that share them, the third is compared.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tessera.llm.tokens import text_batches
 WORD = "[A-Za-zÀ-ÿ]+"
 #: Distinct words that a task holds before it passes their counts on.
 HELD_WORDS = 500_000
+#: More chunks leave fewer pairs to compare, but more pieces to shuffle.
+CHUNKS = 3
 
 
 def word_counts(docs: DataFrame, min_length: int) -> DataFrame:
@@ -52,38 +54,39 @@ def word_counts(docs: DataFrame, min_length: int) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _piece(size: Column, number: int, start: Column, length: Column) -> Column:
-    """A join key: the cut word's length, the chunk's number and its letters."""
-    return F.struct(size.alias("size"), F.lit(number).alias("number"), F.substring(F.col("word"), start + 1, length).alias("letters"))
+def _start(size: Column, number: Column | int) -> Column:
+    """How many letters of a word of ``size`` letters precede a chunk."""
+    return F.floor(size * number / CHUNKS).cast("int")
 
 
-def _chunks(size: Column) -> list[Column]:
-    """The two halves of a word of ``size`` letters."""
-    half = F.floor(size / 2).cast("int")
-    return [_piece(size, 0, F.lit(0), half), _piece(size, 1, half, size - half)]
-
-
-def _grams(size: Column) -> list[Column]:
-    """Where a word of ``size`` letters may hold a half of another one.  A
-    replaced letter shifts nothing.  Cut words that lack a letter are one
-    shorter, and what follows that letter is shifted by one."""
-    cut = size - 1
-    half = F.floor(cut / 2).cast("int")
-    shifted = [_piece(cut, 0, F.lit(place), half) for place in (0, 1)] + [_piece(cut, 1, half + place, cut - half) for place in (0, 1)]
-    return [*_chunks(size), *shifted]
+def _piece(size: Column, number: int, added: int) -> Column:
+    """A word without one chunk, as join key, and that chunk.  The word is cut
+    like one of ``size`` letters, and the chunk holds ``added`` letters more."""
+    start, end = _start(size, number), _start(size, number + 1) + added
+    spared = F.concat(F.substring("word", F.lit(1), start), F.substring("word", end + 1, size))
+    return F.struct(spared.alias("spared"), size.alias("size"), F.lit(number).alias("number"),
+                    F.substring("word", start + 1, end - start).alias("chunk"))
 
 
 def words_one_edit_apart(words: DataFrame) -> DataFrame:
     """All pairs ``a, b`` of different words in column ``word`` (each there
     once, of at least two letters) that one inserted, deleted or replaced code
     point turns into each other; each pair once, with their counts."""
-    size = F.length("word")
-    cut = words.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(F.array(*_chunks(size))).alias("piece"))
-    whole = words.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(F.array_distinct(F.array(*_grams(size)))).alias("piece"))
-    longer = F.length("b") > F.length("a")
-    return (cut.select("a", "n_a", "piece.*").join(whole.select("b", "n_b", "piece.*"), ["size", "number", "letters"])
-            .filter((longer | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
-            .select("a", "n_a", "b", "n_b").distinct())
+    size, numbers = F.length("word"), range(CHUNKS)
+    cut = words.select(F.col("n").alias("n_a"), F.explode(F.array(*(_piece(size, i, 0) for i in numbers))).alias("piece"))
+    whole = words.select(F.col("n").alias("n_b"), F.explode(F.array(*(_piece(size - added, i, added) for i in numbers for added in (0, 1)))).alias("piece"))
+    pairs = cut.select("n_a", "piece.*").withColumnRenamed("chunk", "chunk_a").join(
+        whole.select("n_b", "piece.*").withColumnRenamed("chunk", "chunk_b"), ["spared", "size", "number"])
+    longer = F.length("chunk_b") > F.length("chunk_a")
+    # A letter added between two chunks is found with both; the later one counts.
+    counts = (F.col("number") == CHUNKS - 1) | ~F.startswith("chunk_b", "chunk_a")
+    start = _start(F.col("size"), F.col("number"))
+
+    def word(chunk: str) -> Column:
+        return F.concat(F.substring("spared", F.lit(1), start), chunk, F.substring("spared", start + 1, F.col("size")))
+
+    return (pairs.filter((longer | (F.col("chunk_a") < F.col("chunk_b"))) & counts & (F.levenshtein("chunk_a", "chunk_b", 1) == 1))
+            .select(word("chunk_a").alias("a"), "n_a", word("chunk_b").alias("b"), "n_b"))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

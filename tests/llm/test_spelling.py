@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 from collections import Counter
@@ -47,6 +48,16 @@ def test_variants_equal_a_search_over_all_edits(spark):
     assert ("w" * 12, "q" + "w" * 11, "q" * 6 + "w" * 6, 3, 1, 6) in want
 
 
+def test_each_pair_comes_once_without_a_search_for_repeats(spark):
+    made = {"".join(letters) for size in range(2, 8) for letters in itertools.product("aé", repeat=size)}
+    words = spark.createDataFrame([(word, len(word)) for word in sorted(made)], "word string, n long")
+    pairs = spelling.words_one_edit_apart(words)
+    got = [tuple(row) for row in pairs.collect()]
+    want = {(a, len(a), b, len(b)) for a in made for b in one_edit(a, "aé") & made if (len(a), a) < (len(b), b)}
+    assert set(got) == want and len(got) == len(want)
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("ab cd",), ("lonely",)], "text string")
     assert spelling.spelling_variants(docs).collect() == []
