private_surrogates: shuffle only texts that hold personal data

Symptom: replacing personal data shuffled 1.14 times the input, the whole text of every document.
Evidence: over 0.51 GB, 563 of 579 MB came from one exchange that brings all 256,410 documents to their surrogates; 17,875 of them hold any entity.
Fix: the search for entities stores each document with what it found. Documents without an entity go straight to the result; only the others are joined with their surrogates. Entities are no longer searched for again in the join.
Effect: at 0.6 GB of input CPU 856 -> 788 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.85 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5687 -> 5539 s, shuffle 6.97 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 18.52 GB, longest task 101 -> 109 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 410 -> 343 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.56 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -187,9 +187,8 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     Returns ``docs`` with ``replaced`` added, the number of entities replaced.
     """
     text = F.col("text").cast("string")
-    found = stored(docs.select("doc_id", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
-                   .filter("size(found) > 0"), "entities")
-    places = found.select("doc_id", F.explode(F.array_distinct("found")).alias("whole")).distinct()
+    searched = stored(docs.select(F.struct("*").alias("doc"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found")), "searched-texts")
+    places = searched.select("doc.doc_id", F.explode(F.array_distinct("found")).alias("whole")).distinct()
     mentions = stored(_identified(places.select("whole").distinct()), "mentions")
     people = mentions.filter("person IS NOT NULL").select("kind", F.col("person").alias("entity"))
     chosen = assign_surrogates(stored(mentions.select("kind", F.col("identity").alias("entity")).union(people).distinct(), "distinct-entities"), key)
@@ -200,11 +199,18 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     named = places.join(stored(renamed, "renamed"), "whole")
     of_doc = named.groupBy(F.col("doc_id").alias("_id")).agg(F.map_from_entries(F.collect_list(F.struct("whole", "instead"))).alias("_instead"))
 
-    matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     # The texts between the entities, each followed by the next surrogate.
-    pieces = F.arrays_zip(F.split(text, ANY).alias("between"), matches.alias("match"))
+    text = F.col("doc.text").cast("string")
+    pieces = F.arrays_zip(F.split(text, ANY).alias("between"), F.col("found").alias("match"))
     whole = F.array_join(F.transform(pieces, lambda p: F.concat(p["between"], F.coalesce(F.col("_instead")[p["match"]], F.lit("")))), "")
     changed = F.col("_instead").isNotNull()
-    columns = [F.when(changed, whole).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns if c != "replaced"]
-    return docs.join(of_doc, docs["doc_id"].eqNullSafe(F.col("_id")), "left").select(
-        *columns, F.when(changed, F.size(matches)).otherwise(0).alias("replaced"))
+
+    def result(rows: DataFrame, text: Column, replaced: Column) -> DataFrame:
+        columns = [text.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "replaced"]
+        return rows.select(*columns, replaced.alias("replaced"))
+
+    # Texts without entities, most of them as a rule, need no join and so no shuffle.
+    without = F.coalesce(F.size("found") == 0, F.lit(False))
+    joined = searched.filter(~without).join(of_doc, F.col("doc.doc_id").eqNullSafe(F.col("_id")), "left")
+    return result(searched.filter(without), text, F.lit(0)).union(
+        result(joined, F.when(changed, whole).otherwise(text), F.when(changed, F.size("found")).otherwise(0)))
