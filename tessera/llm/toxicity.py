@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +28,10 @@ _WORD = re.compile(r"[^\W\d_]+")
 def word_features(word: str) -> list[int]:
     """Hashed character n-grams of a word with its edges marked."""
     edged = f" {word} "
+    if edged.isascii():
+        # Encoded once, as each character is one byte.
+        edged = edged.encode()
+        return [crc32(edged[i:i + n]) % BUCKETS for n in ORDERS for i in range(len(edged) - n + 1)]
     return [crc32(edged[i:i + n].encode()) % BUCKETS for n in ORDERS for i in range(len(edged) - n + 1)]
 
 
@@ -112,16 +117,16 @@ def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
         import pyarrow as pa
 
         weights, bias, known = shared.value.weights, shared.value.bias, {}
-        for batch in text_batches(batches, "text"):
+        for batch in text_batches(batches, "text", chars=100_000):
             if len(known) > REMEMBERED_WORDS:
                 known = {}
-            margins = []
-            for text in batch.column("text").to_pylist():
-                words = _WORD.findall((text or "").lower())
-                for word in words:
-                    if word not in known:
-                        known[word] = float(weights[word_features(word)].sum())
-                margins.append(bias + sum(map(known.__getitem__, words)) / max(1, len(words)))
+            texts = [_WORD.findall((text or "").lower()) for text in batch.column("text").to_pylist()]
+            new = {word for words in texts for word in words if word not in known}
+            # Words of one length have equally many features, so they are summed up together.
+            for _, alike in groupby(sorted(new, key=len), len):
+                alike = list(alike)
+                known.update(zip(alike, weights[[word_features(word) for word in alike]].sum(axis=1).tolist()))
+            margins = [bias + sum(map(known.__getitem__, words)) / max(1, len(words)) for words in texts]
             scores = 1 / (1 + np.exp(-np.clip(np.array(margins, dtype=np.float64), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 

@@ -1,4 +1,8 @@
 import random
+import re
+from zlib import crc32
+
+import numpy as np
 
 from tessera.llm import toxicity
 
@@ -35,3 +39,22 @@ def test_labels_of_one_kind_give_their_share(spark):
         rows = toxicity.score_toxicity(docs, toxicity.train_on_labels(docs, known)).collect()
         assert [r["score"] < 0.01 for r in rows] == [True, True]
     assert toxicity.score_toxicity(docs.limit(0), toxicity.train_on_labels(docs, labels)).collect() == []
+
+
+def test_words_scored_together_keep_their_own_sums(spark):
+    weights = np.random.default_rng(3).normal(size=toxicity.BUCKETS).astype(np.float32)
+    texts = ["A straße, a naïve façade and plain words", "plain WORDS again", "слово и plain", "a" * 300, "a", "1 2", "", None, "a"]
+    docs = spark.createDataFrame([(i if i else None, text) for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
+
+    def features(word):
+        edged = f" {word} "
+        return [crc32(edged[i:i + n].encode()) % toxicity.BUCKETS for n in toxicity.ORDERS for i in range(len(edged) - n + 1)]
+
+    def score(text):
+        words = re.findall(r"[^\W\d_]+", (text or "").lower())
+        margin = 0.25 + sum(float(weights[features(word)].sum()) for word in words) / max(1, len(words))
+        return float(1 / (1 + np.exp(-np.clip(np.array([margin]), -30, 30)))[0])
+
+    got = toxicity.score_toxicity(docs, toxicity.Classifier(weights, 0.25)).collect()
+    assert [r["doc_id"] for r in got] == [None, *range(1, len(texts))]
+    assert np.allclose([r["score"] for r in got], [score(text) for text in texts], rtol=1e-12, atol=0)
